@@ -73,8 +73,17 @@ def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
         con.close()
 
 
-def compare(df, folder: str, sql: str) -> str | None:
-    """None when the Spark frame and the SQL give the same columns and the same rows."""
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def compare(df, folder: str, sql: str, rel: float = 1e-9) -> str | None:
+    """None when the Spark frame and the SQL give the same columns and the same rows
+    (floats equal to ``rel`` relative tolerance)."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(folder, sql)
     if s_cols != d_cols:
@@ -82,6 +91,6 @@ def compare(df, folder: str, sql: str) -> str | None:
     if len(s_rows) != len(d_rows):
         return f"row counts differ: spark {len(s_rows)} duckdb {len(d_rows)}"
     for a, b in zip(s_rows, d_rows):
-        if a != b:
+        if not _close(a, b, rel):
             return f"first differing row: spark {a} duckdb {b}"
     return None
