@@ -54,9 +54,10 @@ def classification_chain(features: list[str], label: str, classifier, select_k:
     stages = [label_indexer(label, "label"), VectorAssembler(inputCols=features, outputCol="raw")]
     current = "raw"
     if select_k:
-        stages.append(UnivariateFeatureSelector(featuresCol=current, labelCol="label", outputCol="selected",
-                                                selectionMode="numTopFeatures", featureType="categorical",
-                                                labelType="categorical").setSelectionThreshold(select_k))
+        selector = UnivariateFeatureSelector(featuresCol=current, labelCol="label", outputCol="selected",
+                                             selectionMode="numTopFeatures")
+        selector.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(select_k)
+        stages.append(selector)
         current = "selected"
     stages.append(StandardScaler(inputCol=current, outputCol="features", withMean=with_mean, withStd=True))
     stages.append(classifier)

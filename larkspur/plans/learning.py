@@ -143,18 +143,23 @@ def regression_fit_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clustering
 
-def kmeans_clusters(spark: SparkSession, folder: str, k: int = 2, max_iter: int = 20, seed: int = SEED) -> DataFrame:
-    """Cluster of each complete specimen under k-means (k-means|| seeding)."""
+def kmeans_assignment(spark: SparkSession, folder: str, k: int = 2, max_iter: int = 20,
+                      seed: int = SEED) -> DataFrame:
+    """Complete specimens with their k-means cluster: ``specimen_id, cluster, <measures>``."""
     data = complete_specimens(spark, folder).persist()
     model = mdl.kmeans(data, k, max_iter, seed)
-    return model.transform(data).select("specimen_id", F.col("cluster").cast("int"))
+    return model.transform(data).select("specimen_id", F.col("cluster").cast("int"), *MEASURES)
 
 
-def cluster_summary(spark: SparkSession, folder: str, k: int = 2, max_iter: int = 20, seed: int = SEED) -> DataFrame:
-    """Size, centre and within-cluster squared error of each k-means cluster."""
-    data = complete_specimens(spark, folder).persist()
-    model = mdl.kmeans(data, k, max_iter, seed)
-    assigned = model.transform(data).select("cluster", *MEASURES)
+def kmeans_clusters(spark: SparkSession, folder: str, k: int = 2, max_iter: int = 20, seed: int = SEED) -> DataFrame:
+    """Cluster of each complete specimen under k-means (k-means|| seeding)."""
+    return kmeans_assignment(spark, folder, k, max_iter, seed).select("specimen_id", "cluster")
+
+
+def summarise_clusters(assigned: DataFrame) -> DataFrame:
+    """Size, centre (mean of the measurements) and within-cluster squared error per cluster,
+    computed exactly from an assignment. The centres have one row per cluster, so joining
+    them back is a bounded broadcast."""
     centres = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"),
                                               *[F.avg(c).alias(f"m_{c}") for c in MEASURES])
     dist = reduce(lambda a, b: a + b, [(F.col(c) - F.col(f"m_{c}")) ** 2 for c in MEASURES])
@@ -164,6 +169,11 @@ def cluster_summary(spark: SparkSession, folder: str, k: int = 2, max_iter: int
         F.col("cluster").cast("int"), "size", F.array(*[f"m_{c}" for c in MEASURES]).alias("centre"), "sse")
 
 
+def cluster_summary(spark: SparkSession, folder: str, k: int = 2, max_iter: int = 20, seed: int = SEED) -> DataFrame:
+    """Size, centre and within-cluster squared error of each k-means cluster."""
+    return summarise_clusters(kmeans_assignment(spark, folder, k, max_iter, seed))
+
+
 def scaled_kmeans(spark: SparkSession, folder: str, k: int = 3, seed: int = SEED) -> DataFrame:
     """k-means (k = 3) on min-max scaled measurements."""
     scaled = fe.min_max_scale(complete_specimens(spark, folder), "features")

@@ -147,7 +147,21 @@ def late_data_count(words: DataFrame, time_col: str, size: str, delay: str, out:
     def write(batch: DataFrame, epoch_id: int) -> None:
         write_batch_folders(batch.withColumn("batch_id", F.lit(epoch_id).cast("bigint")), out, "batch_id")
 
-    return _start(counts, checkpoint, "update", write, trigger)
+    # With several stateful operators allowed (Spark's default), late rows are filtered
+    # against the watermark of the batch before, so a row is dropped one batch later than
+    # the rule above says. The query has one stateful operator; it starts in Spark's
+    # single-watermark mode, where the watermark in force is the one after the last batch.
+    spark = words.sparkSession
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        return _start(counts, checkpoint, "update", write, trigger)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def latest_rows(spark: SparkSession, folder: str, key: list[str]) -> DataFrame:
