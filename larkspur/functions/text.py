@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 # every Unicode separator and NEL.
 WHITESPACE_CHAR = r"[\s\p{Z}\x{85}]"
 WHITESPACE_RUN = WHITESPACE_CHAR + "+"
+# The same characters listed out: ASCII whitespace (tab, line feed, vertical tab, form feed,
+# carriage return, space), next line, no-break space, and the Unicode space, line and
+# paragraph separators.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c) -> Column:
@@ -24,9 +30,10 @@ def _col(c) -> Column:
 def strip_ws(c) -> Column:
     """Remove leading and trailing whitespace (spaces, tabs, other Unicode whitespace).
 
-    Spark's ``trim`` removes only spaces, so a regular expression is used instead.
+    Spark's one-argument ``trim`` removes only spaces; here every whitespace character is
+    listed, which is much cheaper on long lines than a regular expression.
     """
-    return F.regexp_replace(_col(c), rf"^{WHITESPACE_RUN}|{WHITESPACE_RUN}$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def has_text(c) -> Column:
