@@ -50,7 +50,10 @@ def java_split(c, sep: str) -> Column:
     """
     quoted = re.escape(sep)
     c = _col(c)
-    trimmed = F.regexp_replace(c, f"(?:{quoted})+$", "")
+    if len(sep) == 1:
+        trimmed = F.rtrim(c, F.lit(sep))
+    else:
+        trimmed = F.regexp_replace(c, f"(?:{quoted})+$", "")
     return F.when(c == "", F.array(F.lit(""))).otherwise(F.split(trimmed, quoted))
 
 

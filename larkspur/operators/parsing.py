@@ -219,3 +219,22 @@ def conform(df: DataFrame, schema: T.StructType, rename: dict[str, str] | None =
     src = {v: k for k, v in rename.items()}
     return df.select(*[(F.col(src.get(f.name, f.name))).try_cast(f.dataType).alias(f.name)
                        for f in schema.fields])
+
+
+def parse_vectors(lines: DataFrame, labelled: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Space-separated numbers (``x y z``), or ``label,x y z`` when ``labelled``, to an
+    ``array<double>`` column ``features`` (and a ``label``). Lines with a token that is not a
+    number are dropped."""
+    text = strip_ws("value")
+    if labelled:
+        label = F.substring_index(text, ",", 1).try_cast("double")
+        body = F.expr("substring(value, instr(value, ',') + 1)")
+    else:
+        label, body = None, text
+    nums = F.transform(F.filter(F.split(strip_ws(body), r"\s+"), lambda t: t != ""), lambda t: t.try_cast("double"))
+    cols = [*keep] + ([label.alias("label")] if labelled else []) + [nums.alias("features")]
+    out = lines.select(*cols)
+    ok = (F.size("features") > 0) & F.forall("features", lambda x: x.isNotNull())
+    if labelled:
+        ok = ok & F.col("label").isNotNull()
+    return out.where(ok)

@@ -46,4 +46,33 @@ def number_range(spark: SparkSession, n: int, partitions: int | None = None) ->
     return spark.range(0, n, 1, partitions)
 
 
-__all__ = ["read_lines", "read_csv", "read_json", "read_libsvm", "from_rows", "number_range", "F"]
+__all__ = ["read_lines", "read_csv", "read_json", "read_libsvm", "from_rows", "number_range",
+           "stream_lines", "stream_json", "random_normal"]
+
+
+def stream_lines(spark: SparkSession, folder: str | None = None, host: str | None = None,
+                 port: int | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Unbounded text lines (``value string``): new files of a folder, or a socket when
+    ``host`` and ``port`` are given. A folder is the scalable default: every executor reads
+    it and a restart replays from the checkpoint; a socket is one connection on the driver."""
+    if host is not None:
+        return spark.readStream.format("socket").option("host", host).option("port", port).load()
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(folder)
+
+
+def stream_json(spark: SparkSession, folder: str, schema: T.StructType | str,
+                files_per_batch: int | None = None) -> DataFrame:
+    """New JSON-lines files of a folder as a stream, under a declared schema (file streams
+    never infer one). A value of the wrong JSON type reads as null."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.json(folder)
+
+
+def random_normal(spark: SparkSession, n: int, seed: int = 7, partitions: int | None = None) -> DataFrame:
+    """``n`` standard normal values (``id, value``), generated in parallel from a seed."""
+    return spark.range(0, n, 1, partitions).select("id", F.randn(seed).alias("value"))

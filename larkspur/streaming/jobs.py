@@ -262,3 +262,15 @@ def upsert_running_counts(records: DataFrame, url: str, table: str, checkpoint:
     def write(batch: DataFrame, epoch_id: int) -> None:
         merge_jdbc(batch, url, table, ["word"])
     return _start(counts, checkpoint, "update", write, trigger)
+
+
+def write_batches(stream: DataFrame, fn, checkpoint: str, skip_empty: bool = True, mode: str = "append",
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Hand every micro-batch and its id to ``fn(batch, batch_id)``; empty batches are skipped
+    unless ``skip_empty`` is false. ``fn`` must be idempotent per batch id, because a batch is
+    replayed after a failure (``sinks.text.write_batch_folders`` is)."""
+    def call(batch: DataFrame, epoch_id: int) -> None:
+        if skip_empty and not batch.take(1):
+            return
+        fn(batch, epoch_id)
+    return _start(stream, checkpoint, mode, call, trigger)
