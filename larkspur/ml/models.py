@@ -51,7 +51,9 @@ def classification_chain(features: list[str], label: str, classifier, select_k:
     """Index the label, assemble the features, optionally keep the ``select_k`` most
     label-dependent features (chi-square), scale, then classify. The selection, when on,
     feeds the scaler."""
-    stages = [label_indexer(label, "label"), VectorAssembler(inputCols=features, outputCol="raw")]
+    # Scoring rows may carry a label the training rows never had; it gets an extra index
+    # instead of failing the job (the prediction never depends on it).
+    stages = [label_indexer(label, "label").setHandleInvalid("keep"), VectorAssembler(inputCols=features, outputCol="raw")]
     current = "raw"
     if select_k:
         selector = UnivariateFeatureSelector(featuresCol=current, labelCol="label", outputCol="selected",

@@ -109,11 +109,24 @@ def sample_n(df: DataFrame, n: int = 2, seed: int = 7) -> DataFrame:
     return df.withColumn("_u", F.rand(seed)).orderBy("_u").limit(n).drop("_u")
 
 
-def assign_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 7, names=("train", "test")) -> DataFrame:
+def uniform_from_key(key: str, seed: int) -> Column:
+    """A value in [0, 1) drawn from a hash of ``key`` and ``seed``: the same key always draws
+    the same value, whatever the partitioning or the number of executors."""
+    bits = 1 << 53
+    return F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(bits)).cast("double") / float(bits)
+
+
+def assign_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 7, names=("train", "test"),
+                 key: str | None = None) -> DataFrame:
     """Add a ``split`` column: each row independently goes to ``names[i]`` with probability
-    ``weights[i]`` (normalised). Every row appears exactly once."""
+    ``weights[i]`` (normalised). Every row appears exactly once.
+
+    With a ``key`` that identifies rows, the draw is a hash of the key and the seed, so the
+    split does not depend on how the data is partitioned. Without one, a seeded ``rand`` is
+    used (repeated identical rows then still draw independently), which repeats for the same
+    input layout."""
     total = float(sum(weights))
-    u = F.rand(seed)
+    u = uniform_from_key(key, seed) if key else F.rand(seed)
     bounds, acc = [], 0.0
     for w in weights[:-1]:
         acc += w / total

@@ -31,6 +31,16 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def with_parts(df: DataFrame, parts: Column, keep: list[str], name: str = "p") -> DataFrame:
+    """Add the split fields of each line as column ``name``, computed exactly once per row.
+
+    The fields come out of a one-row ``inline``, so later filters on them stay above it:
+    without that, the optimizer would copy the whole split into every pushed-down predicate
+    and split long lines once for every use of a field.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(parts.alias(name)))))
+
+
 def typed(text: Column, pattern: str, to: str) -> Column:
     """``text`` cast to ``to`` when it matches ``pattern``, else null."""
     return F.when(text.rlike(pattern), (text).try_cast(to))
@@ -68,12 +78,12 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     Lines are trimmed; only lines of exactly four fields whose rating is a decimal number and
     whose time is a whole number are kept. Out-of-range ratings are kept as written.
     """
-    parts = F.split(strip_ws("value"), "::")
-    rate_text, time_text = F.get(parts, 2), F.get(parts, 3)
-    rate = typed(rate_text, DECIMAL_NUMBER, "double")
-    time = typed(time_text, WHOLE_NUMBER, "bigint")
-    return (lines.select("line_no", parts.alias("p"), rate.alias("rate"), time.alias("time"))
-            .where((F.size("p") == 4) & F.col("rate").isNotNull() & F.col("time").isNotNull())
+    parts = with_parts(lines, F.split(strip_ws("value"), "::"), ["line_no"])
+    rate = typed(F.get("p", 2), DECIMAL_NUMBER, "double")
+    time = typed(F.get("p", 3), WHOLE_NUMBER, "bigint")
+    return (parts.where(F.size("p") == 4)
+            .select("line_no", "p", rate.alias("rate"), time.alias("time"))
+            .where(F.col("rate").isNotNull() & F.col("time").isNotNull())
             .select("line_no", F.get("p", 0).alias("user_id"), F.get("p", 1).alias("item_id"),
                     "rate", "time"))
 
@@ -84,8 +94,7 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     A line is trimmed and split on single spaces; lines with fewer than 12 fields are dropped.
     Field 0 is the client IP, 6 the URL and 10 the referrer, kept exactly as written.
     """
-    parts = java_split(strip_ws("value"), " ")
-    return (lines.select("line_no", parts.alias("p"))
+    return (with_parts(lines, java_split(strip_ws("value"), " "), ["line_no"])
             .where(F.size("p") >= 12)
             .select("line_no", F.get("p", 0).alias("ip"), F.get("p", 6).alias("url"),
                     F.get("p", 10).alias("referrer"), F.get("p", 3).alias("time_text"),
@@ -109,9 +118,8 @@ def parse_visits(lines: DataFrame) -> DataFrame:
     the first path segment up to '?' or '#'. Case is kept. Lines without a host or a teacher
     segment are dropped.
     """
-    parts = F.split(strip_ws("value"), "/")
-    host, seg = F.get(parts, 2), F.get(parts, 3)
-    return (lines.select("line_no", parts.alias("p"), host.alias("h"), seg.alias("s"))
+    parts = with_parts(lines, F.split(strip_ws("value"), "/"), ["line_no"])
+    return (parts.select("line_no", "p", F.get("p", 2).alias("h"), F.get("p", 3).alias("s"))
             .where((F.size("p") >= 4) & (F.col("h") != "") & (F.col("s") != ""))
             .select("line_no", F.substring_index("h", ".", 1).alias("subject"),
                     F.regexp_extract("s", r"^[^?#]*", 0).alias("teacher")))
@@ -123,10 +131,11 @@ def parse_ip_ranges(ranges: DataFrame) -> DataFrame:
     Exactly 15 fields (trailing empty ones dropped); fields 2 and 3 must be whole numbers.
     Coordinates stay text, so places are compared as written.
     """
-    parts = java_split(F.col("value"), "|")
-    start, end = typed(F.get(parts, 2), WHOLE_NUMBER, "bigint"), typed(F.get(parts, 3), WHOLE_NUMBER, "bigint")
-    return (ranges.select("range_no", parts.alias("p"), start.alias("start_ip"), end.alias("end_ip"))
-            .where((F.size("p") == 15) & F.col("start_ip").isNotNull() & F.col("end_ip").isNotNull())
+    parts = with_parts(ranges, java_split(F.col("value"), "|"), ["range_no"])
+    start, end = typed(F.get("p", 2), WHOLE_NUMBER, "bigint"), typed(F.get("p", 3), WHOLE_NUMBER, "bigint")
+    return (parts.where(F.size("p") == 15)
+            .select("range_no", "p", start.alias("start_ip"), end.alias("end_ip"))
+            .where(F.col("start_ip").isNotNull() & F.col("end_ip").isNotNull())
             .select("range_no", "start_ip", "end_ip", F.get("p", 13).alias("longitude"),
                     F.get("p", 14).alias("latitude")))
 
@@ -134,8 +143,7 @@ def parse_ip_ranges(ranges: DataFrame) -> DataFrame:
 def parse_hits(hits: DataFrame) -> DataFrame:
     """Pipe-separated request lines to ``line_no, ip, ip_num``; fewer than 3 fields are dropped.
     ``ip_num`` is null for anything that is not a valid dotted quad."""
-    parts = java_split(F.col("value"), "|")
-    return (hits.select("line_no", parts.alias("p"))
+    return (with_parts(hits, java_split(F.col("value"), "|"), ["line_no"])
             .where(F.size("p") >= 3)
             .select("line_no", F.get("p", 1).alias("ip"))
             .withColumn("ip_num", ipv4_to_long("ip")))

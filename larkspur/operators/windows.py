@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.operators.joins import bounded_broadcast
 
 
 def window_counts(events: DataFrame, time_col: str, size: str, slide: str | None = None,
@@ -31,15 +30,16 @@ def late_window_counts(events: DataFrame, batch_col: str, time_col: str, size: s
     window ends at or before it is dropped as late. Returns ``(counts, late_rows)``; the
     second frame holds the dropped rows, so a caller can report how many were late.
 
-    The per-batch maxima have one row per batch, so the running maximum and the broadcast of
-    it are bounded by the number of batches, not by the data.
+    The per-batch maxima have one row per batch, so the running maximum (one task) and the
+    join back are bounded by the number of batches, not by the data.
     """
     win = F.window(time_col, size)
     rows = events.select(batch_col, time_col, key, win.alias("w"))
     per_batch = events.groupBy(batch_col).agg(F.max(time_col).alias("_max"))
     earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(batch_col, (F.max("_max").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("_wm"))
-    marks, _ = bounded_broadcast(marks)
+    # The marks come out of a shuffle, so adaptive execution sees that they are one row per
+    # batch and broadcasts them.
     tagged = rows.join(marks, batch_col, "left")
     late = F.col("_wm").isNotNull() & (F.col("w.end") <= F.col("_wm"))
     kept = tagged.where(~late)

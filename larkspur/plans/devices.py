@@ -29,7 +29,7 @@ MEMBER_SCHEMA = T.StructType([
 ])
 
 def device_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_json_lines(tables.load(spark, folder, "device_lines"), DEVICE_SCHEMA)
+    return parse_json_lines(tables.load(spark, folder, "device_lines", spread=True), DEVICE_SCHEMA)
 
 
 def device_stats(spark: SparkSession, folder: str, min_signal: int = 10) -> DataFrame:
@@ -48,7 +48,7 @@ def rank_hobbies(counts: DataFrame) -> DataFrame:
 
 def hobby_ranking(spark: SparkSession, folder: str, max_age: int = 25) -> DataFrame:
     """Members younger than ``max_age`` per hobby, most popular first."""
-    members = parse_json_lines(tables.load(spark, folder, "member_lines"), MEMBER_SCHEMA)
+    members = parse_json_lines(tables.load(spark, folder, "member_lines", spread=True), MEMBER_SCHEMA)
     return rank_hobbies(category_ranking(members, max_age))
 
 

@@ -18,11 +18,13 @@ from larkspur.ml import features as fe
 from larkspur.ml import models as mdl
 from larkspur.ml import stats
 from larkspur.plans.measures import MEASURES, SEED, complete_specimens, sparse_vectors
-from larkspur.session import fresh_folder
+from larkspur.session import cut_lineage, fresh_folder
 
 
-def _split(df: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    marked = stats.assign_split(df, (0.8, 0.2), seed).persist()
+def _split(df: DataFrame, seed: int = SEED, key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Seeded 0.8/0.2 split, checkpointed to the shared folder: every fit and score after it
+    reads the same rows, and a lost executor recomputes from the checkpoint, not the parse."""
+    marked = cut_lineage(stats.assign_split(df, (0.8, 0.2), seed, key=key))
     return marked.where(F.col("split") == "train").drop("split"), marked.where(F.col("split") == "test").drop("split")
 
 
@@ -59,7 +61,7 @@ def accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _binary_scores(spark: SparkSession, folder: str, estimator, seed: int = SEED):
     data = sparse_vectors(spark, folder).where(F.col("label").isNotNull())
-    train, test = _split(data, seed)
+    train, test = _split(data, seed, key="line_no")
     model = estimator.fit(train)
 
     def score(rows: DataFrame) -> DataFrame:

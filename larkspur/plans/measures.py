@@ -30,7 +30,7 @@ def complete_specimens(spark: SparkSession, folder: str) -> DataFrame:
 
 def libsvm_load(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled sparse vectors from LibSVM text: 0-based indices and values in file order."""
-    return parse_libsvm(tables.load(spark, folder, "sparse_lines"))
+    return parse_libsvm(tables.load(spark, folder, "sparse_lines", spread=True))
 
 
 def sparse_vectors(spark: SparkSession, folder: str, size: int = NUM_FEATURES) -> DataFrame:

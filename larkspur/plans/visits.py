@@ -18,7 +18,7 @@ from larkspur.plans.sqltext import trim
 
 def visit_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Subject and teacher of every well-formed visit URL (case kept)."""
-    return parse_visits(tables.load(spark, folder, "visit_lines"))
+    return parse_visits(tables.load(spark, folder, "visit_lines", spread=True))
 
 
 def _teacher_counts(spark: SparkSession, folder: str) -> DataFrame:

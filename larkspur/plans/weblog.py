@@ -19,7 +19,7 @@ from larkspur.plans.sqltext import NOT_WS, jsplit, trim
 
 
 def parsed_log(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_access_log(tables.load(spark, folder, "access_lines"))
+    return parse_access_log(tables.load(spark, folder, "access_lines", spread=True))
 
 
 def access_log_parse(spark: SparkSession, folder: str) -> DataFrame:

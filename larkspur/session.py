@@ -53,6 +53,8 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that keep state")

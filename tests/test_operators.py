@@ -107,6 +107,7 @@ def test_json_lines_keep_only_whole_objects(spark):
 
 
 def test_cells_decode_like_python(spark):
+    # made-up cell values for the test, some deliberately not valid UTF-8
     raw = [b"ok", b"\xff\xfe", "hé".encode(), b"a\xe2\x82"]
     cells = [[(b"info", b"q", v, 1) for v in raw] + [(b"stat", b"n", None, 2)], []]
     df = spark.createDataFrame([(b"k1", cells[0]), (b"k2", cells[1])],
@@ -197,3 +198,11 @@ def test_late_window_counts_match_a_watermarked_stream(spark, tmp_path):
     audited = sorted((r.window_start.isoformat(), r.word, r["count"]) for r in counts.collect())
     assert streamed == audited
     assert late.count() == 1 and dropped_rows(q) == 1
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet="ab \t\nKé", max_size=12), min_size=1, max_size=20))
+def test_tokens_match_python_split(spark, lines):
+    df = spark.createDataFrame([(s,) for s in lines], "v string")
+    got = [r[0] for r in df.select(tokens("v")).collect()]
+    assert got == [s.split() for s in lines]

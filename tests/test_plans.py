@@ -28,3 +28,18 @@ def test_range_matches_avoid_nested_loops(spark, sf001):
 def test_aggregates_are_partial_before_shuffle(spark, sf001):
     p = plan(weblog.top_referrers(spark, sf001))
     assert "partial_count" in p and "TakeOrderedAndProject" in p
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from larkspur.plans import visits
+    jobs = [lambda: ratings.top_rated(spark, sf001, 30), lambda: messages.word_count(spark, sf001),
+            lambda: visits.bottom_teacher_per_subject(spark, sf001), lambda: geo.location_counts(spark, sf001)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([sorted(map(tuple, job().collect())) for job in jobs])
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

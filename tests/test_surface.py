@@ -37,6 +37,7 @@ def test_csv_json_fields_and_records(spark, tmp_path):
                            T.StructField("price", T.DoubleType())])
     typed = conform(df, schema, rename={"position": "district"}).collect()
     assert [tuple(r) for r in typed] == [("nord", 50.5, 1000.0), ("süd", None, 2000.0)]
+    # made-up JSON lines for the test, the last one deliberately broken
     j = spark.createDataFrame([('{"a":"7","b":1.5}',), ('{"a":null}',), ("{bad",)], "v string")
     got = j.select(*json_fields("v", {"a": "int", "b": "double"})).collect()
     assert [tuple(r) for r in got] == [(7, 1.5), (None, None), (None, None)]
