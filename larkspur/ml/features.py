@@ -108,17 +108,23 @@ def pca(df: DataFrame, features: str, k: int = 2) -> DataFrame:
     return model.transform(df).withColumn("pc", vector_to_array("_pc")).drop("_pc")
 
 
-def ml_tokens(c: str) -> Column:
+def ml_tokens(c) -> Column:
     """Lower-case and split on each single whitespace character: leading and inner empty
     tokens stay, trailing ones go, an empty line gives one empty token (the rule of Spark's
     ``Tokenizer``, written as column functions so that a null line gives null)."""
-    low = F.lower(F.col(c))
+    low = F.lower(F.col(c) if isinstance(c, str) else c)
     stripped = F.regexp_replace(low, r"\s+$", "")
     return (F.when(low == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, r"\s")))
 
 
+def hashed_bucket(term: Column, n: int = 1 << 18) -> Column:
+    """A term's bucket: its 32-bit MurmurHash3 (seed 42, UTF-8 bytes) modulo ``n``, as a
+    non-negative number - the hashing of Spark's ``HashingTF``."""
+    return F.pmod(F.hash(term), F.lit(n))
+
+
 def hashed_counts(tokens: Column, n: int = 1 << 18) -> Column:
     """Map ``bucket -> count`` of a token array, where a term's bucket is its 32-bit
     MurmurHash3 (seed 42, UTF-8 bytes) modulo ``n`` - the hashing of Spark's ``HashingTF``.

@@ -206,3 +206,15 @@ def test_tokens_match_python_split(spark, lines):
     df = spark.createDataFrame([(s,) for s in lines], "v string")
     got = [r[0] for r in df.select(tokens("v")).collect()]
     assert got == [s.split() for s in lines]
+
+
+def test_hashed_term_counts_job_matches_python(spark, sf001):
+    from larkspur.plans import textfeatures
+    n = 1 << 18
+    want = {}
+    for r in textfeatures.tokenize_lines(spark, sf001).collect():
+        for term in r.tokens or []:
+            key = (r.partition, r.offset, murmur3_32(term.encode("utf-8")) % n)
+            want[key] = want.get(key, 0.0) + 1.0
+    got = {(r.partition, r.offset, r.bucket): r["count"] for r in textfeatures.hashed_term_counts(spark, sf001).collect()}
+    assert got == want
