@@ -224,25 +224,39 @@ def model_save_and_score(spark: SparkSession, folder: str, out: str | None = Non
 GRID_DEPTHS = [3, 5, 7]
 
 
-def cross_validated_tree(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
-    """3-fold cross-validated grid over centring, impurity and depth of a scale-then-tree chain;
-    the best setting is refitted on all train rows (and used to score the test rows)."""
+def _cross_validated(spark: SparkSession, folder: str, seed: int = SEED):
     train, test = _chain_split(spark, folder, seed)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withStd=True)
     tree = mdl.decision_tree(seed=seed)
     from pyspark.ml import Pipeline
-    chain = Pipeline(stages=[fe.label_indexer("species", "label"), VectorAssembler(inputCols=MEASURES, outputCol="raw"),
-                             scaler, tree])
+    chain = Pipeline(stages=[fe.label_indexer("species", "label").setHandleInvalid("keep"),
+                             VectorAssembler(inputCols=MEASURES, outputCol="raw"), scaler, tree])
     grid = (mdl.param_grid().addGrid(scaler.withMean, [True, False])
             .addGrid(tree.impurity, ["entropy", "gini"]).addGrid(tree.maxDepth, GRID_DEPTHS).build())
-    cv = mdl.cross_validate(chain, grid, 3, seed).fit(train.persist())
+    cv = mdl.cross_validate(chain, grid, 3, seed).fit(train)
     settings = [(pm[scaler.withMean], pm[tree.impurity], pm[tree.maxDepth], float(m))
                 for pm, m in zip(grid, cv.avgMetrics)]
+    return cv, settings, test
+
+
+def cross_validated_tree(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+    """3-fold cross-validated grid over centring, impurity and depth of a scale-then-tree chain:
+    mean accuracy per setting, the best one marked. The best setting is refitted on all train
+    rows (``cross_validated_tree_scores`` scores the test rows with it)."""
+    _, settings, _ = _cross_validated(spark, folder, seed)
     best = max(range(len(settings)), key=lambda i: (settings[i][3], -i))
     rows = [(w, imp, d, m, i == best) for i, (w, imp, d, m) in enumerate(settings)]
     return spark.createDataFrame(rows, "with_mean boolean, impurity string, max_depth int, mean_accuracy double, best boolean")
 
 
+def cross_validated_tree_scores(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+    """Test rows scored by the cross-validated chain refitted with its best setting."""
+    cv, _, test = _cross_validated(spark, folder, seed)
+    best = cv.bestModel
+    scored = mdl.predicted_names(best, best.transform(test))
+    return scored.select("specimen_id", "species", F.col("prediction_name").alias("prediction"))
+
+
 def holdout_forest_search(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """One-split search over impurity, features per split and subsample rate of a 100-tree
     species forest; the best setting is refitted on all train rows."""

@@ -88,6 +88,8 @@ def test_tuning_grids(spark, sf001):
     assert len(cv) == 12 and sum(r.best for r in cv) == 1
     best = [r for r in cv if r.best][0]
     assert best.mean_accuracy == max(r.mean_accuracy for r in cv) and best.mean_accuracy >= 0.85
+    scored = learning.cross_validated_tree_scores(spark, sf001).collect()
+    assert len(scored) >= 100 and np.mean([r.prediction == r.species for r in scored]) >= 0.85
     tvs = learning.holdout_forest_search(spark, sf001).collect()
     assert len(tvs) == 12 and sum(r.best for r in tvs) == 1
     assert max(r.accuracy for r in tvs) >= 0.85
