@@ -128,12 +128,23 @@ def timed_word_rows(lines: DataFrame) -> DataFrame:
 
 
 def window_word_count(words: DataFrame, time_col: str, size: str, slide: str | None, out: str, checkpoint: str,
-                      watermark: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Counts per (window, word) in complete mode; a declared watermark bounds nothing here,
-    because complete mode keeps every window."""
+                      watermark: str | None = None, trigger: dict | None = None,
+                      mode: str = "complete") -> StreamingQuery:
+    """Counts per (window, word).
+
+    ``mode="complete"`` rewrites the whole table after every batch; it keeps every window in
+    state, so a declared watermark changes nothing (the full result of a finite replay).
+    ``mode="append"`` needs a ``watermark``: a window is written once, when the watermark
+    passes its end, and then leaves the state, so state stays bounded on an endless stream.
+    """
+    if mode == "append" and not watermark:
+        raise ValueError("append mode needs a watermark to know when a window is final")
     if watermark:
         words = words.withWatermark(time_col, watermark)
-    return _start(window_counts(words, time_col, size, slide), checkpoint, "complete", snapshot_writer(out), trigger)
+    counts = window_counts(words, time_col, size, slide)
+    if mode == "append":
+        return _start(counts, checkpoint, "append", sink="parquet", path=out, trigger=trigger)
+    return _start(counts, checkpoint, "complete", snapshot_writer(out), trigger)
 
 
 def late_data_count(words: DataFrame, time_col: str, size: str, delay: str, out: str, checkpoint: str,

@@ -56,3 +56,36 @@ def test_rebalance_keeps_rows(spark):
     assert rebalance(df, 3).count() == 100
     sizes = partition_sizes(rebalance(df, 4, "id"))
     assert sizes.agg(F.sum("rows")).first()[0] == 100
+
+
+def test_batch_folders_replace_only_their_own_batch(spark, tmp_path):
+    from larkspur.sinks.text import write_batch_folders
+    out = str(tmp_path / "batches")
+    write_batch_folders(spark.createDataFrame([(1, "a"), (2, "b")], "batch_id long, word string"), out)
+    # a retry of batch 2 with different rows replaces batch 2 only
+    write_batch_folders(spark.createDataFrame([(2, "c")], "batch_id long, word string"), out)
+    got = sorted((r.batch_id, r.word) for r in spark.read.parquet(out).collect())
+    assert got == [(1, "a"), (2, "c")]
+
+
+def test_append_window_stream_writes_final_windows_once(spark, tmp_path):
+    import os
+    import time
+    from larkspur.streaming.jobs import window_word_count
+    src = tmp_path / "src"
+    src.mkdir()
+    base = time.time() - 50
+    batches = [["2026-03-01 00:00:01,a", "2026-03-01 00:00:02,a"], ["2026-03-01 00:00:30,b"], ["2026-03-01 00:01:00,c"]]
+    for i, rows in enumerate(batches):
+        f = src / f"{i}.csv"
+        f.write_text("\n".join(rows) + "\n")
+        os.utime(f, (base + i, base + i))
+    words = (spark.readStream.schema("t string, word string").option("maxFilesPerTrigger", 1).csv(str(src))
+             .select(F.to_timestamp("t").alias("event_time"), "word"))
+    out = str(tmp_path / "out")
+    q = window_word_count(words, "event_time", "5 seconds", None, out, str(tmp_path / "ck"), watermark="5 seconds",
+                          mode="append")
+    q.awaitTermination()
+    got = sorted((r.word, r["count"]) for r in spark.read.parquet(out).collect())
+    # windows behind the final watermark (60s - 5s) are final and written once; c's is still open
+    assert got == [("a", 2), ("b", 1)]
