@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,7 +21,12 @@ def format_epoch_ms(c, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
 
 def hours_since(ts, origin: str) -> Column:
-    """Whole hours from ``origin`` (a UTC timestamp literal) to ``ts``, rounded down."""
+    """Whole hours from ``origin`` (``yyyy-MM-dd HH:mm:ss`` in UTC) to ``ts``, rounded down.
+
+    The origin is turned into an instant here, so the result does not depend on the session
+    zone."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    micros = F.unix_micros(col) - F.unix_micros(F.lit(origin).cast("timestamp"))
+    start = dt.datetime.strptime(origin, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
+    origin_micros = int(start.timestamp()) * 1_000_000
+    micros = F.unix_micros(col) - F.lit(origin_micros)
     return F.floor(micros / F.lit(3_600_000_000)).cast("bigint")

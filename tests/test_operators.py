@@ -218,3 +218,15 @@ def test_hashed_term_counts_job_matches_python(spark, sf001):
             want[key] = want.get(key, 0.0) + 1.0
     got = {(r.partition, r.offset, r.bucket): r["count"] for r in textfeatures.hashed_term_counts(spark, sf001).collect()}
     assert got == want
+
+
+def test_hours_since_ignores_the_session_zone(spark):
+    from larkspur.functions.time import hours_since
+    df = spark.createDataFrame([(1772330400,)], "s long").select(F.timestamp_seconds("s").alias("ts"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+        shanghai = df.select(hours_since("ts", "2026-03-01 00:00:00")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shanghai == df.select(hours_since("ts", "2026-03-01 00:00:00")).first()[0] == 2
