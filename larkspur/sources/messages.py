@@ -30,10 +30,17 @@ POSITION = ["topic", "partition", "offset"]
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Each position once. Copies of a record are identical, so any copy may stand for it.
-
-    Works on streams too, where Spark keeps the seen positions in its state store."""
-    return records.dropDuplicates(POSITION)
+    """Each position once, for a batch frame that holds the position columns.
+
+    Copies of a record are identical in every column, so dropping repeated rows is dropping
+    repeated positions. A row-level ``distinct`` plans as a hash aggregate (partial per task,
+    then final), while ``dropDuplicates`` on the position would have to carry the binary
+    payload through a sort-based aggregate. Streams use ``streaming.jobs.unique_records``,
+    which bounds its state with a watermark."""
+    missing = [c for c in POSITION if c not in records.columns]
+    if missing:
+        raise ValueError(f"records need the position columns; missing {missing}")
+    return records.distinct()
 
 
 def topic(records: DataFrame, name: str) -> DataFrame:
