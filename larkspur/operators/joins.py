@@ -9,9 +9,11 @@ twice, and the result equals the theta join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.session import cut_lineage
+
 # Largest number of rows a side may have to be broadcast. A broadcast copy goes to every
 # executor, so this bounds executor memory, not just the driver's.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -60,19 +62,45 @@ def range_join(points: DataFrame, ranges: DataFrame, value: str, lo: str, hi: st
             .drop("_bin"))
 
 
-def range_lookup(points: DataFrame, ranges: DataFrame, value: str, lo: str, hi: str,
-                 point_key: list[str], payload: list[str], prefer: list,
-                 width: int = 1 << 20, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """At most one range per point: among the ranges containing it, the first in ``prefer``.
-
-    ``point_key`` must identify a point. ``prefer`` lists ordering columns, smallest first
-    (negate a column to prefer its largest value). Points in no range are dropped. When the
-    points arrive partitioned by ``point_key`` (for example straight out of a ``groupBy`` on
-    it) and the ranges are broadcast, choosing the winner needs no further shuffle.
+def resolve_overlaps(ranges: DataFrame, lo: str, hi: str, payload: list[str], prefer: list,
+                     width: int = 1 << 20) -> DataFrame:
+    """Cut the ranges into disjoint segments ``_bin, seg_lo, seg_hi`` (inclusive), each with the
+    ``payload`` of its winning range: among the ranges covering it, the first in ``prefer``.
+
+    Works on the range table only. Inside each bin every range edge is a cut point, so a range
+    either covers a whole segment or misses it; the segments of a bin are numbered with a
+    window partitioned by bin, so no step sees more than one bin's cut points.
     """
-    pairs = range_join(points, ranges, value, lo, hi, width, max_rows)
+    binned = bin_ranges(ranges, lo, hi, width)
+    bin_lo = F.col("_bin") * width
+    cuts = binned.select("_bin", F.greatest(F.col(lo), bin_lo).alias("cut")).unionByName(
+        binned.select("_bin", (F.least(F.col(hi), bin_lo + (width - 1)) + 1).alias("cut"))).distinct()
+    w = Window.partitionBy("_bin").orderBy("cut")
+    segments = (cuts.withColumn("_next", F.lead("cut").over(w)).where(F.col("_next").isNotNull())
+                .select("_bin", F.col("cut").alias("seg_lo"), (F.col("_next") - 1).alias("seg_hi")))
+    covering = segments.join(binned, "_bin").where((F.col(lo) <= F.col("seg_lo")) & (F.col(hi) >= F.col("seg_hi")))
     order = F.struct(*[c if not isinstance(c, str) else F.col(c) for c in prefer])
-    keep = [c for c in points.columns if c not in point_key]
-    best = F.min_by(F.struct(*[F.col(c) for c in keep + payload]), order).alias("_best")
-    return (pairs.groupBy(*point_key).agg(best)
-            .select(*point_key, *[F.col(f"_best.{c}").alias(c) for c in keep + payload]))
+    best = F.min_by(F.struct(*[F.col(c) for c in payload]), order).alias("_best")
+    return (covering.groupBy("_bin", "seg_lo", "seg_hi").agg(best)
+            .select("_bin", "seg_lo", "seg_hi", *[F.col(f"_best.{c}").alias(c) for c in payload]))
+
+
+def range_lookup(points: DataFrame, ranges: DataFrame, value: str, lo: str, hi: str,
+                 payload: list[str], prefer: list, width: int = 1 << 20,
+                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """At most one range per point: among the ranges containing it, the first in ``prefer``
+    (negate a column to prefer its largest value). Points in no range are dropped; every
+    other column of ``points`` is kept.
+
+    The choice is made once on the range table (``resolve_overlaps``); each point then
+    matches at most one disjoint segment, so the points are never grouped or shuffled to pick
+    a winner. With the segments broadcast the lookup is a map-side join.
+    """
+    # The segments are written to the shared checkpoint folder once, so the size check and the
+    # join read them instead of recomputing them (and a lost executor rereads the files).
+    resolved = cut_lineage(resolve_overlaps(ranges, lo, hi, payload, prefer, width))
+    segments, _ = bounded_broadcast(resolved, max_rows)
+    keyed = points.withColumn("_bin", F.floor(F.col(value) / width).cast("bigint"))
+    return (keyed.join(segments, "_bin")
+            .where(F.col(value).between(F.col("seg_lo"), F.col("seg_hi")))
+            .drop("_bin", "seg_lo", "seg_hi"))

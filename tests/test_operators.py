@@ -66,7 +66,7 @@ def test_range_join_equals_nested_loop(spark):
     got = sorted((x.line_no, x.range_no) for x in range_join(p, r, "ip_num", "start_ip", "end_ip", 1 << 16).collect())
     want = sorted((j, i) for j, v in points for (i, lo, hi, _, _) in ranges if lo <= v <= hi)
     assert got == want
-    best = range_lookup(p, r, "ip_num", "start_ip", "end_ip", ["line_no"], ["longitude"],
+    best = range_lookup(p, r, "ip_num", "start_ip", "end_ip", ["longitude"],
                         [-F.col("start_ip"), F.col("range_no")], 1 << 16).collect()
     expect = {}
     for j, v in points:
