@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.json import flatten_struct, json_fields, to_record
 from larkspur.operators.aggregates import rating_summary
-from larkspur.operators.parsing import conform, drop_blank, parse_delimited, parse_ratings, parse_vectors, RATINGS_SCHEMA
+from larkspur.operators.parsing import conform, drop_blank, parse_delimited, parse_ratings, parse_vectors
 from larkspur.operators.sql import run_sql
 from larkspur.plans import ratings
 from larkspur.sinks.text import preview
