@@ -255,12 +255,16 @@ def commit_offsets(records: DataFrame, url: str, ledger: str, group_id: str, che
     the commit: a crash in between replays the batch (at least once), and replaying a batch
     writes the same ledger values again."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        if output is not None:
-            output(batch, epoch_id)
-        ranges = offset_ranges(batch).select("topic", "partition", F.lit(group_id).alias("group_id"),
-                                             F.col("until_offset").alias("next_offset"))
-        if ranges.take(1):
-            merge_jdbc(ranges, url, ledger, ["topic", "partition", "group_id"])
+        batch = batch.persist()  # read twice: by the output and by the offset ranges
+        try:
+            if output is not None:
+                output(batch, epoch_id)
+            ranges = offset_ranges(batch).select("topic", "partition", F.lit(group_id).alias("group_id"),
+                                                 F.col("until_offset").alias("next_offset"))
+            if ranges.take(1):
+                merge_jdbc(ranges, url, ledger, ["topic", "partition", "group_id"])
+        finally:
+            batch.unpersist()
     return _start(records, checkpoint, "append", write, trigger)
 
 
