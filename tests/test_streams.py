@@ -83,3 +83,53 @@ def test_batch_word_count_per_batch_folders(spark, tmp_path):
     q.awaitTermination()
     got = sorted((r.batch_id, r.word, r["count"]) for r in spark.read.parquet(out).collect())
     assert got == [(0, "a", 2), (0, "b", 1), (1, "B", 1), (1, "a", 1)]
+
+
+def event(offset, text, partition=0):
+    # made-up order events for the test
+    return (b"k", text.encode(), "order_events", partition, offset, T0 + dt.timedelta(minutes=offset), 0)
+
+
+def test_route_orders_boundaries(spark, tmp_path):
+    import json
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    rows = [event(0, '{"orderId":"a","provinceId":9,"orderPrice":50}'),
+            event(1, '{"orderId":"b","provinceId":10,"orderPrice":99.5}'),
+            event(2, '{"orderId":"c","provinceId":"3","orderPrice":49.99}'),
+            event(3, '{"orderId":"d","provinceId":"3","orderPrice":1e3}'),
+            event(4, '{"orderId":"e","provinceId":null,"orderPrice":70}'),
+            event(5, '{"orderId":"f","provinceId":1,"orderPr'),
+            event(0, '{"orderId":"a","provinceId":9,"orderPrice":50}')]
+    land(spark, src, "a", rows, time.time() - 50)
+    out = str(tmp_path / "out")
+    q = jobs.route_orders(stream_record_files(spark, src), str(tmp_path / "ck"), path=out)
+    q.awaitTermination()
+    got = sorted((r.offset, r.key, json.loads(r.value)) for r in spark.read.parquet(out).collect())
+    assert got == [(0, "a", {"provinceId": 9, "orderPrice": 50.0}), (3, "d", {"provinceId": 3, "orderPrice": 1000.0})]
+
+
+def test_device_stream_equals_batch(spark, tmp_path):
+    from larkspur.operators.aggregates import device_stats
+    from larkspur.operators.parsing import parse_json_lines
+    from larkspur.plans.devices import DEVICE_SCHEMA
+    from larkspur.sources.files import stream_json
+    # made-up device readings for the test
+    lines = ['{"device":"a","deviceType":"cam","signal":54}', '{"deviceType":"cam","signal":"54"}',
+             '{"deviceType":"cam","signal":10}', '{"deviceType":null,"signal":20}', '{"deviceType":" cam","signal":11}',
+             '{"deviceType":"tv","signal":4.5}', '{"deviceType":"cam","signal":5', '']
+    src = tmp_path / "json"
+    src.mkdir()
+    base = time.time() - 50
+    for i in range(0, len(lines), 3):
+        f = src / f"{i}.json"
+        f.write_text("\n".join(lines[i:i + 3]) + "\n")
+        os.utime(f, (base + i, base + i))
+    out = str(tmp_path / "out")
+    q = jobs.stream_device_stats(stream_json(spark, str(src), DEVICE_SCHEMA, 1), out, str(tmp_path / "ck"))
+    q.awaitTermination()
+    streamed = sorted((tuple(r) for r in spark.read.parquet(out).collect()), key=str)
+    batch = device_stats(parse_json_lines(spark.createDataFrame(list(enumerate(lines)), "line_no long, value string"),
+                                          DEVICE_SCHEMA))
+    assert streamed == sorted((tuple(r) for r in batch.collect()), key=str)
+    assert streamed == sorted([(" cam", 1, 11.0), ("cam", 1, 54.0), (None, 0, 20.0)], key=str)
