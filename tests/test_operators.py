@@ -230,3 +230,16 @@ def test_hours_since_ignores_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert shanghai == df.select(hours_since("ts", "2026-03-01 00:00:00")).first()[0] == 2
+
+
+def test_cells_flatten_job_matches_python(spark, sf001, odd):
+    import os
+    import pyarrow.parquet as pq
+    from larkspur.plans.cells import cells_flatten
+    for folder in (sf001, odd):
+        table = pq.read_table(os.path.join(folder, "cell_rows.parquet")).to_pylist()
+        dec = lambda b: None if b is None else bytes(b).decode("utf-8", "replace")
+        want = sorted(((dec(r["row_key"]), dec(c["family"]), dec(c["qualifier"]), dec(c["value"]), c["ts"])
+                       for r in table for c in (r["cells"] or [])), key=repr)
+        got = sorted((tuple(r) for r in cells_flatten(spark, folder).collect()), key=repr)
+        assert got == want
