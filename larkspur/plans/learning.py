@@ -233,7 +233,11 @@ def _cross_validated(spark: SparkSession, folder: str, seed: int = SEED):
                              VectorAssembler(inputCols=MEASURES, outputCol="raw"), scaler, tree])
     grid = (mdl.param_grid().addGrid(scaler.withMean, [True, False])
             .addGrid(tree.impurity, ["entropy", "gini"]).addGrid(tree.maxDepth, GRID_DEPTHS).build())
-    cv = mdl.cross_validate(chain, grid, 3, seed).fit(train)
+    train = train.persist()  # read by 36 fits and the final refit
+    try:
+        cv = mdl.cross_validate(chain, grid, 3, seed).fit(train)
+    finally:
+        train.unpersist()
     settings = [(pm[scaler.withMean], pm[tree.impurity], pm[tree.maxDepth], float(m))
                 for pm, m in zip(grid, cv.avgMetrics)]
     return cv, settings, test
