@@ -133,3 +133,19 @@ def test_device_stream_equals_batch(spark, tmp_path):
                                           DEVICE_SCHEMA))
     assert streamed == sorted((tuple(r) for r in batch.collect()), key=str)
     assert streamed == sorted([(" cam", 1, 11.0), ("cam", 1, 54.0), (None, 0, 20.0)], key=str)
+
+
+def test_upserted_counts_survive_restart(spark, tmp_path):
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    base = time.time() - 100
+    words = lambda off, text, minutes: (None, text.encode(), "words", 0, off, T0 + dt.timedelta(minutes=minutes), 0)
+    land(spark, src, "a", [words(0, "x y x", 1), words(1, "y", 2)], base)
+    url = f"jdbc:derby:{tmp_path / 'db'};create=true"
+    ckpt = str(tmp_path / "ck")
+    jobs.upsert_running_counts(stream_record_files(spark, src), url, "RUNNING", ckpt).awaitTermination()
+    land(spark, src, "b", [words(2, "y z", 70), words(1, "y", 2)], base + 10)
+    jobs.upsert_running_counts(stream_record_files(spark, src), url, "RUNNING", ckpt).awaitTermination()
+    got = sorted((r.word, r["count"]) for r in read_jdbc(spark, url, "RUNNING").collect())
+    # offset 1 arrives again in the second file and is still counted once
+    assert got == [("x", 2), ("y", 3), ("z", 1)]
