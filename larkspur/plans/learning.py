@@ -280,14 +280,16 @@ def holdout_forest_search(spark: SparkSession, folder: str, seed: int = SEED) ->
 
 
 def model_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The parameters of each stage of the fitted species chain and the tree's decision rules,
-    one row per parameter or rule line: ``stage, param, value``."""
-    train, _ = _chain_split(spark, folder)
-    model = fit_staged(train)
-    rows = []
+    """The winning model of the cross-validated species search as a table
+    ``stage, param, value``: every parameter of every stage of the refitted best chain, its
+    mean cross-validated accuracy, and the decision rules of its tree, one row per rule line."""
+    cv, settings, _ = _cross_validated(spark, folder)
+    model = cv.bestModel
+    best = max(range(len(settings)), key=lambda i: (settings[i][3], -i))
+    rows = [("search", "mean_accuracy", repr(settings[best][3])), ("search", "settings_tried", str(len(settings)))]
     for i, stage in enumerate(model.stages):
         name = f"{i}:{type(stage).__name__}"
-        for param, value in stage.extractParamMap().items():
+        for param, value in sorted(stage.extractParamMap().items(), key=lambda kv: kv[0].name):
             rows.append((name, param.name, str(value)))
     tree = model.stages[-1]
     for n, line in enumerate(tree.toDebugString.splitlines()):

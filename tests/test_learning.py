@@ -94,7 +94,10 @@ def test_tuning_grids(spark, sf001):
     assert len(tvs) == 12 and sum(r.best for r in tvs) == 1
     assert max(r.accuracy for r in tvs) >= 0.85
     report = learning.model_report(spark, sf001)
-    assert report.where(F.col("param") == "maxDepth").count() == 1
+    depth = report.where((F.col("param") == "maxDepth") & F.col("stage").endswith("Model")).first().value
+    assert int(depth) == best.max_depth
+    assert float(report.where(F.col("param") == "mean_accuracy").first().value) == best.mean_accuracy
+    assert report.where(F.col("stage").endswith(":rules")).count() > 1
 
 
 def test_sampling_laws(spark, sf001):
