@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larkspur.functions.text import decode_text
+from larkspur.functions.text import decode_text, tokens
 from larkspur.operators.aggregates import category_ranking, device_stats, word_count
 from larkspur.operators.parsing import order_event_fields, parse_order_csv
 from larkspur.operators.ranking import rank_rows
@@ -14,7 +14,6 @@ from larkspur.operators.windows import window_counts
 from larkspur.sinks.jdbc import merge_jdbc
 from larkspur.sinks.text import write_batch_folders
 from larkspur.sources.messages import POSITION
-from larkspur.functions.text import tokens
 
 # How long a copy of a record may trail the first copy and still be recognised as a copy.
 DEDUP_DELAY = "1 hour"
