@@ -29,6 +29,7 @@ MEMBER_SCHEMA = T.StructType([
 ])
 
 def device_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Device readings under the declared schema; broken JSON lines dropped."""
     return parse_json_lines(tables.load(spark, folder, "device_lines", spread=True), DEVICE_SCHEMA)
 
 

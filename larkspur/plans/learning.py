@@ -193,6 +193,7 @@ def _chain_split(spark: SparkSession, folder: str, seed: int = SEED):
 
 
 def fit_staged(train: DataFrame, select_k: int | None = None, seed: int = SEED) -> PipelineModel:
+    """Fit the index, assemble, (select,) scale and tree chain on training rows."""
     chain = mdl.classification_chain(MEASURES, "species", mdl.decision_tree("entropy", 5, seed=seed), select_k)
     return chain.fit(train)
 

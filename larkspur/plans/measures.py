@@ -20,6 +20,7 @@ SEED = 7
 
 
 def specimens(spark: SparkSession, folder: str) -> DataFrame:
+    """The specimen measurements as stored (nulls and repeated rows included)."""
     return tables.load(spark, folder, "specimens")
 
 

@@ -28,6 +28,7 @@ BATCH_ORIGIN = "2026-03-01 00:00:00"
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
+    """The message-log dump as stored (copies of a record included)."""
     return tables.load(spark, folder, "topic_records")
 
 
@@ -87,6 +88,7 @@ def order_event_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed lines of the CSV order topic, each record once, with exact amounts."""
     return parse_order_csv(topic_lines(spark, folder, "orders"), keep=("partition", "offset"))
 
 

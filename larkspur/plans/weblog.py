@@ -19,6 +19,7 @@ from larkspur.plans.sqltext import NOT_WS, jsplit, trim
 
 
 def parsed_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed log lines with their fields, including the time fields."""
     return parse_access_log(tables.load(spark, folder, "access_lines", spread=True))
 
 
