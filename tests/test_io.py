@@ -89,3 +89,13 @@ def test_append_window_stream_writes_final_windows_once(spark, tmp_path):
     got = sorted((r.word, r["count"]) for r in spark.read.parquet(out).collect())
     # windows behind the final watermark (60s - 5s) are final and written once; c's is still open
     assert got == [("a", 2), ("b", 1)]
+
+
+def test_command_line_runner_writes_a_new_folder(spark, sf001, tmp_path):
+    from larkspur.__main__ import main
+    out = str(tmp_path / "top")
+    main(["visits.top_teacher", sf001, out])
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 1 and rows[0].number > 0
+    with pytest.raises(Exception):
+        main(["visits.top_teacher", sf001, out])
