@@ -17,7 +17,12 @@ def load(spark: SparkSession, folder: str, name: str, spread: bool = False) -> D
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+            return df
+        if splits < cores:
             df = df.repartition(cores, df.columns[0])
     return df
