@@ -95,17 +95,26 @@ def sparse_to_dense(indices: str, values: str, size: int) -> Column:
                        lambda i: F.coalesce(F.get(val, F.array_position(idx, i).cast("int") - 1), F.lit(0.0)))
 
 
-def sample_fraction(df: DataFrame, fraction: float = 0.2, seed: int = 7) -> DataFrame:
-    """Bernoulli sample without replacement: each row kept with probability ``fraction``."""
+def sample_fraction(df: DataFrame, fraction: float = 0.2, seed: int = 7, key: str | None = None) -> DataFrame:
+    """Bernoulli sample without replacement: each row kept with probability ``fraction``.
+
+    With a ``key`` that identifies rows, a row is kept when its md5 draw is below ``fraction``
+    (``portable_uniform``): the sample then depends only on the keys and the seed.
+    """
+    if key:
+        return df.where(portable_uniform(key, seed) < fraction)
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def sample_n(df: DataFrame, n: int = 2, seed: int = 7) -> DataFrame:
+def sample_n(df: DataFrame, n: int = 2, seed: int = 7, key: str | None = None) -> DataFrame:
     """Exactly ``min(n, N)`` rows, uniformly without replacement.
 
-    Each row draws a seeded random key and the ``n`` smallest keys win; the top-n is bounded
-    per task, so only ``n`` rows per task reach the final merge.
+    Each row draws a seeded random value (an md5 draw of ``key`` when given, ties broken by
+    the key) and the ``n`` smallest win; the top-n is bounded per task, so only ``n`` rows per
+    task reach the final merge.
     """
+    if key:
+        return df.withColumn("_u", portable_uniform(key, seed)).orderBy("_u", key).limit(n).drop("_u")
     return df.withColumn("_u", F.rand(seed)).orderBy("_u").limit(n).drop("_u")
 
 
@@ -116,6 +125,15 @@ def uniform_from_key(key: str, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(bits)).cast("double") / float(bits)
 
 
+def portable_uniform(key: str, seed: int) -> Column:
+    """A value in [0, 1) from the first 8 hex digits of ``md5("<seed>:<key>")``.
+
+    Slower than ``uniform_from_key`` but reproducible outside Spark: any engine with md5 draws
+    the same value for a key, so a keyed sample can be checked or repeated elsewhere."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / float(1 << 32)
+
+
 def assign_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 7, names=("train", "test"),
                  key: str | None = None) -> DataFrame:
     """Add a ``split`` column: each row independently goes to ``names[i]`` with probability

@@ -165,3 +165,18 @@ def test_standardize_centring(spark, sf001, with_mean):
     x = measures.complete_specimens(spark, sf001).select(*measures.MEASURES).toPandas().to_numpy()
     want = ((x - x.mean(0)) if with_mean else x) / x.std(0, ddof=1)
     assert np.allclose(np.sort(got, axis=0), np.sort(want, axis=0), rtol=1e-9)
+
+
+def test_keyed_samples_agree_with_duckdb(spark, sf001):
+    import os
+    from larkspur.ml import stats
+    from tests.oracle import duck_rows
+    lines = measures.libsvm_load(spark, sf001).select("line_no", "label")
+    draw = "CAST(('0x' || substr(md5('7:' || CAST(line_no AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0"
+    got = sorted(r.line_no for r in stats.sample_fraction(lines, 0.2, 7, key="line_no").collect())
+    _, want = duck_rows(sf001, f"SELECT line_no FROM sparse_lines WHERE {draw} < 0.2")
+    assert got == sorted(r[0] for r in want) and abs(len(got) - 0.2 * lines.count()) <= 5 * math.sqrt(lines.count() * 0.16)
+    first = [r.line_no for r in stats.sample_n(lines, 5, 7, key="line_no").collect()]
+    _, top = duck_rows(sf001, f"SELECT line_no FROM sparse_lines ORDER BY {draw}, line_no LIMIT 5")
+    assert sorted(first) == sorted(r[0] for r in top)
+    assert os.path.exists(sf001)
