@@ -99,3 +99,15 @@ def test_command_line_runner_writes_a_new_folder(spark, sf001, tmp_path):
     assert len(rows) == 1 and rows[0].number > 0
     with pytest.raises(Exception):
         main(["visits.top_teacher", sf001, out])
+
+
+def test_word_count_files_writes_one_file(spark, sf001, tmp_path):
+    import os
+    from larkspur.plans import messages
+    out = str(tmp_path / "counts")
+    lines = messages.word_count_files(spark, sf001, out=out)
+    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(parts) == 1
+    assert lines.count() == messages.word_count(spark, sf001).count()
+    with pytest.raises(Exception):
+        messages.word_count_files(spark, sf001, out=out)
