@@ -243,3 +243,16 @@ def test_cells_flatten_job_matches_python(spark, sf001, odd):
                        for r in table for c in (r["cells"] or [])), key=repr)
         got = sorted((tuple(r) for r in cells_flatten(spark, folder).collect()), key=repr)
         assert got == want
+
+
+def test_hobby_ranking_orders_null_last(spark):
+    from larkspur.operators.aggregates import category_ranking
+    from larkspur.plans.devices import MEMBER_SCHEMA, rank_hobbies
+    # made-up member profiles for the test
+    rows = ['{"name":"a","age":20,"hobby":"run"}', '{"name":"b","age":24}', '{"name":"c","age":25,"hobby":"run"}',
+            '{"name":"d","age":"3","hobby":"swim"}', '{"name":"e","age":8,"hobby":"Run"}', '{"name":"f","age":9,"hobby":"swim "}',
+            '{"name":"g","age":10,"hobby":null}']
+    members = parse_json_lines(spark.createDataFrame(list(enumerate(rows)), "line_no long, value string"), MEMBER_SCHEMA)
+    got = [tuple(r) for r in rank_hobbies(category_ranking(members, 25)).collect()]
+    # the missing and null hobbies form one group of 2; equal counts go by hobby text
+    assert got == [(1, None, 2), (2, "Run", 1), (3, "run", 1), (4, "swim ", 1)]
