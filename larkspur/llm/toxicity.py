@@ -114,19 +114,24 @@ def fit(labelled: DataFrame, max_terms: int = 4096, min_texts: int = 5, min_chi_
     return _descend(terms, items, np.repeat(np.arange(n), sizes), table["toxic"].to_numpy().astype(float), factors, steps)
 
 
-def _descend(terms, items, rows, labels, factors, steps, rate=0.1, shrink=1e-5) -> Machine:
-    """Full-batch Adam on the logistic loss with a small penalty on all weights."""
-    n, width = len(labels), factors + 1
+def _descend(terms, items, rows, labels, factors, steps, rate=0.05, shrink=1e-5, batch=2048) -> Machine:
+    """Adam on the logistic loss of one batch of texts after another, with a small penalty on all weights."""
+    width = factors + 1
+    firsts = np.arange(0, len(labels), batch)
+    cuts = np.searchsorted(rows, np.append(firsts, len(labels)))
     parts = np.random.default_rng(7).normal(0, 0.01, (len(terms), width))
     parts[:, 0] = 0
     bias, mean, square = float(np.log(labels.mean() / (1 - labels.mean()))), np.zeros((len(terms), width)), np.zeros((len(terms), width))
     bias_mean = bias_square = 0.0
     for step in range(1, steps + 1):
-        raw, total = _raw(bias, parts[:, 0], parts[:, 1:], items, rows, n)
-        off = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels) / n
-        pull = off[rows][:, None]
-        slope = np.concatenate([pull, pull * (total[rows] - parts[items, 1:])], axis=1)
-        slope = _sums(slope, items, len(terms)) + shrink * parts
+        k = step % len(firsts)
+        known, wanted = items[cuts[k]:cuts[k + 1]], labels[firsts[k]:firsts[k] + batch]
+        own = rows[cuts[k]:cuts[k + 1]] - firsts[k]
+        raw, total = _raw(bias, parts[:, 0], parts[:, 1:], known, own, len(wanted))
+        off = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - wanted) / len(wanted)
+        pull = off[own][:, None]
+        slope = np.concatenate([pull, pull * (total[own] - parts[known, 1:])], axis=1)
+        slope = _sums(slope, known, len(terms)) + shrink * parts
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope ** 2
         parts = parts - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
         bias_mean, bias_square = 0.9 * bias_mean + 0.1 * off.sum(), 0.999 * bias_square + 0.001 * off.sum() ** 2
