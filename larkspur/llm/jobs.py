@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larkspur.llm import copies, mixture, shards, toxicity, urlrules
+from larkspur.llm import copies, leaks, mixture, neardups, perplexity, shards, toxicity, urlrules
 from larkspur.tables import load
 
 
@@ -31,3 +31,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Find documents that are equal but for white space and the one of each group that stays."""
     return copies.mark_copies(load(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the benchmark items that documents hold, word for word or reworded."""
+    return leaks.find_leaks(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a bigram model of the corpus."""
+    return perplexity.text_scores(load(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share most of their five-word n-grams."""
+    return neardups.near_copies(load(spark, folder, "documents")).drop("record")

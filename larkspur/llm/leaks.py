@@ -64,17 +64,21 @@ def term_rarity(documents: DataFrame) -> tuple[np.ndarray, int]:
     return np.log((total + 1) / (counts[:TERMS] + 1)).astype(np.float32), total
 
 
-def passages(rows: np.ndarray, weighed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sum of the weighed words of each passage, with the row and first word of the passage.
+def passages(rows: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sum of the term vectors of each passage, with the row and first word of the passage.
 
     Passages are pairs of neighbouring half passages; a text of one half has one short passage.
     """
     if not len(rows):
-        return np.zeros((0, weighed.shape[1]), np.float32), rows, rows
+        return np.zeros((0, vectors.shape[1]), np.float32), rows, rows
     begin = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
     place = np.arange(len(rows)) - np.repeat(begin, np.diff(np.append(begin, len(rows))))
     cuts = np.flatnonzero(place % STRIDE == 0)
-    halves = np.add.reduceat(weighed, cuts, axis=0)
+    sizes = np.diff(np.append(cuts, len(rows)))
+    halves = vectors[terms[cuts]]
+    for word in range(1, STRIDE):
+        reached = np.flatnonzero(sizes > word)
+        halves[reached] += vectors[terms[cuts[reached] + word]]
     follows = np.append(rows[cuts][1:] == rows[cuts][:-1], False)
     sums = halves.copy()
     sums[follows] += halves[np.flatnonzero(follows) + 1]
@@ -82,7 +86,7 @@ def passages(rows: np.ndarray, weighed: np.ndarray) -> tuple[np.ndarray, np.ndar
     return sums[keep], rows[cuts[keep]], cuts[keep]
 
 
-def latent_space(documents: DataFrame, size: int = 64, sample: int = 20_000, rounds: int = 2, tasks: int = 8) -> Space:
+def latent_space(documents: DataFrame, size: int = 64, sample: int = 5_000, rounds: int = 2, tasks: int = 8) -> Space:
     """Randomised decomposition of the TF-IDF passages of about ``sample`` documents.
 
     Document frequencies cover the whole corpus; only the directions of the space are fitted on
@@ -106,14 +110,14 @@ def latent_space(documents: DataFrame, size: int = 64, sample: int = 20_000, rou
 def _multiply(chosen: DataFrame, basis: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """The passages' Gram matrix times the basis."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(basis.shape, np.float32)
+        total, weighed = np.zeros(basis.shape, np.float32), basis * rarity[:, None]
         for batch in batches:
             for piece in words.slices(batch, "text", 1 << 19):
                 found = words.read(piece["text"])
                 terms = _terms(found.hashes)
                 if not len(terms):
                     continue
-                sums, _, firsts = passages(found.rows, basis[terms] * rarity[terms, None])
+                sums, _, firsts = passages(found.rows, terms, weighed)
                 for half in (0, STRIDE):
                     _scatter(total, terms, found.rows, firsts + half, firsts, sums)
         yield pa.record_batch({"part": pa.array([(total * rarity[:, None]).tobytes()], pa.binary())})
@@ -129,10 +133,8 @@ def _scatter(total, terms, rows, starts, firsts, sums) -> None:
     inside &= rows[np.minimum(places, len(rows) - 1)] == rows[firsts][:, None]
     owners = np.repeat(np.arange(len(starts)), STRIDE)[inside.ravel()]
     found = terms[places[inside]]
-    order = np.argsort(found, kind="stable")
-    found, cuts = np.unique(found[order], return_index=True)
-    if len(found):
-        total[found] += np.add.reduceat(sums[owners[order]], cuts, axis=0)
+    for column, values in enumerate(sums.T):
+        total[:, column] += np.bincount(found, values[owners], TERMS)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -155,7 +157,7 @@ def benchmark_blocks(benchmark: DataFrame, space: Space, size: int = 20_000, ans
         parts = [texts.hashes[a:b] for a, b in zip(cuts, cuts[1:])]
         rarest = [part[np.argsort(-space.rarity[_terms(part)], kind="stable")[:answer_words]] for part in parts]
         answers = [words.read(pa.array([row.answer])).hashes if row.answer else rare for row, rare in zip(rows, rarest)]
-        sums, owners, _ = passages(texts.rows, space.vectors[_terms(texts.hashes)])
+        sums, owners, _ = passages(texts.rows, _terms(texts.hashes), space.vectors)
         yield Items([row.item_id for row in rows], parts, answers, _unit(sums), owners)
 
 
@@ -178,7 +180,7 @@ def _leaks(texts: pa.Array, space: Space, items: Items, closeness: float, shared
     found = words.read(texts)
     if not len(found.rows) or not len(items.vectors):
         return []
-    sums, rows, firsts = passages(found.rows, space.vectors[_terms(found.hashes)])
+    sums, rows, firsts = passages(found.rows, _terms(found.hashes), space.vectors)
     ends = np.searchsorted(found.rows, rows, side="right")
     begins = np.searchsorted(found.rows, rows, side="left")
     best: dict[tuple[int, int], float] = {}
