@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larkspur.llm import copies, leaks, mixture, neardups, perplexity, shards, toxicity, urlrules
+from larkspur.llm import (copies, leaks, lines, mixture, neardups, perplexity, shards, surrogates, toxicity,
+                           urlrules)
 from larkspur.tables import load
 
 
@@ -46,3 +47,14 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share most of their five-word n-grams."""
     return neardups.near_copies(load(spark, folder, "documents")).drop("record")
+
+
+def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Find lines that repeat, also with small changes, across all documents."""
+    return lines.mark_lines(load(spark, folder, "documents"))
+
+
+def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace personal data in every document; ``larkspur.surrogate.key`` holds the secret key."""
+    key = spark.conf.get("larkspur.surrogate.key", "larkspur")
+    return surrogates.replace_personal_data(load(spark, folder, "documents"), key)
