@@ -58,7 +58,7 @@ def shingle_sets(texts: pa.Array, size: int = WORDS) -> tuple[np.ndarray, np.nda
         same = rows[place:place + count] == rows[:count]
         total = total * np.uint64(0x9E3779B97F4A7C15) + np.where(same, hashes[place:place + count], np.uint64(place))
     whole = rows[size - 1:size - 1 + count] == rows[:count]
-    first = np.append(True, rows[1:count] != rows[:count - 1])[:count]
+    first = np.append(True, found.rows[1:] != found.rows[:-1])[:count]
     keep = whole | first
     pairs = np.unique((rows[:count][keep].astype(np.uint64) << np.uint64(32)) | (words.mix(total[keep]) >> np.uint64(32)))
     return pairs.astype(np.uint32), (pairs >> np.uint64(32)).astype(np.int64)
