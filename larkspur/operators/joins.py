@@ -37,11 +37,14 @@ def equi_join(left: DataFrame, right: DataFrame, on, how: str = "inner",
     return left.join(right, on, how)
 
 
-def bin_ranges(ranges: DataFrame, lo: str, hi: str, width: int) -> DataFrame:
+def bin_ranges(ranges: DataFrame, lo: str, hi: str, width: int, least: int = 0, most: int = (1 << 32) - 1) -> DataFrame:
     """Repeat each range for every bin it touches (column ``_bin``). Inverted ranges and
-    ranges with a null bound contain nothing and are dropped first."""
-    valid = ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
-    bins = F.sequence(F.floor(F.col(lo) / width).cast("bigint"), F.floor(F.col(hi) / width).cast("bigint"))
+    ranges with a null bound contain nothing and are dropped first. Values lie between ``least``
+    and ``most``, by default the IPv4 numbers; what a range covers beyond them needs no bins."""
+    valid = ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi))
+                         & (F.col(hi) >= least) & (F.col(lo) <= most))
+    bins = F.sequence(F.floor(F.greatest(F.col(lo), F.lit(least)) / width).cast("bigint"),
+                      F.floor(F.least(F.col(hi), F.lit(most)) / width).cast("bigint"))
     return valid.withColumn("_bin", F.explode(bins))
 
 

@@ -14,10 +14,10 @@ from larkspur.functions.net import ipv4_to_long
 from larkspur.functions.text import field, has_text, java_split, split_fields, strip_ws
 
 # Number shapes accepted by the parsers.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-PLAIN_INTEGER = r"^-?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
 
 RATINGS_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),

@@ -15,16 +15,16 @@ from larkspur.sinks.jdbc import merge_jdbc
 from larkspur.sinks.text import write_batch_folders
 from larkspur.sources.messages import POSITION
 
-# How long a copy of a record may trail the first copy and still be recognised as a copy.
-DEDUP_DELAY = "1 hour"
 
+def unique_records(records: DataFrame, name: str | None = None) -> DataFrame:
+    """Records of one topic (or all), each position once, however late it arrives.
 
-def unique_records(records: DataFrame, name: str | None = None, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Records of one topic (or all), each position once. Seen positions are kept in state
-    only for ``delay`` of record time, so the state stays bounded."""
+    All seen positions stay in the state store, about 50 bytes each. That is meant for replays of
+    landed dumps; positions of a live topic are unique already, so pass ``dedup=False`` there.
+    """
     if name is not None:
         records = records.where(F.col("topic") == name)
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(POSITION)
+    return records.dropDuplicates(POSITION)
 
 
 def lines_of(records: DataFrame, name: str, dedup: bool = True) -> DataFrame:
@@ -70,8 +70,8 @@ def batch_word_count(records: DataFrame, out: str, checkpoint: str, batch_of=Non
                      trigger: dict | None = None) -> StreamingQuery:
     """Word counts within each micro-batch, no state across batches.
 
-    Each non-empty batch writes ``batch_id, word, count`` under ``out/batch_id=<id>/``,
-    replacing only its own folders on retry. ``batch_of`` maps a record to its batch id
+    Each non-empty batch writes ``word, count`` under ``out/batch_id=<id>/part=<micro-batch>/``,
+    replacing only its own folders on retry; ``read_word_counts`` adds up the parts. ``batch_of`` maps a record to its batch id
     (for a replay whose batches follow record time); by default the micro-batch id is used.
     """
     lines = lines_of(records, "words")
@@ -82,11 +82,22 @@ def batch_word_count(records: DataFrame, out: str, checkpoint: str, batch_of=Non
         rows = batch if batch_of is not None else batch.withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
         words = rows.select("batch_id", F.explode(tokens("value")).alias("word"))
         counts = words.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count"))
-        write_batch_folders(counts, out, "batch_id")
+        write_batch_folders(counts.withColumn("part", F.lit(epoch_id)), out, "batch_id", "part")
 
     return _start(lines, checkpoint, "append", write, trigger)
 
 
+def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
+    """``batch_id, word, count`` of all batches, also where several micro-batches shared one."""
+    return spark.read.parquet(out).groupBy("batch_id", "word").agg(F.sum("count").alias("count"))
+
+
+def read_offset_ranges(spark: SparkSession, out: str) -> DataFrame:
+    """The offset range of each batch and topic partition over all its micro-batches."""
+    return spark.read.parquet(out).groupBy("batch_id", "topic", "partition").agg(
+        F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"))
+
+
 def running_word_count(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Cumulative word counts; after every batch the full table replaces ``out``."""
     counts = word_count(lines_of(records, "words"))
@@ -116,7 +127,7 @@ def timed_word_rows(lines: DataFrame) -> DataFrame:
     """Split ``time,words`` at the first comma; one row per word with its event time."""
     has_comma = F.instr("value", ",") > 0
     left = F.substring_index("value", ",", 1)
-    well_formed = left.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    well_formed = left.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     right = F.expr("substring(value, instr(value, ',') + 1)")
     event_time = F.when(well_formed, F.try_to_timestamp(left, F.lit("yyyy-MM-dd HH:mm:ss")))
     rows = lines.where(has_comma).select(event_time.alias("event_time"), right.alias("words"), *[
@@ -243,7 +254,7 @@ def batch_offset_ranges(records: DataFrame, out: str, checkpoint: str, batch_of=
     """The offset ranges each non-empty micro-batch consumed, written per batch folder."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         bid = batch_of(F.col("timestamp")) if batch_of is not None else F.lit(epoch_id).cast("bigint")
-        write_batch_folders(offset_ranges(batch, bid), out, "batch_id")
+        write_batch_folders(offset_ranges(batch, bid).withColumn("part", F.lit(epoch_id)), out, "batch_id", "part")
     return _start(records, checkpoint, "append", write, trigger)
 
 

@@ -81,10 +81,26 @@ def test_batch_word_count_per_batch_folders(spark, tmp_path):
     q = jobs.batch_word_count(stream_record_files(spark, src), out, str(tmp_path / "ck"),
                               lambda ts: F.floor((F.unix_seconds(ts) - int(T0.timestamp())) / 3600).cast("bigint"))
     q.awaitTermination()
-    got = sorted((r.batch_id, r.word, r["count"]) for r in spark.read.parquet(out).collect())
+    got = sorted((r.batch_id, r.word, r["count"]) for r in jobs.read_word_counts(spark, out).collect())
     assert got == [(0, "a", 2), (0, "b", 1), (1, "B", 1), (1, "a", 1)]
 
 
+def test_late_partition_and_split_hour_keep_every_word(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    os.makedirs(src)
+    base = time.time() - 100
+    words = lambda part, off, text, minutes: (None, text.encode(), "words", part, off, T0 + dt.timedelta(minutes=minutes), 0)
+    land(spark, src, "a", [words(0, 0, "a b", 601)], base)
+    land(spark, src, "b", [words(0, 1, "a", 620), words(1, 0, "late", 1)], base + 10)
+    land(spark, src, "c", [words(1, 1, "late", 2), words(0, 0, "a b", 601)], base + 20)
+    hour = lambda ts: F.floor((F.unix_seconds(ts) - int(T0.timestamp())) / 3600).cast("bigint")
+    jobs.batch_word_count(stream_record_files(spark, src), out, str(tmp_path / "ck"), hour).awaitTermination()
+    assert sorted(map(tuple, jobs.read_word_counts(spark, out).collect())) == [(0, "late", 2), (10, "a", 2), (10, "b", 1)]
+    total = str(tmp_path / "total")
+    jobs.running_word_count(stream_record_files(spark, src), total, str(tmp_path / "ck2")).awaitTermination()
+    assert sorted(map(tuple, spark.read.parquet(total).collect())) == [("a", 2), ("b", 1), ("late", 2)]
+
+
 def event(offset, text, partition=0):
     # made-up order events for the test
     return (b"k", text.encode(), "order_events", partition, offset, T0 + dt.timedelta(minutes=offset), 0)
