@@ -1,8 +1,9 @@
 """Fuzzy duplicate lines by MinHash over character shingles.
 
-Distinct lines get a signature from a single aggregate over their shingles. Lines that agree on a
-band of it are compared with the smallest line of that band, and those that fail with all the others
-there. Verified links join lines into components, of which one line stays.
+Each distinct line gets a signature from the sorted hashes of its shingles. Lines that agree on a band
+of it are compared with the smallest line of that band. Where lines of a band are still unconnected after
+that, they are compared with each other in blocks of bounded size. Verified links join lines into
+components, of which one line stays.
 """
 
 from __future__ import annotations
@@ -13,59 +14,106 @@ from larkspur.llm.components import connected_components
 from larkspur.session import cut_lineage, fresh_folder
 
 SHINGLE = 5
-VALUES, BANDS, BAND_ROWS = 36, 12, 6
+BANDS, BAND_ROWS = 12, 6
+#: A block of lines that are compared with each other holds about this many lines and characters at most.
+BLOCK_LINES, BLOCK_CHARACTERS = 128, 1 << 16
 
 
 def _line_id() -> Column:
     return F.xxhash64("line")
 
 
-def signatures(lines: DataFrame) -> DataFrame:
-    """``id`` and the smallest of all shingle hashes under ``VALUES`` different orders."""
-    data = F.col("line").cast("binary")
-    places = F.sequence(F.lit(1), F.greatest(F.octet_length("line") - SHINGLE + 1, F.lit(1)))
-    shingles = lines.select("id", data.alias("data"), F.explode(places).alias("place")).select(
-        "id", F.xxhash64(F.substring(F.col("data"), F.col("place"), F.lit(SHINGLE))).alias("shingle"))
-    orders = [(0x9E3779B97F4A7C15 * (place + 1)) % (1 << 63) for place in range(VALUES)]
-    return shingles.groupBy("id").agg(*[F.min(F.col("shingle").bitwiseXOR(F.lit(order))).alias(f"m{place}")
-                                        for place, order in enumerate(orders)])
+def _shingles(line: Column) -> Column:
+    """Even hashes of all runs of ``SHINGLE`` characters; a shorter line is one run.
 
+    Four bytes a character let each run be cut out without a walk through the line. The outer
+    ``transform`` binds these bytes to a name, so that they are made once a line, not once a run.
+    """
+    def hashes(data: Column) -> Column:
+        places = F.sequence(F.lit(0), F.greatest(F.octet_length(data) / 4 - SHINGLE, F.lit(0)).cast("int"))
+        return F.transform(places, lambda place: F.xxhash64(
+            F.substring(data, place * 4 + 1, F.lit(SHINGLE * 4))).bitwiseAND(F.lit(-2)))
+    return F.get(F.transform(F.array(F.encode(line, "UTF-32")), hashes), F.lit(0))
 
-def _bands(signed: DataFrame) -> DataFrame:
-    """A row for each line and band; each band takes its values at another stride through the signature."""
-    bands = [F.xxhash64(F.lit(band), *[f"m{(band * 7 + row * (1 + band % 4 * 2)) % VALUES}" for row in range(BAND_ROWS)])
-             for band in range(BANDS)]
-    return signed.select("id", F.explode(F.array(*bands)).alias("band"))
 
+def _similar(left: Column, right: Column, threshold: float) -> Column:
+    """Whether two sets of shingles reach the threshold; sets of very different size are not compared."""
+    least, most = F.least(F.size(left), F.size(right)), F.greatest(F.size(left), F.size(right))
+    enough = threshold / (1 + threshold) * (least + most) - 1e-9
+    return (least >= enough) & (F.size(F.array_intersect(left, right)) >= enough)
 
-def _shingles(line: str) -> Column:
-    places = F.sequence(F.lit(1), F.greatest(F.length(line) - SHINGLE + 1, F.lit(1)))
-    return F.array_distinct(F.transform(places, lambda place: F.substring(F.col(line), place, F.lit(SHINGLE))))
 
+def _bands(lines: DataFrame) -> DataFrame:
+    """``id`` and ``band``: a row for each line and band of its signature.
 
-def verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a`` and ``b`` whose sets of shingles reach the threshold."""
-    sides = pairs.distinct()
+    The hashes lie on a ring with evenly spread marks. The value at a mark is the first hash after it,
+    which two lines share with a probability equal to their similarity. The rows of a band are far apart.
+    """
+    count = BANDS * BAND_ROWS
+    # Marks are odd and hashes are even, so that a look at the last bit tells them apart.
+    marks = [((2 * mark + 1) * (1 << 63) // count - (1 << 63)) | 1 for mark in range(count)]
+    ring = lines.select("id", F.sort_array(_shingles(F.col("line"))).alias("hashes")).withColumn(
+        "marked", F.sort_array(F.concat("hashes", F.array(*map(F.lit, marks)))))
+    places = F.filter(F.sequence(F.lit(0), F.size("marked") - 1), lambda place: F.get("marked", place).bitwiseAND(F.lit(1)) == 1)
+    values = F.transform(places, lambda place, mark: F.get("hashes", (place - mark) % F.size("hashes")))
+    signed = ring.select("id", F.explode(F.array(values)).alias("values"))
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda band: F.xxhash64(
+        band, *[F.get("values", band + row * BANDS) for row in range(BAND_ROWS)]))
+    return signed.select("id", F.explode(bands).alias("band"))
+
+
+def _star_links(near: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a`` and ``b`` between the smallest line of each band and those there that are similar to it."""
+    sides = near.where("id > least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
     for side in ("a", "b"):
         sides = sides.join(lines.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}")), side)
-    sets = sides.select("a", "b", _shingles("line_a").alias("left"), _shingles("line_b").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    return sets.where(common >= threshold * (F.size("left") + F.size("right") - common)).select("a", "b")
+    sets = sides.select("a", "b", F.explode(F.array(F.struct(*[
+        F.array_distinct(_shingles(F.col(f"line_{side}"))).alias(side) for side in ("a", "b")]))).alias("sets"))
+    return sets.where(_similar(F.col("sets.a"), F.col("sets.b"), threshold)).select("a", "b")
+
+
+def _block_links(near: DataFrame, components: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """Links between similar lines that share a band but no component yet."""
+    members = (near.select("band", "id").join(components.withColumnRenamed("node", "id"), "id", "left")
+               .withColumn("component", F.coalesce("component", "id")).join(lines, "id"))
+    split = members.groupBy("band").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_LINES, F.sum(F.length("line")) / BLOCK_CHARACTERS)).alias("blocks"))
+    split = cut_lineage(split.where("least < most").select("band", "blocks"))
+    blocks = cut_lineage(members.join(split, "band").groupBy("band", F.pmod("id", "blocks").alias("block"))
+                         .agg(F.collect_list(F.struct("id", "component", "line")).alias("lines")))
+    meeting = (split.select("band", "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("one"))
+               .select("band", "one", F.explode(F.sequence("one", F.col("blocks") - 1)).alias("other")))
+    # These rows are few and short but stand for long work; a stated count keeps them from being merged into one task.
+    meeting = meeting.repartition(int(near.sparkSession.conf.get("spark.sql.shuffle.partitions")), "band", "one", "other")
+    for side in ("one", "other"):
+        meeting = meeting.join(blocks.select("band", F.col("block").alias(side), F.col("lines").alias(f"lines_{side}")), ["band", side])
+
+    def sets(held: str) -> Column:
+        return F.transform(held, lambda line: F.struct(
+            line.id.alias("id"), line.component.alias("component"), F.array_distinct(_shingles(line.line)).alias("shingles")))
+
+    def links(one: Column) -> Column:
+        found = F.filter("sets.other", lambda other: (one.component != other.component)
+                         & _similar(one.shingles, other.shingles, threshold))
+        return F.transform(found, lambda other: F.struct(one.id.alias("a"), other.id.alias("b")))
+
+    return (meeting.select(F.explode(F.array(F.struct(sets("lines_one").alias("one"), sets("lines_other").alias("other")))).alias("sets"))
+            .select(F.explode(F.flatten(F.transform("sets.one", links))).alias("link")).select("link.*"))
 
 
 def line_groups(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``id`` and ``component`` of the lines that have a near copy, over all texts."""
+    """``node`` and ``component`` of the lines that have a near copy, over all texts."""
     folder = fresh_folder(documents.sparkSession, "lines")
     (documents.select(F.explode(F.split("text", "\n")).alias("line")).where("trim(line) <> ''").distinct()
      .select(_line_id().alias("id"), "line").write.parquet(folder))
     lines = documents.sparkSession.read.parquet(folder)
-    banded = cut_lineage(_bands(signatures(lines)))
+    banded = cut_lineage(_bands(lines))
     shared = banded.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     near = cut_lineage(banded.join(shared.drop("most"), "band"))
-    stars = cut_lineage(verified(near.where("id > least").select(F.col("least").alias("a"), F.col("id").alias("b")), lines, threshold))
-    apart = near.where("id > least").join(stars, (near.least == stars.a) & (near.id == stars.b), "left_anti")
-    others = apart.select("band", F.col("id").alias("a")).join(near.where("id > least").select("band", F.col("id").alias("b")), "band")
-    return connected_components(stars.union(verified(others.where("a <> b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b"), lines, threshold)))
+    lines = cut_lineage(lines.join(near.select("id").distinct(), "id", "left_semi"))
+    stars = cut_lineage(_star_links(near, lines, threshold))
+    return connected_components(stars.union(_block_links(near, connected_components(stars), lines, threshold)))
 
 
 def mark_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -76,8 +124,10 @@ def mark_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     lines = (documents.select("doc_id", F.xxhash64("doc_id", "text").alias("record"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
              .where("trim(line) <> ''").select("doc_id", "record", "line_no", _line_id().alias("id")))
-    groups = cut_lineage(line_groups(documents, threshold))
-    placed = lines.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "record", "line_no")
-    first = placed.groupBy("group").agg(F.min(place).alias("first"))
-    return placed.join(first, "group").select("doc_id", "line_no", "group", place.eqNullSafe(F.col("first")).alias("kept"))
+    groups = line_groups(documents, threshold).withColumnsRenamed({"node": "id", "component": "group"})
+    firsts = cut_lineage(lines.groupBy("id").agg(F.min(place).alias("first")).join(groups, "id", "left")
+                         .withColumn("group", F.coalesce("group", "id")))
+    kept = firsts.groupBy("group").agg(F.min("first").alias("first"))
+    return (lines.join(firsts.drop("first").join(kept, "group"), "id")
+            .select("doc_id", "line_no", "group", place.eqNullSafe(F.col("first")).alias("kept")))

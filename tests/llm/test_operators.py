@@ -146,3 +146,15 @@ def test_similar_lines_keep_one(spark, words):
     line = " ".join(words[:20])
     rows = lines.mark_lines(documents(spark, [line + "\n" + " ".join(words[40:60]), line + "!", "\n", None])).collect()
     assert {(row.doc_id, row.line_no): row.kept for row in rows} == {(0, 0): True, (0, 1): True, (1, 0): False}
+
+
+def test_a_chain_of_similar_lines_is_one_group_also_in_small_blocks(spark, words, monkeypatch):
+    """Windows that slide along a text are close to their neighbours, while the first and last share nothing."""
+    text = "ü " + " ".join(words)
+    windows = [text[start:start + 200] for start in range(0, 240, 6)]
+    monkeypatch.setattr(lines, "BLOCK_LINES", 4)
+    rows = lines.mark_lines(documents(spark, ["\n".join(windows), text[2000:2200], "abc", "abd", windows[5]])).collect()
+    groups = {(row.doc_id, row.line_no): row.group for row in rows}
+    assert len({groups[0, place] for place in range(len(windows))} | {groups[4, 0]}) == 1
+    assert len(set(groups.values())) == 4
+    assert sorted((row.doc_id, row.line_no) for row in rows if row.kept) == [(0, 0), (1, 0), (2, 0), (3, 0)]
