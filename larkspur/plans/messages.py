@@ -8,6 +8,8 @@ reach the Parquet scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from larkspur.functions.time import hours_since
 from larkspur.operators.aggregates import word_count as count_words
 from larkspur.operators.parsing import order_event_fields as event_fields, parse_order_csv
 from larkspur.operators.ranking import top_k
-from larkspur.session import fresh_folder, use_utc
+from larkspur.session import cut_lineage, fresh_folder, use_utc
 from larkspur.sinks.jdbc import local_database_url, read_jdbc, write_jdbc
 from larkspur.sinks.text import pair_line, write_text
 from larkspur.sources.messages import decoded, distinct_records, topic
@@ -57,15 +59,19 @@ def word_count_files(spark: SparkSession, folder: str, out: str | None = None) -
 def word_count_to_db(spark: SparkSession, folder: str, url: str | None = None, table: str = "WORD_COUNTS") -> DataFrame:
     """Word counts appended to a database table; returns the rows the run added."""
     url = url or local_database_url(spark, "words-db")
-    write_jdbc(word_count(spark, folder), url, table, mode="append")
-    return read_jdbc(spark, url, table).select("word", F.col("count").cast("bigint"))
+    counts = cut_lineage(word_count(spark, folder))
+    write_jdbc(counts, url, table, mode="append")
+    return counts
 
 
 def database_bounded_read(spark: SparkSession, folder: str, low: int = 5, high: int = 11) -> DataFrame:
-    """Stored word counts read back under ``low < count < high``, evaluated by the database."""
+    """Stored word counts read back under ``low < count < high``, evaluated by the database.
+
+    Each run stores its counts in a table of its own, so that it never reads those of another."""
     url = local_database_url(spark, "words-db")
-    write_jdbc(word_count(spark, folder), url, "WORD_COUNTS", mode="append")
-    df = read_jdbc(spark, url, "WORD_COUNTS", where=(F.col("count") > low) & (F.col("count") < high))
+    table = f"WORD_COUNTS_{uuid.uuid4().hex[:12].upper()}"
+    write_jdbc(word_count(spark, folder), url, table, mode="append")
+    df = read_jdbc(spark, url, table, where=(F.col("count") > low) & (F.col("count") < high))
     return df.select("word", F.col("count").cast("bigint"))
 
 

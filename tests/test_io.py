@@ -1,8 +1,11 @@
 """Sinks and sources: text folders, database tables, JSON and LibSVM readers."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
+from larkspur.plans import geo, messages, ratings
 from larkspur.sinks.jdbc import merge_jdbc, read_jdbc, write_jdbc
 from larkspur.sinks.text import pair_line, partition_sizes, rebalance, write_text
 from larkspur.sources.files import read_libsvm
@@ -111,3 +114,16 @@ def test_word_count_files_writes_one_file(spark, sf001, tmp_path):
     assert lines.count() == messages.word_count(spark, sf001).count()
     with pytest.raises(Exception):
         messages.word_count_files(spark, sf001, out=out)
+
+
+def test_runs_that_share_a_database_return_only_their_own_rows(spark, tmp_path, sf001):
+    folder, url = sf001, f"jdbc:derby:{tmp_path / 'shared'};create=true"
+    for job in (partial(ratings.top_rated_items, min_count=10), messages.word_count_to_db, geo.hits_by_location):
+        first, second = (sorted(job(spark, folder, url=url).collect()) for _ in range(2))
+        assert first and first == second
+    spark.conf.set("larkspur.jdbc.url", url)
+    try:
+        words = [row.word for row in messages.database_bounded_read(spark, folder, 0, 1 << 40).collect()]
+    finally:
+        spark.conf.unset("larkspur.jdbc.url")
+    assert words and len(words) == len(set(words))
