@@ -232,8 +232,8 @@ def routed_orders(records: DataFrame) -> DataFrame:
 def route_orders(records: DataFrame, checkpoint: str, topic: str | None = None, servers: str | None = None,
                  path: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Publish routed orders: to a Kafka topic when ``servers`` is given, else append them to a
-    Parquet folder. Both sinks are exactly-once with the checkpoint, so a restart loses
-    nothing."""
+    Parquet folder. A restart from the checkpoint loses nothing. The folder holds each order
+    once; the topic may get some orders twice, so its consumers should go by the key."""
     routed = routed_orders(records)
     if servers:
         writer = (routed.select("key", "value").writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
