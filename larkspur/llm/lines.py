@@ -2,8 +2,8 @@
 
 Each distinct line gets a signature from the sorted hashes of its shingles. Lines that agree on a band
 of it are compared with the smallest line of that band. Where lines of a band are still unconnected after
-that, they are compared with each other in blocks of bounded size. Verified links join lines into
-components, of which one line stays.
+that, short outlines of their shingles meet in blocks of bounded size and rule out most pairs for certain.
+All other pairs are verified on their whole sets. Links join lines into components, of which one line stays.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from larkspur.session import cut_lineage, fresh_folder
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 12, 6
-#: A block of lines that are compared with each other holds about this many lines and characters at most.
-BLOCK_LINES, BLOCK_CHARACTERS = 128, 1 << 16
+#: Lines of a band that one task compares with as many others.
+BLOCK = 1024
+#: Words of 64 bits in the outline of a line.
+OUTLINE = 16
 
 
 def _line_id() -> Column:
@@ -30,9 +32,9 @@ def _shingles(line: Column) -> Column:
     ``transform`` binds these bytes to a name, so that they are made once a line, not once a run.
     """
     def hashes(data: Column) -> Column:
-        places = F.sequence(F.lit(0), F.greatest(F.octet_length(data) / 4 - SHINGLE, F.lit(0)).cast("int"))
+        places = F.sequence(F.lit(1), F.greatest(F.octet_length(data) - (SHINGLE * 4 - 1), F.lit(1)), F.lit(4))
         return F.transform(places, lambda place: F.xxhash64(
-            F.substring(data, place * 4 + 1, F.lit(SHINGLE * 4))).bitwiseAND(F.lit(-2)))
+            F.substring(data, place, F.lit(SHINGLE * 4))).bitwiseAND(F.lit(-2)))
     return F.get(F.transform(F.array(F.encode(line, "UTF-32")), hashes), F.lit(0))
 
 
@@ -62,9 +64,14 @@ def _bands(lines: DataFrame) -> DataFrame:
     return signed.select("id", F.explode(bands).alias("band"))
 
 
-def _star_links(near: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    """Links ``a`` and ``b`` between the smallest line of each band and those there that are similar to it."""
-    sides = near.where("id > least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
+def _spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Spread short rows that stand for long work; the stated count keeps them from being merged into few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a`` and ``b`` of lines whose whole sets of shingles are similar."""
+    sides = _spread(pairs.distinct(), "a", "b")
     for side in ("a", "b"):
         sides = sides.join(lines.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}")), side)
     sets = sides.select("a", "b", F.explode(F.array(F.struct(*[
@@ -72,34 +79,54 @@ def _star_links(near: DataFrame, lines: DataFrame, threshold: float) -> DataFram
     return sets.where(_similar(F.col("sets.a"), F.col("sets.b"), threshold)).select("a", "b")
 
 
-def _block_links(near: DataFrame, components: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    """Links between similar lines that share a band but no component yet."""
+def _outlines(lines: DataFrame) -> DataFrame:
+    """``id``, ``size`` of the set of shingles, and its outline: for each of many slots, whether it holds an odd number.
+
+    Two sets differ in at least as many shingles as their outlines differ in slots.
+    """
+    slot = F.shiftright("shingle", 1).bitwiseAND(F.lit(64 * OUTLINE - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.cast("int"))
+    return (_spread(lines, "id").select("id", F.explode(F.array_distinct(_shingles(F.col("line")))).alias("shingle"))
+            .groupBy("id").agg(F.count("*").alias("size"), *[
+                F.bit_xor(F.when(F.shiftright(slot, 6) == part, bit).otherwise(F.lit(0).cast("long"))).alias(f"part_{part}")
+                for part in range(OUTLINE)]))
+
+
+def _may_match(threshold: float) -> Column:
+    """Whether the sizes and outlines of the rows ``l`` and ``r`` allow the similarity; false only if it is out of reach."""
+    allowed = (F.col("l.size") + F.col("r.size")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    differing = [F.bit_count(F.col(f"l.part_{part}").bitwiseXOR(F.col(f"r.part_{part}"))) for part in range(OUTLINE)]
+    return (F.abs(F.col("l.size") - F.col("r.size")) <= allowed) & (sum(differing[1:], differing[0]) <= allowed)
+
+
+def _star_links(near: DataFrame, lines: DataFrame, outlines: DataFrame, threshold: float) -> DataFrame:
+    """Links between the smallest line of each band and those there that are similar to it."""
+    pairs = (near.where("id > least").select("least", "id").distinct()
+             .join(outlines.alias("l"), F.col("least") == F.col("l.id")).select("least", near.id, F.struct("l.*").alias("l"))
+             .join(outlines.alias("r"), "id").where(_may_match(threshold)))
+    return _verified(pairs.select(F.col("least").alias("a"), F.col("id").alias("b")), lines, threshold)
+
+
+def _block_links(near: DataFrame, components: DataFrame, lines: DataFrame, outlines: DataFrame, threshold: float) -> DataFrame:
+    """Links between similar lines that share a band but no component yet.
+
+    Lines of a band meet in blocks. Only pairs whose sizes and outlines allow the similarity leave
+    the join; that rule never drops a similar pair.
+    """
     members = (near.select("band", "id").join(components.withColumnRenamed("node", "id"), "id", "left")
-               .withColumn("component", F.coalesce("component", "id")).join(lines, "id"))
+               .withColumn("component", F.coalesce("component", "id")))
     split = members.groupBy("band").agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
-        F.ceil(F.greatest(F.count("*") / BLOCK_LINES, F.sum(F.length("line")) / BLOCK_CHARACTERS)).alias("blocks"))
-    split = cut_lineage(split.where("least < most").select("band", "blocks"))
-    blocks = cut_lineage(members.join(split, "band").groupBy("band", F.pmod("id", "blocks").alias("block"))
-                         .agg(F.collect_list(F.struct("id", "component", "line")).alias("lines")))
-    meeting = (split.select("band", "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("one"))
-               .select("band", "one", F.explode(F.sequence("one", F.col("blocks") - 1)).alias("other")))
-    # These rows are few and short but stand for long work; a stated count keeps them from being merged into one task.
-    meeting = meeting.repartition(int(near.sparkSession.conf.get("spark.sql.shuffle.partitions")), "band", "one", "other")
-    for side in ("one", "other"):
-        meeting = meeting.join(blocks.select("band", F.col("block").alias(side), F.col("lines").alias(f"lines_{side}")), ["band", side])
-
-    def sets(held: str) -> Column:
-        return F.transform(held, lambda line: F.struct(
-            line.id.alias("id"), line.component.alias("component"), F.array_distinct(_shingles(line.line)).alias("shingles")))
-
-    def links(one: Column) -> Column:
-        found = F.filter("sets.other", lambda other: (one.component != other.component)
-                         & _similar(one.shingles, other.shingles, threshold))
-        return F.transform(found, lambda other: F.struct(one.id.alias("a"), other.id.alias("b")))
-
-    return (meeting.select(F.explode(F.array(F.struct(sets("lines_one").alias("one"), sets("lines_other").alias("other")))).alias("sets"))
-            .select(F.explode(F.flatten(F.transform("sets.one", links))).alias("link")).select("link.*"))
+        F.ceil(F.count("*") / BLOCK).alias("blocks")).where("least < most").select("band", "blocks")
+    members = cut_lineage(members.join(split, "band").withColumn("block", F.pmod("id", "blocks")).join(outlines, "id"))
+    one = members.withColumn("other", F.explode(F.sequence("block", F.col("blocks") - 1))).withColumnRenamed("block", "one")
+    other = members.withColumn("one", F.explode(F.sequence(F.lit(0), "block"))).withColumnRenamed("block", "other")
+    one, other = (_spread(side, "band", "one", "other").alias(name) for side, name in ((one, "l"), (other, "r")))
+    pairs = one.join(other, (F.col("l.band") == F.col("r.band")) & (F.col("l.one") == F.col("r.one"))
+                     & (F.col("l.other") == F.col("r.other")) & (F.col("l.component") != F.col("r.component"))
+                     & ((F.col("l.one") < F.col("l.other")) | (F.col("l.id") < F.col("r.id")))
+                     & _may_match(threshold))
+    return _verified(pairs.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")), lines, threshold)
 
 
 def line_groups(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -112,8 +139,9 @@ def line_groups(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     shared = banded.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     near = cut_lineage(banded.join(shared.drop("most"), "band"))
     lines = cut_lineage(lines.join(near.select("id").distinct(), "id", "left_semi"))
-    stars = cut_lineage(_star_links(near, lines, threshold))
-    return connected_components(stars.union(_block_links(near, connected_components(stars), lines, threshold)))
+    outlines = cut_lineage(_outlines(lines))
+    stars = cut_lineage(_star_links(near, lines, outlines, threshold))
+    return connected_components(stars.union(_block_links(near, connected_components(stars), lines, outlines, threshold)))
 
 
 def mark_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -152,7 +152,7 @@ def test_a_chain_of_similar_lines_is_one_group_also_in_small_blocks(spark, words
     """Windows that slide along a text are close to their neighbours, while the first and last share nothing."""
     text = "ü " + " ".join(words)
     windows = [text[start:start + 200] for start in range(0, 240, 6)]
-    monkeypatch.setattr(lines, "BLOCK_LINES", 4)
+    monkeypatch.setattr(lines, "BLOCK", 4)
     rows = lines.mark_lines(documents(spark, ["\n".join(windows), text[2000:2200], "abc", "abd", windows[5]])).collect()
     groups = {(row.doc_id, row.line_no): row.group for row in rows}
     assert len({groups[0, place] for place in range(len(windows))} | {groups[4, 0]}) == 1
