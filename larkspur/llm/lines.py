@@ -1,132 +1,135 @@
 """Fuzzy duplicate lines by MinHash over character shingles.
 
-Each distinct line gets a signature from the sorted hashes of its shingles. Lines that agree on a band
-of it are compared with the smallest line of that band. Where lines of a band are still unconnected after
-that, short outlines of their shingles meet in blocks of bounded size and rule out most pairs for certain.
-All other pairs are verified on their whole sets. Links join lines into components, of which one line stays.
+Each distinct line gets a signature from the hashes of its shingles. Lines that agree on a band of it,
+directly or through others, form a group. Its lines are compared on their whole sets of shingles, large
+groups in blocks that meet each other in separate tasks. Tasks return a spanning forest, never all pairs.
+Verified links join lines into components, of which one line stays.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
+from larkspur.llm import neardups, words
 from larkspur.llm.components import connected_components
 from larkspur.session import cut_lineage, fresh_folder
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 12, 6
-#: Lines of a band that one task compares with as many others.
-BLOCK = 1024
-#: Words of 64 bits in the outline of a line.
-OUTLINE = 16
+#: A block of lines that one task compares with as many others holds about this many lines and bytes at most.
+BLOCK_LINES, BLOCK_BYTES = 1024, 2 << 20
+#: Codes of shingles held as bits at a time.
+STRIP = 1 << 16
 
 
 def _line_id() -> Column:
     return F.xxhash64("line")
 
 
-def _shingles(line: Column) -> Column:
-    """Even hashes of all runs of ``SHINGLE`` characters; a shorter line is one run.
-
-    Four bytes a character let each run be cut out without a walk through the line. The outer
-    ``transform`` binds these bytes to a name, so that they are made once a line, not once a run.
-    """
-    def hashes(data: Column) -> Column:
-        places = F.sequence(F.lit(1), F.greatest(F.octet_length(data) - (SHINGLE * 4 - 1), F.lit(1)), F.lit(4))
-        return F.transform(places, lambda place: F.xxhash64(
-            F.substring(data, place, F.lit(SHINGLE * 4))).bitwiseAND(F.lit(-2)))
-    return F.get(F.transform(F.array(F.encode(line, "UTF-32")), hashes), F.lit(0))
-
-
-def _similar(left: Column, right: Column, threshold: float) -> Column:
-    """Whether two sets of shingles reach the threshold; sets of very different size are not compared."""
-    least, most = F.least(F.size(left), F.size(right)), F.greatest(F.size(left), F.size(right))
-    enough = threshold / (1 + threshold) * (least + most) - 1e-9
-    return (least >= enough) & (F.size(F.array_intersect(left, right)) >= enough)
-
-
-def _bands(lines: DataFrame) -> DataFrame:
-    """``id`` and ``band``: a row for each line and band of its signature.
-
-    The hashes lie on a ring with evenly spread marks. The value at a mark is the first hash after it,
-    which two lines share with a probability equal to their similarity. The rows of a band are far apart.
+def _characters(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of each character as one number, and its line."""
+    lines = pc.fill_null(lines, "").cast(pa.large_string())
+    cuts = np.frombuffer(lines.buffers()[1], np.int64)[lines.offset:lines.offset + len(lines) + 1]
+    data = np.frombuffer(lines.buffers()[2], np.uint8, int(cuts[-1] - cuts[0]), int(cuts[0]))
+    first = (data & 0xC0) != 0x80
+    starts, total = np.flatnonzero(first), data.astype(np.uint64)
+    for place in range(1, 4):
+        inner = ~first[place:]
+        for back in range(1, place):
+            inner &= ~first[place - back:len(first) - back]
+        total[:-place] += np.where(inner, data[place:], 0).astype(np.uint64) << np.uint64(8 * place)
+    return total[starts], np.searchsorted(cuts - cuts[0], starts, side="right") - 1
+
+
+def shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and line of every run of ``SHINGLE`` characters; a shorter line is one run, an empty one has none."""
+    if not pc.sum(pc.binary_length(lines)).as_py():
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    codes, rows = _characters(lines)
+    count, total = len(rows), np.zeros(len(rows), np.uint64)
+    codes, owners = np.append(codes, np.zeros(SHINGLE, np.uint64)), np.append(rows, np.full(SHINGLE, -1))
+    for place in range(SHINGLE):
+        total *= np.uint64(words.BASE)
+        total += np.where(owners[place:place + count] == rows, codes[place:place + count], np.uint64(0))
+    keep = owners[SHINGLE - 1:SHINGLE - 1 + count] == rows
+    keep |= np.append(True, rows[1:] != rows[:-1])
+    return words.mix(total[keep]), rows[keep]
+
+
+def _sign(piece: pa.RecordBatch) -> pa.RecordBatch:
+    """``id`` and ``bands`` of each line.
+
+    A signature holds the least hash of each of many equal ranges; an empty range takes that of the next one.
+    Two lines share a value with a probability equal to their similarity. The ranges of a band are far apart.
     """
+    hashes, rows = shingles(piece["line"])
     count = BANDS * BAND_ROWS
-    # Marks are odd and hashes are even, so that a look at the last bit tells them apart.
-    marks = [((2 * mark + 1) * (1 << 63) // count - (1 << 63)) | 1 for mark in range(count)]
-    ring = lines.select("id", F.sort_array(_shingles(F.col("line"))).alias("hashes")).withColumn(
-        "marked", F.sort_array(F.concat("hashes", F.array(*map(F.lit, marks)))))
-    places = F.filter(F.sequence(F.lit(0), F.size("marked") - 1), lambda place: F.get("marked", place).bitwiseAND(F.lit(1)) == 1)
-    values = F.transform(places, lambda place, mark: F.get("hashes", (place - mark) % F.size("hashes")))
-    signed = ring.select("id", F.explode(F.array(values)).alias("values"))
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda band: F.xxhash64(
-        band, *[F.get("values", band + row * BANDS) for row in range(BAND_ROWS)]))
-    return signed.select("id", F.explode(bands).alias("band"))
-
-
-def _spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Spread short rows that stand for long work; the stated count keeps them from being merged into few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
-
-
-def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a`` and ``b`` of lines whose whole sets of shingles are similar."""
-    sides = _spread(pairs.distinct(), "a", "b")
-    for side in ("a", "b"):
-        sides = sides.join(lines.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}")), side)
-    sets = sides.select("a", "b", F.explode(F.array(F.struct(*[
-        F.array_distinct(_shingles(F.col(f"line_{side}"))).alias(side) for side in ("a", "b")]))).alias("sets"))
-    return sets.where(_similar(F.col("sets.a"), F.col("sets.b"), threshold)).select("a", "b")
-
-
-def _outlines(lines: DataFrame) -> DataFrame:
-    """``id``, ``size`` of the set of shingles, and its outline: for each of many slots, whether it holds an odd number.
-
-    Two sets differ in at least as many shingles as their outlines differ in slots.
-    """
-    slot = F.shiftright("shingle", 1).bitwiseAND(F.lit(64 * OUTLINE - 1))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.cast("int"))
-    return (_spread(lines, "id").select("id", F.explode(F.array_distinct(_shingles(F.col("line")))).alias("shingle"))
-            .groupBy("id").agg(F.count("*").alias("size"), *[
-                F.bit_xor(F.when(F.shiftright(slot, 6) == part, bit).otherwise(F.lit(0).cast("long"))).alias(f"part_{part}")
-                for part in range(OUTLINE)]))
-
-
-def _may_match(threshold: float) -> Column:
-    """Whether the sizes and outlines of the rows ``l`` and ``r`` allow the similarity; false only if it is out of reach."""
-    allowed = (F.col("l.size") + F.col("r.size")) * ((1 - threshold) / (1 + threshold)) + 1e-6
-    differing = [F.bit_count(F.col(f"l.part_{part}").bitwiseXOR(F.col(f"r.part_{part}"))) for part in range(OUTLINE)]
-    return (F.abs(F.col("l.size") - F.col("r.size")) <= allowed) & (sum(differing[1:], differing[0]) <= allowed)
-
-
-def _star_links(near: DataFrame, lines: DataFrame, outlines: DataFrame, threshold: float) -> DataFrame:
-    """Links between the smallest line of each band and those there that are similar to it."""
-    pairs = (near.where("id > least").select("least", "id").distinct()
-             .join(outlines.alias("l"), F.col("least") == F.col("l.id")).select("least", near.id, F.struct("l.*").alias("l"))
-             .join(outlines.alias("r"), "id").where(_may_match(threshold)))
-    return _verified(pairs.select(F.col("least").alias("a"), F.col("id").alias("b")), lines, threshold)
-
-
-def _block_links(near: DataFrame, components: DataFrame, lines: DataFrame, outlines: DataFrame, threshold: float) -> DataFrame:
-    """Links between similar lines that share a band but no component yet.
-
-    Lines of a band meet in blocks. Only pairs whose sizes and outlines allow the similarity leave
-    the join; that rule never drops a similar pair.
-    """
-    members = (near.select("band", "id").join(components.withColumnRenamed("node", "id"), "id", "left")
-               .withColumn("component", F.coalesce("component", "id")))
-    split = members.groupBy("band").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"),
-        F.ceil(F.count("*") / BLOCK).alias("blocks")).where("least < most").select("band", "blocks")
-    members = cut_lineage(members.join(split, "band").withColumn("block", F.pmod("id", "blocks")).join(outlines, "id"))
-    one = members.withColumn("other", F.explode(F.sequence("block", F.col("blocks") - 1))).withColumnRenamed("block", "one")
-    other = members.withColumn("one", F.explode(F.sequence(F.lit(0), "block"))).withColumnRenamed("block", "other")
-    one, other = (_spread(side, "band", "one", "other").alias(name) for side, name in ((one, "l"), (other, "r")))
-    pairs = one.join(other, (F.col("l.band") == F.col("r.band")) & (F.col("l.one") == F.col("r.one"))
-                     & (F.col("l.other") == F.col("r.other")) & (F.col("l.component") != F.col("r.component"))
-                     & ((F.col("l.one") < F.col("l.other")) | (F.col("l.id") < F.col("r.id")))
-                     & _may_match(threshold))
-    return _verified(pairs.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")), lines, threshold)
+    least = np.full(piece.num_rows * count, np.iinfo(np.uint64).max)
+    np.minimum.at(least, rows * count + ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64), hashes)
+    least = least.reshape(-1, count)
+    places = np.where(np.tile(least, 2) < np.iinfo(np.uint64).max, np.arange(2 * count), 2 * count - 1)
+    places = np.minimum.accumulate(places[:, ::-1], axis=1)[:, ::-1][:, :count] % count
+    values = np.take_along_axis(least, places, axis=1).reshape(-1, BAND_ROWS, BANDS)
+    bands = np.tile(np.arange(BANDS, dtype=np.uint64), (piece.num_rows, 1))
+    for place in range(BAND_ROWS):
+        bands = words.mix(bands * np.uint64(words.BASE) + values[:, place])
+    ends = np.arange(piece.num_rows + 1, dtype=np.int32) * BANDS
+    return pa.record_batch({"id": piece["id"], "bands": pa.ListArray.from_arrays(ends, bands.ravel().view(np.int64))})
+
+
+def _common(codes: np.ndarray, owners: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Number of codes that the two lines of each pair share, counted on bit sets of up to ``STRIP`` codes."""
+    total, end = np.zeros(len(one), np.int64), int(codes.max(initial=-1)) + 1
+    for start in range(0, end, STRIP):
+        here = (codes >= start) & (codes < start + STRIP)
+        places, width = codes[here] - start, (min(STRIP, end - start) + 63) // 64
+        bits = np.zeros((int(owners.max()) + 1) * width, np.uint64)
+        np.add.at(bits, owners[here] * width + (places >> 6), np.uint64(1) << (places & 63).astype(np.uint64))
+        bits = bits.reshape(-1, width)
+        for pair in range(0, len(one), 1024):
+            some = slice(pair, pair + 1024)
+            total[some] += np.bitwise_count(bits[one[some]] & bits[other[some]]).sum(axis=1, dtype=np.int64)
+    return total
+
+
+def _connect(hashes: np.ndarray, owners: np.ndarray, count: int, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """The smallest line that each of ``count`` lines is similar to, directly or through others."""
+    sizes = np.bincount(owners, minlength=count)
+    one, other = neardups.likely_pairs(hashes, np.append(0, np.cumsum(sizes)[:-1]), left, right, threshold)
+    _, codes, held = np.unique(hashes, return_inverse=True, return_counts=True)
+    shared = held[codes] > 1
+    codes, owners = (np.cumsum(held > 1) - 1)[codes[shared]], owners[shared]
+
+    def similar(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        common = _common(codes, owners, one, other)
+        reached = common >= threshold * (sizes[one] + sizes[other] - common) - 1e-6
+        return one[reached], other[reached]
+
+    # One pair for each line connects most of them; what is connected already needs no further look.
+    first = np.unique(other, return_index=True)[1]
+    links = similar(one[first], other[first])
+    roots = neardups.roots_of(count, *links)
+    apart = roots[one] != roots[other]
+    more = similar(one[apart], other[apart])
+    return neardups.roots_of(count, *(np.concatenate(ends) for ends in zip(links, more)))
+
+
+def _compare(threshold: float):
+    """A function that links the similar lines of two blocks of one group to the smallest line in reach."""
+    def run(group: pa.Table) -> pa.Table:
+        table = group.combine_chunks()
+        ids, blocks = table["id"].to_numpy(), table["block"].to_numpy()
+        hashes, rows = shingles(table["line"].combine_chunks())
+        pairs = np.unique((rows.astype(np.uint64) << np.uint64(32)) | (hashes >> np.uint64(32)))
+        left = np.flatnonzero(blocks == table["one"][0].as_py())
+        right = left if table["one"][0] == table["other"][0] else np.flatnonzero(blocks == table["other"][0].as_py())
+        roots = _connect(pairs.astype(np.uint32), (pairs >> np.uint64(32)).astype(np.int64), len(ids), left, right, threshold)
+        linked = np.flatnonzero(roots != np.arange(len(ids)))
+        return pa.table({"id": ids[linked], "root": ids[roots[linked]]})
+    return run
 
 
 def line_groups(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -135,13 +138,20 @@ def line_groups(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     (documents.select(F.explode(F.split("text", "\n")).alias("line")).where("trim(line) <> ''").distinct()
      .select(_line_id().alias("id"), "line").write.parquet(folder))
     lines = documents.sparkSession.read.parquet(folder)
-    banded = cut_lineage(_bands(lines))
+    banded = cut_lineage(lines.mapInArrow(words.per_slice("line", _sign), "id long, bands array<long>")
+                         .select("id", F.explode("bands").alias("band")))
     shared = banded.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    near = cut_lineage(banded.join(shared.drop("most"), "band"))
-    lines = cut_lineage(lines.join(near.select("id").distinct(), "id", "left_semi"))
-    outlines = cut_lineage(_outlines(lines))
-    stars = cut_lineage(_star_links(near, lines, outlines, threshold))
-    return connected_components(stars.union(_block_links(near, connected_components(stars), lines, outlines, threshold)))
+    groups = connected_components(banded.join(shared, "band").where("id > least").select("id", "least"))
+    members = cut_lineage(lines.join(groups.withColumnRenamed("node", "id"), "id"))
+    sizes = members.groupBy("component").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_LINES, F.sum(F.octet_length("line")) / BLOCK_BYTES)).cast("int").alias("blocks"))
+    placed = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    meeting = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "id", "line", "component", "block", F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("other"))
+    # Short rows stand for long work here; a stated count keeps them from being merged into few tasks.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meeting = meeting.repartition(tasks, "component", "one", "other")
+    return connected_components(meeting.groupBy("component", "one", "other").applyInArrow(_compare(threshold), "id long, root long"))
 
 
 def mark_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -106,11 +106,9 @@ def needed_matches(threshold: float, tolerance: float) -> list[int]:
     return needed
 
 
-def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, threshold: float = THRESHOLD,
-                  tolerance: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the pairs between ``left`` and ``right`` members whose sets reach the threshold."""
-    sizes = np.array([len(one) for one in sets])
-    shingles, starts = np.concatenate(sets), np.append(0, np.cumsum(sizes)[:-1])
+def likely_pairs(shingles: np.ndarray, starts: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float = THRESHOLD,
+                 tolerance: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the pairs between ``left`` and ``right`` members that may reach the threshold by their MinHash values."""
     values = signatures(shingles, starts, VALUES, 2)
     one, other = (side.ravel() for side in np.meshgrid(left, right, indexing="ij"))
     ahead = one < other if left is right else one != other
@@ -121,6 +119,15 @@ def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, t
             equal += column[one] == column[other]
         alive = equal >= needed
         one, other, equal = one[alive], other[alive], equal[alive]
+    return one, other
+
+
+def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
+                  threshold: float = THRESHOLD) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the pairs between ``left`` and ``right`` members whose sets reach the threshold."""
+    sizes = np.array([len(one) for one in sets])
+    shingles = np.concatenate(sets)
+    one, other = likely_pairs(shingles, np.append(0, np.cumsum(sizes)[:-1]), left, right, threshold)
     if not len(one):
         return one, other
     common = _common(shingles, np.repeat(np.arange(len(sets)), sizes), np.unique(one), np.unique(other), one, other)
@@ -147,7 +154,7 @@ def _common(shingles, owners, left, right, one, other) -> np.ndarray:
     return total[np.searchsorted(left, one), np.searchsorted(right, other)]
 
 
-def _roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def roots_of(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Smallest place linked to each place, directly or through others."""
     roots, before = np.arange(count), None
     while before is None or (before != roots).any():
@@ -167,7 +174,7 @@ def _compare(group: pa.Table) -> pa.Table:
     right = left if table["one"][0] == table["other"][0] else np.flatnonzero(blocks == table["other"][0].as_py())
     one, other = similar_pairs(sets, left, right) if len(left) and len(right) else (left[:0], left[:0])
     links = np.bincount(np.concatenate([one, other]), minlength=len(keys))
-    roots, linked = _roots(len(keys), one, other), np.flatnonzero(links)
+    roots, linked = roots_of(len(keys), one, other), np.flatnonzero(links)
     return pa.table({"key": pa.array([keys[place] for place in linked], pa.string()), "links": links[linked],
                      "root": pa.array([keys[place] for place in roots[linked]], pa.string())})
 
