@@ -62,7 +62,7 @@ def test_ledger_tracks_next_offsets_and_resumes(spark, tmp_path):
     ledger = sorted((r.topic, r.partition, r.group_id, r.next_offset) for r in read_jdbc(spark, url, "LEDGER").collect())
     assert ledger == [("orders", 0, "g1", 3), ("orders", 1, "g1", 1)]
     stored = offsets.ledger_offsets(spark, url, "LEDGER", "g1")
-    assert offsets.starting_offsets(stored, ["orders", "words"]) == {"orders": {"0": 3, "1": 1}}
+    assert offsets.starting_offsets(stored, {"orders": 3, "words": 1}) == {"orders": {"0": 3, "1": 1, "2": -1}, "words": {"0": -1}}
     dump = spark.createDataFrame([order(2, "x", 1), order(3, "y", 90), order(1, "z", 95, partition=1),
                                   (None, b"w", "words", 0, 0, T0, 0)], RECORD_SCHEMA)
     resumed = sorted((r.partition, r.offset) for r in offsets.resume_from_ledger(dump, stored).collect())
