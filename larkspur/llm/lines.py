@@ -80,13 +80,13 @@ def _sign(piece: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"id": piece["id"], "bands": pa.ListArray.from_arrays(ends, bands.ravel().view(np.int64))})
 
 
-def _common(codes: np.ndarray, owners: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _common(codes: np.ndarray, owners: np.ndarray, count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Number of codes that the two lines of each pair share, counted on bit sets of up to ``STRIP`` codes."""
     total, end = np.zeros(len(one), np.int64), int(codes.max(initial=-1)) + 1
     for start in range(0, end, STRIP):
         here = (codes >= start) & (codes < start + STRIP)
         places, width = codes[here] - start, (min(STRIP, end - start) + 63) // 64
-        bits = np.zeros((int(owners.max()) + 1) * width, np.uint64)
+        bits = np.zeros(count * width, np.uint64)
         np.add.at(bits, owners[here] * width + (places >> 6), np.uint64(1) << (places & 63).astype(np.uint64))
         bits = bits.reshape(-1, width)
         for pair in range(0, len(one), 1024):
@@ -96,7 +96,7 @@ def _common(codes: np.ndarray, owners: np.ndarray, one: np.ndarray, other: np.nd
 
 
 def _connect(hashes: np.ndarray, owners: np.ndarray, count: int, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
-    """The smallest line that each of ``count`` lines is similar to, directly or through others."""
+    """The smallest line that each of ``count`` lines is similar to, directly or through others; no line is empty."""
     sizes = np.bincount(owners, minlength=count)
     one, other = neardups.likely_pairs(hashes, np.append(0, np.cumsum(sizes)[:-1]), left, right, threshold)
     _, codes, held = np.unique(hashes, return_inverse=True, return_counts=True)
@@ -104,7 +104,7 @@ def _connect(hashes: np.ndarray, owners: np.ndarray, count: int, left: np.ndarra
     codes, owners = (np.cumsum(held > 1) - 1)[codes[shared]], owners[shared]
 
     def similar(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        common = _common(codes, owners, one, other)
+        common = _common(codes, owners, count, one, other)
         reached = common >= threshold * (sizes[one] + sizes[other] - common) - 1e-6
         return one[reached], other[reached]
 

@@ -6,6 +6,7 @@ All texts, addresses and numbers here are made up for the tests.
 import itertools
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,3 +159,22 @@ def test_a_chain_of_similar_lines_is_one_group_also_in_small_blocks(spark, words
     assert len({groups[0, place] for place in range(len(windows))} | {groups[4, 0]}) == 1
     assert len(set(groups.values())) == 4
     assert sorted((row.doc_id, row.line_no) for row in rows if row.kept) == [(0, 0), (1, 0), (2, 0), (3, 0)]
+
+
+def test_lines_connect_as_by_brute_force():
+    """Made-up lines with edits, letters of one to four bytes, short and empty ones."""
+    draw = random.Random(3)
+    bases = ["".join(draw.choices("abcdé文😀 ", k=120)) for _ in range(4)]
+    texts = [base[:cut] + "x" + base[cut + 1:] for base in bases for cut in (0, 30, 60, 90, 119)] + ["abc", "abd", "", None, "文é"]
+    sets = [{text[at:at + 5] for at in range(max(len(text) - 4, 1))} if text else set() for text in texts]
+    hashes, rows = lines.shingles(pa.array(texts))
+    assert [len(set(hashes[rows == row])) for row in range(len(texts))] == [len(one) for one in sets]
+    texts, sets = [text for text in texts if text], [one for one in sets if one]
+    table = pa.table({"id": range(len(texts)), "line": texts, "block": [0] * len(texts), "one": [0] * len(texts), "other": [0] * len(texts)})
+    found = lines._compare(0.8)(table).to_pylist()
+    expected = {}
+    for row, one in enumerate(sets):
+        near = [other for other in range(row) if len(one & sets[other]) >= 0.8 * len(one | sets[other])]
+        if near:
+            expected[row] = min(expected.get(other, other) for other in near)
+    assert expected and {pair["id"]: pair["root"] for pair in found} == expected
