@@ -14,15 +14,16 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from larkspur.session import cut_lineage
 
-#: Kinds of personal data and their patterns, the more specific first.
+#: Kinds of personal data and their patterns, the more specific first. A secret goes before what it may
+#: contain and reaches to its end.
 PATTERNS = {
+    "secret": r"(?<=password=)[^\s]{4,}|(?<=token = \")[^\"\s]{8,}",
     "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]{1,190}\.[A-Za-z]{2,24}",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<!\d)\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,4}(?!\d)",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "key": r"(?<![A-Z0-9])AKIA[A-Z0-9]{16}(?![A-Z0-9])",
-    "secret": r"(?<=password=)[^\s]{4,128}|(?<=token = \")[^\"\s]{8,256}",
     "name": r"(?<=\b(?:Mr|Mrs|Ms|Herr|Frau|Mme|Sra|Sr)\.? )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
 ANY = "|".join(PATTERNS.values())

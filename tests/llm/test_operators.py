@@ -143,6 +143,18 @@ def test_surrogates_agree_and_stay_distinct(spark):
     assert rows[0].endswith(" now") and rows[1].split()[2] != rows[1].split()[4] and "10.1.2" not in rows[1]
 
 
+def replaced(spark, texts):
+    return [row.text for row in surrogates.replace_personal_data(documents(spark, texts), "k").orderBy("doc_id").collect()]
+
+
+def test_long_secrets_are_replaced_to_their_end(spark):
+    """Made-up secrets; one of them holds a mail address."""
+    secret = "q7Rw" * 250
+    texts = replaced(spark, [f"password={secret} end", f'token = "{secret}" end', "password=ann@mail.example/q7Rwq7Rw end"])
+    assert all("q7Rw" not in text and text.endswith(" end") for text in texts)
+    assert len(texts[0]) == len(f"password={secret} end")
+
+
 def test_similar_lines_keep_one(spark, words):
     line = " ".join(words[:20])
     rows = lines.mark_lines(documents(spark, [line + "\n" + " ".join(words[40:60]), line + "!", "\n", None])).collect()
