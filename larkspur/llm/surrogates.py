@@ -3,7 +3,8 @@
 The same value under the same key always gets the same surrogate, so mentions of one person or
 account still agree across the corpus, and different values never share one. Letters turn into
 letters of the same alphabet and case, digits into digits. The last letter of a name, which shows
-the gender in many languages, and its title stay.
+the gender in many languages, and its title stay. Where a shape has too
+few values, surrogates are longer than what they replace.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 from larkspur.session import cut_lineage
 
 #: Kinds of personal data and their patterns, the more specific first. A secret goes before what it may
-#: contain and reaches to its end.
+#: contain and reaches to its end; masks without letters and digits are none.
 PATTERNS = {
-    "secret": r"(?<=password=)[^\s]{4,}|(?<=token = \")[^\"\s]{8,}",
+    "secret": r"(?<=password=)(?=[^\s]*[\p{L}\p{N}])[^\s]{4,}|(?<=token = \")(?=[^\"\s]*[\p{L}\p{N}])[^\"\s]{8,}",
     "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]{1,190}\.[A-Za-z]{2,24}",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
@@ -31,6 +32,9 @@ ANY = "|".join(PATTERNS.values())
 ALPHABETS = ["0123456789", "aeiou", "AEIOU", "bcdfghjklmnpqrstvwxyz", "BCDFGHJKLMNPQRSTVWXYZ", "äëïöü", "ÄËÏÖÜ",
              "áéíóú", "ÁÉÍÓÚ", "аеиоуя", "АЕИОУЯ", "бвгджзклмнпрстфхцчш", "БВГДЖЗКЛМНПРСТФХЦЧШ",
              "αεηιου", "ΑΕΗΙΟΥ", "βγδζθκλμνξπρστφχψ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ"]
+LETTERS = "".join(ALPHABETS)
+#: Draws of a value's own shape before longer ones.
+SHORT_DRAWS = 5
 
 
 def kind(value: Column) -> Column:
@@ -50,13 +54,23 @@ def _turned(letter: Column, place: Column, seed: Column) -> Column:
         reversed(ALPHABETS), letter)
 
 
+def _longer(kind: Column, value: Column, more: Column) -> Column:
+    """The value with ``more`` further syllables, and with Latin letters for those that have no stand-in."""
+    for letters, other in ((r"\p{Lu}", "B"), (r"\p{L}", "b"), (r"\p{N}", "0")):
+        value = F.regexp_replace(value, f"[{letters}&&[^{LETTERS}]]", other)
+    return (F.when(kind == "name", F.concat(value, F.repeat(F.lower(value), more)))
+            .when(kind == "email", F.concat(F.repeat(F.lit("ab"), more), value))
+            .when(kind == "secret", F.concat(value, F.repeat(F.lit("ab"), more))).otherwise(value))
+
+
 def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
-    """A value of the same shape from a keyed hash; ``attempt`` gives further ones.
+    """A value of the same shape from a keyed hash; ``attempt`` gives further ones, after a few also longer ones.
 
     The top-level domain of an address, a country code, the first four characters of a key and the last
     letter of a name stay. Parts of network addresses stay below 224.
     """
     seed = F.sha2(F.concat_ws("\n", F.lit(key), kind, F.lower(value), attempt.cast("string")), 256)
+    value = F.when(attempt < SHORT_DRAWS, value).otherwise(_longer(kind, value, attempt - SHORT_DRAWS + 1))
     length = F.length(value)
     first = F.when(kind == "key", 4).when(kind == "phone", F.length(F.regexp_extract(value, r"^\+\d{1,3}", 0))).otherwise(0)
     last = F.when(kind == "email", length - F.length(F.regexp_extract(value, r"\.[A-Za-z]+$", 0))).when(
@@ -71,7 +85,7 @@ def surrogate_table(values: DataFrame, key: str, max_attempts: int = 20) -> Data
     """``value``, ``kind`` and ``surrogate`` of each distinct value.
 
     A surrogate that two values share, or that is itself a value of the corpus, is drawn anew for all
-    but the first of them. Values too short to have a free surrogate end the job with an error.
+    but the first of them, from a larger space each time once its own shape seems used up.
     """
     values = cut_lineage(values.select("value").distinct().withColumn("kind", kind(F.col("value"))).withColumn("attempt", F.lit(0)))
     for _ in range(max_attempts):
@@ -84,7 +98,7 @@ def surrogate_table(values: DataFrame, key: str, max_attempts: int = 20) -> Data
             return drawn.drop("attempt")
         values = cut_lineage(values.join(taken, "value", "left").select(
             "value", "kind", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")))
-    raise ValueError("some values have no free surrogate of their shape")
+    raise ValueError("some values have no free surrogate")
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:

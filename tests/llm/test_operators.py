@@ -155,6 +155,15 @@ def test_long_secrets_are_replaced_to_their_end(spark):
     assert len(texts[0]) == len(f"password={secret} end")
 
 
+def test_masks_stay_and_crowded_shapes_get_longer_surrogates(spark):
+    """Made-up names of one consonant and a vowel, more than their shape has room for, and secrets in other scripts."""
+    names = [letter + "i" for letter in "BCDFGHJKLMNPQRSTVWXYZ"]
+    texts = replaced(spark, ["password=**** end", *(f"Mr {name} came" for name in names), "password=密码密码 end"])
+    assert texts[0] == "password=**** end" and "密" not in texts[-1]
+    found = [text.split()[1] for text in texts[1:-1]]
+    assert len(set(found)) == len(names) and not set(found) & set(names)
+
+
 def test_similar_lines_keep_one(spark, words):
     line = " ".join(words[:20])
     rows = lines.mark_lines(documents(spark, [line + "\n" + " ".join(words[40:60]), line + "!", "\n", None])).collect()
