@@ -2,9 +2,10 @@
 
 The same value under the same key always gets the same surrogate, so mentions of one person or
 account still agree across the corpus, and different values never share one. Letters turn into
-letters of the same alphabet and case, digits into digits. The last letter of a name, which shows
-the gender in many languages, and its title stay. Where a shape has too
-few values, surrogates are longer than what they replace.
+letters of the same alphabet and case, digits into digits. Each part of a name has its own surrogate
+and is replaced wherever the document mentions it, with or without a title. Its last letter, which
+shows the gender in many languages, and titles stay. Where a shape has too few values, surrogates
+are longer than what they replace.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ PATTERNS = {
     "name": r"(?<=\b(?:Mr|Mrs|Ms|Herr|Frau|Mme|Sra|Sr)\.? )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
 ANY = "|".join(PATTERNS.values())
+UNTITLED = "|".join(pattern for name, pattern in PATTERNS.items() if name != "name")
 #: Letters that stand in for each other; an upper and a lower set of one alphabet keep the same order.
 ALPHABETS = ["0123456789", "aeiou", "AEIOU", "bcdfghjklmnpqrstvwxyz", "BCDFGHJKLMNPQRSTVWXYZ", "äëïöü", "ÄËÏÖÜ",
              "áéíóú", "ÁÉÍÓÚ", "аеиоуя", "АЕИОУЯ", "бвгджзклмнпрстфхцчш", "БВГДЖЗКЛМНПРСТФХЦЧШ",
@@ -37,12 +39,20 @@ LETTERS = "".join(ALPHABETS)
 SHORT_DRAWS = 5
 
 
+def personal(text: Column) -> Column:
+    """The pattern of all personal data in a text, with the parts of the names that follow a title in it."""
+    names = F.regexp_extract_all(text, F.lit(f"({PATTERNS['name']})"), F.lit(1))
+    parts = F.array_distinct(F.split(F.array_join(names, " "), " "))
+    return F.when(F.size(names) > 0, F.concat(
+        F.lit(UNTITLED + r"|(?<!\p{L})(?:"), F.array_join(parts, "|"), F.lit(r")(?!\p{Ll})"))).otherwise(F.lit(UNTITLED))
+
+
 def kind(value: Column) -> Column:
     """Which pattern a found value belongs to."""
     tests = [F.when(value.contains("@") & value.rlike(f"^(?:{PATTERNS['email']})$"), F.lit("email"))]
     for name in ("phone", "address", "card", "identity", "key"):
         tests.append(F.when(value.rlike(f"^(?:{PATTERNS[name]})$"), F.lit(name)))
-    return F.coalesce(*tests, F.when(value.rlike(r"^\p{Lu}\p{Ll}+( \p{Lu}\p{Ll}+)?$"), F.lit("name")), F.lit("secret"))
+    return F.coalesce(*tests, F.when(value.rlike(r"^\p{Lu}\p{Ll}+$"), F.lit("name")), F.lit("secret"))
 
 
 def _turned(letter: Column, place: Column, seed: Column) -> Column:
@@ -107,13 +117,14 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     Equal texts are worked on once. Null texts stay null.
     """
     found = cut_lineage(documents.select("text").where(F.col("text").rlike(ANY)).select(
-        F.sha2("text", 256).alias("_digest"), F.regexp_extract_all("text", F.lit(f"({ANY})"), F.lit(1)).alias("values"))
+        F.sha2("text", 256).alias("_digest"),
+        F.regexp_extract_all("text", F.concat(F.lit("("), personal(F.col("text")), F.lit(")")), F.lit(1)).alias("values"))
         .dropDuplicates(["_digest"]))
     mentions = found.select("_digest", F.posexplode("values").alias("place", "value"))
     table = surrogate_table(mentions, key)
     replaced = (mentions.join(table, "value").groupBy("_digest")
                 .agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("_found")))
-    between = F.split("text", ANY, -1)
+    between = F.split("text", personal(F.col("text")), -1)
     text = F.array_join(F.transform(between, lambda part, place: F.concat(
         part, F.coalesce(F.get(F.col("_found.surrogate"), place), F.lit("")))), "")
     joined = documents.withColumn("_digest", F.sha2("text", 256)).join(replaced, "_digest", "left")

@@ -164,6 +164,16 @@ def test_masks_stay_and_crowded_shapes_get_longer_surrogates(spark):
     assert len(set(found)) == len(names) and not set(found) & set(names)
 
 
+def test_names_agree_with_and_without_title(spark):
+    """Made-up people."""
+    first, second, third = replaced(spark, [
+        "Mr John Smith came. Smith said: John, Smithson and Smith's dog.", "Mrs Smith left", "Smith is a trade"])
+    words = first.replace(".", "").split()
+    assert "John" not in first and first.count("Smith") == 1 and "Smithson" in first
+    assert words[2] == words[4] == words[9].removesuffix("'s") == second.split()[1] and words[6] == words[1] + ","
+    assert third == "Smith is a trade"
+
+
 def test_similar_lines_keep_one(spark, words):
     line = " ".join(words[:20])
     rows = lines.mark_lines(documents(spark, [line + "\n" + " ".join(words[40:60]), line + "!", "\n", None])).collect()
