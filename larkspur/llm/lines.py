@@ -18,7 +18,9 @@ from larkspur.llm.components import connected_components
 from larkspur.session import cut_lineage, fresh_folder
 
 SHINGLE = 5
-BANDS, BAND_ROWS = 12, 6
+BANDS, BAND_ROWS = 16, 6
+#: Lines are signed in parts of about so many bytes, which stay in the cache.
+SIGN_BYTES = 1 << 16
 #: A block of lines that one task compares with as many others holds about this many lines and bytes at most.
 BLOCK_LINES, BLOCK_BYTES = 1024, 2 << 20
 #: Codes of shingles held as bits at a time.
@@ -60,19 +62,17 @@ def shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sign(piece: pa.RecordBatch) -> pa.RecordBatch:
-    """``id`` and ``bands`` of each line.
+    """``id`` and ``bands`` of each line; no line is empty.
 
-    A signature holds the least hash of each of many equal ranges; an empty range takes that of the next one.
-    Two lines share a value with a probability equal to their similarity. The ranges of a band are far apart.
+    Two lines share each MinHash value with a probability equal to their similarity, independently of the
+    others however short they are. At a similarity of 0.8, 99 % of pairs agree on a band.
     """
-    hashes, rows = shingles(piece["line"])
-    count = BANDS * BAND_ROWS
-    least = np.full(piece.num_rows * count, np.iinfo(np.uint64).max)
-    np.minimum.at(least, rows * count + ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64), hashes)
-    least = least.reshape(-1, count)
-    places = np.where(np.tile(least, 2) < np.iinfo(np.uint64).max, np.arange(2 * count), 2 * count - 1)
-    places = np.minimum.accumulate(places[:, ::-1], axis=1)[:, ::-1][:, :count] % count
-    values = np.take_along_axis(least, places, axis=1).reshape(-1, BAND_ROWS, BANDS)
+    values = []
+    for part in words.slices(piece, "line", SIGN_BYTES):
+        hashes, rows = shingles(part["line"])
+        starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+        values.append(neardups.signatures((hashes >> np.uint64(32)).astype(np.uint32), starts, BANDS * BAND_ROWS, 3))
+    values = np.concatenate(values).astype(np.uint64).reshape(-1, BAND_ROWS, BANDS)
     bands = np.tile(np.arange(BANDS, dtype=np.uint64), (piece.num_rows, 1))
     for place in range(BAND_ROWS):
         bands = words.mix(bands * np.uint64(words.BASE) + values[:, place])

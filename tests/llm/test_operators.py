@@ -180,6 +180,18 @@ def test_similar_lines_keep_one(spark, words):
     assert {(row.doc_id, row.line_no): row.kept for row in rows} == {(0, 0): True, (0, 1): True, (1, 0): False}
 
 
+@pytest.mark.parametrize("length", [14, 24, 49, 104])
+def test_similar_lines_of_every_length_agree_on_a_band(length):
+    """Made-up lines, each with a copy whose end differs so far that the similarity stays just above 0.8."""
+    draw = random.Random(length)
+    changed = (length - 4) // 10
+    bases = ["".join(draw.choices("abcdefghijklmnop ", k=length - 1)) + "." for _ in range(1500)]
+    texts = bases + [base[:-changed] + "#" * changed for base in bases]
+    bands = lines._sign(pa.record_batch({"id": range(len(texts)), "line": texts}))["bands"].to_pylist()
+    found = sum(not set(one).isdisjoint(other) for one, other in zip(bands, bands[1500:]))
+    assert found >= 0.98 * 1500
+
+
 def test_a_chain_of_similar_lines_is_one_group_also_in_small_blocks(spark, words, monkeypatch):
     """Windows that slide along a text are close to their neighbours, while the first and last share nothing."""
     text = "ü " + " ".join(words)
