@@ -17,16 +17,19 @@ from pyspark.sql import DataFrame, functions as F
 from larkspur.llm import words
 
 TERMS = 1 << 14
+#: Blocks of terms in which tasks return their sums.
+BLOCKS = 64
 #: Words in half a passage; passages overlap by half.
 STRIDE = 16
 
 
 @dataclass(frozen=True)
 class Space:
-    """Latent vector and inverse document frequency of each hashed term."""
+    """Latent vector and inverse document frequency of each hashed term, and the mean vector of all passages."""
 
     vectors: np.ndarray
     rarity: np.ndarray
+    centre: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -86,55 +89,79 @@ def passages(rows: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> tuple[
     return sums[keep], rows[cuts[keep]], cuts[keep]
 
 
-def latent_space(documents: DataFrame, size: int = 64, sample: int = 5_000, rounds: int = 2, tasks: int = 8) -> Space:
-    """Randomised decomposition of the TF-IDF passages of about ``sample`` documents.
+def latent_space(documents: DataFrame, size: int = 64, rounds: int = 2) -> Space:
+    """Randomised decomposition of the TF-IDF passages of all documents, around their mean.
 
-    Document frequencies cover the whole corpus; only the directions of the space are fitted on
-    the sample, whose size bounds this step. Each round multiplies the passages with a thin basis
-    where they lie and adds up ``tasks`` small matrices.
+    Each round multiplies the passages with a thin basis where they lie and turns the basis towards
+    their strongest directions. What all passages have in common would make any two of them look close.
     """
-    rarity, total = term_rarity(documents)
-    every = max(1, total // sample)
-    chosen = documents.select("text").where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).coalesce(tasks)
-    basis = np.random.default_rng(5).normal(size=(TERMS, size + 8)).astype(np.float32)
+    rarity, _ = term_rarity(documents)
+    product = np.random.default_rng(5).normal(size=(TERMS, size + 8))
     for _ in range(rounds):
-        basis = np.linalg.qr(basis)[0].astype(np.float32)
-        product = _multiply(chosen, basis, rarity)
+        basis = np.linalg.qr(product)[0].astype(np.float32)
+        product, mean = _multiply(documents, basis, rarity)
     inner = basis.T @ product
     strength, turn = np.linalg.eigh((inner + inner.T) / 2)
     best = np.argsort(-strength)[:size]
     spread = np.sqrt(np.maximum(strength[best], 1e-6 * max(strength.max(), 1e-9)))
-    return Space((basis @ turn[:, best] / spread * rarity[:, None]).astype(np.float32), rarity)
+    vectors = basis @ turn[:, best] / spread
+    return Space((vectors * rarity[:, None]).astype(np.float32), rarity, (mean @ vectors).astype(np.float32))
 
 
-def _multiply(chosen: DataFrame, basis: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """The passages' Gram matrix times the basis."""
+def _multiply(documents: DataFrame, basis: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centred passages' Gram matrix times the basis, and the mean passage.
+
+    Tasks return their sums in blocks of terms, which are added up before they reach the driver.
+    """
+    width = basis.shape[1] + 1
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, weighed = np.zeros(basis.shape, np.float32), basis * rarity[:, None]
+        total, weighed, count = np.zeros((TERMS, width), np.float32), basis * rarity[:, None], 0
         for batch in batches:
             for piece in words.slices(batch, "text", 1 << 19):
                 found = words.read(piece["text"])
-                terms = _terms(found.hashes)
-                if not len(terms):
-                    continue
-                sums, _, firsts = passages(found.rows, terms, weighed)
-                for half in (0, STRIDE):
-                    _scatter(total, terms, found.rows, firsts + half, firsts, sums)
-        yield pa.record_batch({"part": pa.array([(total * rarity[:, None]).tobytes()], pa.binary())})
-
-    parts = chosen.mapInArrow(run, "part binary").toLocalIterator()
-    return sum((np.frombuffer(row.part, np.float32).reshape(basis.shape) for row in parts), np.zeros(basis.shape, np.float32))
-
-
-def _scatter(total, terms, rows, starts, firsts, sums) -> None:
-    """Add each passage's vector to the terms of the half passage that begins at its start."""
-    places = starts[:, None] + np.arange(STRIDE)
-    inside = places < len(rows)
-    inside &= rows[np.minimum(places, len(rows) - 1)] == rows[firsts][:, None]
-    owners = np.repeat(np.arange(len(starts)), STRIDE)[inside.ravel()]
-    found = terms[places[inside]]
-    for column, values in enumerate(sums.T):
-        total[:, column] += np.bincount(found, values[owners], TERMS)
+                if len(found.rows):
+                    terms = _terms(found.hashes)
+                    sums, _, firsts = passages(found.rows, terms, weighed)
+                    _scatter(total, terms, found.rows, firsts, np.column_stack([sums, np.ones(len(sums), np.float32)]))
+                    count += len(sums)
+        blocks = total.reshape(BLOCKS, -1)
+        yield pa.record_batch({"block": np.arange(BLOCKS), "passages": np.full(BLOCKS, count),
+                               "part": pa.array([block.tobytes() for block in blocks], pa.binary())})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, list] = {}
+        for batch in batches:
+            for block, count, part in zip(*(column.to_pylist() for column in batch.columns)):
+                known = totals.setdefault(block, [0, np.zeros(len(part) // 4)])
+                known[0] += count
+                known[1] += np.frombuffer(part, np.float32)
+        yield pa.record_batch({"block": pa.array(totals, pa.int64()), "passages": pa.array([count for count, _ in totals.values()], pa.int64()),
+                               "part": pa.array([part.astype(np.float32).tobytes() for _, part in totals.values()], pa.binary())})
+
+    schema = "block long, passages long, part binary"
+    rows = documents.select("text").mapInArrow(run, schema).repartition("block").mapInArrow(add, schema).collect()
+    total, count = np.zeros((BLOCKS, TERMS // BLOCKS * width)), 1
+    for row in rows:
+        total[row.block], count = np.frombuffer(row.part, np.float32), max(row.passages, 1)
+    total = total.reshape(TERMS, width) * rarity[:, None]
+    return total[:, :-1] - np.outer(total[:, -1], total[:, -1] @ basis) / count, total[:, -1] / count
+
+
+def _scatter(total: np.ndarray, terms: np.ndarray, rows: np.ndarray, firsts: np.ndarray, sums: np.ndarray) -> None:
+    """Add the vector of each passage to the terms of its two halves."""
+    begin = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    sizes = np.diff(np.append(begin, len(rows)))
+    cuts = np.flatnonzero((np.arange(len(rows)) - np.repeat(begin, sizes)) % STRIDE == 0)
+    halves = np.zeros((len(cuts), sums.shape[1]), np.float32)
+    place = np.searchsorted(cuts, firsts)
+    halves[place] = sums
+    second = np.minimum(place + 1, len(cuts) - 1)
+    follows = (second > place) & (rows[cuts[second]] == rows[firsts])
+    halves[second[follows]] += sums[follows]
+    owners = np.repeat(np.arange(len(cuts)), np.diff(np.append(cuts, len(rows))))
+    for column, values in enumerate(np.ascontiguousarray(halves.T)):
+        total[:, column] += np.bincount(terms, values[owners], TERMS)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -158,7 +185,7 @@ def benchmark_blocks(benchmark: DataFrame, space: Space, size: int = 20_000, ans
         rarest = [part[np.argsort(-space.rarity[_terms(part)], kind="stable")[:answer_words]] for part in parts]
         answers = [words.read(pa.array([row.answer])).hashes if row.answer else rare for row, rare in zip(rows, rarest)]
         sums, owners, _ = passages(texts.rows, _terms(texts.hashes), space.vectors)
-        yield Items([row.item_id for row in rows], parts, answers, _unit(sums), owners)
+        yield Items([row.item_id for row in rows], parts, answers, _unit(sums - space.centre), owners)
 
 
 def common_in_order(item: np.ndarray, text: np.ndarray) -> int:
@@ -175,6 +202,22 @@ def common_in_order(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def _answered(found: words.Words, items: Items, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which texts hold half of which item's answer, and the place and item of each answer word in them."""
+    sizes = np.array([len(answer) for answer in items.answers])
+    answers, owners = np.concatenate(items.answers), np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(answers, kind="stable")
+    answers, owners = answers[order], owners[order]
+    places = np.flatnonzero(np.isin(found.hashes, answers))
+    begin = np.searchsorted(answers, found.hashes[places])
+    repeats = np.searchsorted(answers, found.hashes[places], side="right") - begin
+    entries = np.repeat(begin - np.cumsum(repeats) + repeats, repeats) + np.arange(repeats.sum())
+    places = np.repeat(places, repeats)
+    rows, held = np.divmod(np.unique(found.rows[places] * max(len(answers), 1) + entries), max(len(answers), 1))
+    enough = 2 * np.bincount(rows * len(sizes) + owners[held], minlength=count * len(sizes)).reshape(count, -1) >= sizes
+    return enough, places, owners[entries]
+
+
 def _leaks(texts: pa.Array, space: Space, items: Items, closeness: float, shared: float) -> list[tuple[int, int, float]]:
     """(row, item, share of the item's words found in order) of the leaks in some texts."""
     found = words.read(texts)
@@ -183,22 +226,25 @@ def _leaks(texts: pa.Array, space: Space, items: Items, closeness: float, shared
     sums, rows, firsts = passages(found.rows, _terms(found.hashes), space.vectors)
     ends = np.searchsorted(found.rows, rows, side="right")
     begins = np.searchsorted(found.rows, rows, side="left")
-    best: dict[tuple[int, int], float] = {}
+    enough, _, _ = _answered(found, items, len(texts))
+    candidates = [np.zeros(0, np.int64)]
     for start in range(0, len(sums), 4096):
-        near = _unit(sums[start:start + 4096]) @ items.vectors.T >= closeness
-        for passage, part in zip(*(places.tolist() for places in np.nonzero(near))):
-            passage, item = passage + start, int(items.owners[part])
-            key = (int(rows[passage]), item)
-            wanted = items.words[item]
-            if best.get(key, 0) == 1:
-                continue
-            text = found.hashes[max(begins[passage], firsts[passage] - len(wanted)):
-                                min(ends[passage], firsts[passage] + 2 * STRIDE + len(wanted))]
-            if np.isin(wanted, text).mean() < shared or np.isin(items.answers[item], text).mean() < 0.5:
-                continue
-            share = common_in_order(wanted, text) / len(wanted)
-            if share >= shared:
-                best[key] = max(share, best.get(key, 0))
+        near = _unit(sums[start:start + 4096] - space.centre) @ items.vectors.T >= closeness
+        passage, part = np.nonzero(near & enough[rows[start:start + 4096]][:, items.owners])
+        candidates.append((passage + start) * len(items.ids) + items.owners[part])
+    best: dict[tuple[int, int], float] = {}
+    for passage, item in zip(*(side.tolist() for side in np.divmod(np.unique(np.concatenate(candidates)), len(items.ids)))):
+        key = (int(rows[passage]), item)
+        wanted = items.words[item]
+        if best.get(key, 0) == 1:
+            continue
+        text = found.hashes[max(begins[passage], firsts[passage] - len(wanted)):
+                            min(ends[passage], firsts[passage] + 2 * STRIDE + len(wanted))]
+        if np.isin(wanted, text).mean() < shared or np.isin(items.answers[item], text).mean() < 0.5:
+            continue
+        share = common_in_order(wanted, text) / len(wanted)
+        if share >= shared:
+            best[key] = max(share, best.get(key, 0))
     return [(row, item, share) for (row, item), share in sorted(best.items())]
 
 

@@ -6,6 +6,7 @@ All texts, addresses and numbers here are made up for the tests.
 import itertools
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,19 @@ def test_leaks_are_found_also_when_reworded(spark, words):
     assert {(row.doc_id, row.item_id) for row in found.collect()} == {(7, 3), (9, 3)}
 
 
+def test_words_of_one_subject_are_close_in_the_latent_space(spark, words):
+    """Made-up texts on eight subjects with 40 words each, which differ in seven directions from their mean."""
+    draw = random.Random(8)
+    subjects = [words[start:start + 40] for start in range(0, 320, 40)]
+    space = leaks.latent_space(documents(spark, [" ".join(draw.choices(subjects[n % 8], k=64)) for n in range(400)]), size=7)
+    halves = pa.array([" ".join(part) for subject in subjects for part in (subject[:20], subject[20:])])
+    found = leaks.words.read(halves)
+    sums, _, _ = leaks.passages(found.rows, leaks._terms(found.hashes), space.vectors)
+    vectors = leaks._unit(sums - space.centre)
+    close = vectors[::2] @ vectors[1::2].T
+    assert close.diagonal().min() > 0.7 and np.abs(close - np.diag(close.diagonal())).max() < 0.5
+
+
 def test_text_scores_sum_to_one_over_the_vocabulary(spark):
     model = perplexity.fit(documents(spark, ["a b a c", "a b b", "c a b a", "b", None]))
     pairs = documents(spark, ["a " + word for word in ("a", "b", "c", "never")] + ["a"])
