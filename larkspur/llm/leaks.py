@@ -1,8 +1,8 @@
 """Benchmark items inside documents, also reworded ones, by latent semantic retrieval.
 
 Passages of the documents and the items are weighed by TF-IDF and projected into a latent space
-from a randomised singular value decomposition. Passages close to an item are candidates. A
-candidate is a leak if it holds most of the item's words in their order and its answer.
+from a randomised singular value decomposition. Passages close to an item are candidates, and so
+are those with words of its answer in texts that hold half of it. A candidate is a leak if it holds most of the item's words in their order and its answer.
 """
 
 from __future__ import annotations
@@ -226,8 +226,10 @@ def _leaks(texts: pa.Array, space: Space, items: Items, closeness: float, shared
     sums, rows, firsts = passages(found.rows, _terms(found.hashes), space.vectors)
     ends = np.searchsorted(found.rows, rows, side="right")
     begins = np.searchsorted(found.rows, rows, side="left")
-    enough, _, _ = _answered(found, items, len(texts))
-    candidates = [np.zeros(0, np.int64)]
+    enough, places, named = _answered(found, items, len(texts))
+    # An item may be too short or too reworded to turn its passage; the words of its answer show it then.
+    held = enough[found.rows[places], named]
+    candidates = [(np.searchsorted(firsts, places[held], side="right") - 1) * len(items.ids) + named[held]]
     for start in range(0, len(sums), 4096):
         near = _unit(sums[start:start + 4096] - space.centre) @ items.vectors.T >= closeness
         passage, part = np.nonzero(near & enough[rows[start:start + 4096]][:, items.owners])

@@ -96,6 +96,21 @@ def test_words_of_one_subject_are_close_in_the_latent_space(spark, words):
     assert close.diagonal().min() > 0.7 and np.abs(close - np.diag(close.diagonal())).max() < 0.5
 
 
+def test_reworded_items_of_every_length_are_found(spark, words):
+    """Made-up items of 8 to 60 words, a quarter of them replaced by others, each inside a longer text."""
+    draw = random.Random(9)
+    items, texts = [], []
+    for n in range(120):
+        item = draw.sample(words, 8 + n % 53)
+        other = draw.choices(words, k=150)
+        reworded = [f"other{place}" if place % 4 == 3 else word for place, word in enumerate(item)]
+        cut = draw.randrange(150)
+        items.append((n, " ".join(item), " ".join(item[:3])))
+        texts.append(" ".join(other[:cut] + reworded + other[cut:]))
+    found = leaks.find_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string, answer string"))
+    assert {(n, n) for n in range(120)} <= {(row.doc_id, row.item_id) for row in found.collect()}
+
+
 def test_text_scores_sum_to_one_over_the_vocabulary(spark):
     model = perplexity.fit(documents(spark, ["a b a c", "a b b", "c a b a", "b", None]))
     pairs = documents(spark, ["a " + word for word in ("a", "b", "c", "never")] + ["a"])
