@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larkspur.llm import (copies, leaks, lines, mixture, neardups, perplexity, shards, surrogates, toxicity,
-                           urlrules)
+from larkspur.llm import (copies, filteraudit, leaks, lines, mixture, neardups, perplexity, shards, surrogates,
+                           toxicity, urlrules)
 from larkspur.tables import load
 
 
@@ -58,3 +58,8 @@ def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Replace personal data in every document; ``larkspur.surrogate.key`` holds the secret key."""
     key = spark.conf.get("larkspur.surrogate.key", "larkspur")
     return surrogates.replace_personal_data(load(spark, folder, "documents"), key)
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Count what five quality filters remove in each language, for every order of the filters."""
+    return filteraudit.audit(load(spark, folder, "documents"), load(spark, folder, "labels"))
