@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from larkspur.llm import (copies, filteraudit, leaks, lines, mixture, neardups, perplexity, shards, surrogates,
-                           toxicity, urlrules)
+from larkspur.llm import (alignment, copies, filteraudit, leaks, lines, mixture, neardups, perplexity, shards,
+                           surrogates, toxicity, urlrules)
 from larkspur.tables import load
 
 
@@ -63,3 +65,9 @@ def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Count what five quality filters remove in each language, for every order of the filters."""
     return filteraudit.audit(load(spark, folder, "documents"), load(spark, folder, "labels"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare how a byte-level and a word-piece tokenizer, both from ``TOKENIZER_DIR``, cut every document."""
+    vocabularies = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.link_counts(load(spark, folder, "documents"), *vocabularies)
