@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from larkspur.llm import (alignment, copies, filteraudit, leaks, lines, mixture, neardups, perplexity, shards,
-                           surrogates, toxicity, urlrules)
+from larkspur.llm import (alignment, copies, filteraudit, leaks, lines, mixture, neardups, neighbours, perplexity,
+                           shards, surrogates, toxicity, urlrules)
 from larkspur.tables import load
 
 
@@ -71,3 +71,8 @@ def token_links(spark: SparkSession, folder: str) -> DataFrame:
     """Compare how a byte-level and a word-piece tokenizer, both from ``TOKENIZER_DIR``, cut every document."""
     vocabularies = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     return alignment.link_counts(load(spark, folder, "documents"), *vocabularies)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th one, by inner product."""
+    return neighbours.nearest(load(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
