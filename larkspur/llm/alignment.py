@@ -11,8 +11,8 @@ the distinct pairs of a chunk, not all links of its texts, are joined with the c
 from __future__ import annotations
 
 import hashlib
-import os
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -27,6 +27,10 @@ from larkspur.session import fresh_folder
 
 #: Links of the texts that share one dictionary.
 CHUNK = 1 << 22
+#: What a byte-level tokenizer cuts a text into before it merges bytes.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters from which on a text is left to the slower encoder, which no run of white space is too long for.
+LONG = 100_000
 
 
 @dataclass(frozen=True)
@@ -59,18 +63,35 @@ def _vocabulary(tokens: list[bytes]) -> Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def byte_coder(path: str):
-    """The byte-level tokenizer of a file and its vocabulary."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+def byte_coder(path: str) -> tuple[Callable[[str], np.ndarray], Vocabulary]:
+    """An encoder for the byte-level vocabulary of a file, and the vocabulary.
+
+    Its ids must rank the merges, as is usual: then the ranks alone encode a text, in half the time.
+    """
+    import tiktoken
     from tokenizers import Tokenizer
-    coder = Tokenizer.from_file(path)
-    coder.encode_special_tokens = True
+    slow = Tokenizer.from_file(path)
+    slow.encode_special_tokens = True
     # Visible Latin-1 characters stand for their own byte, the others follow from code 256 on.
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [byte for byte in range(256) if byte not in shown]
     letters = {chr(byte): byte for byte in shown} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
-    names = [coder.id_to_token(number) or "" for number in range(coder.get_vocab_size())]
-    return coder, _vocabulary([bytes(letters.get(letter, 0) for letter in name) for name in names])
+    names = [slow.id_to_token(number) or "" for number in range(slow.get_vocab_size())]
+    tokens = [bytes(letters.get(letter, 0) for letter in name) for name in names]
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    model, added = content["model"], {token["id"] for token in content["added_tokens"]}
+    merged = [model["vocab"]["".join(merge) if isinstance(merge, list) else merge.replace(" ", "")] for merge in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"{path}: the ids of merged tokens do not follow the order of the merges")
+    fast = tiktoken.Encoding(path, pat_str=PARTS, special_tokens={}, mergeable_ranks={
+        token: number for number, token in enumerate(tokens) if token and number not in added})
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) < LONG:
+            return fast.encode_to_numpy(text)
+        return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
+    return encode, _vocabulary(tokens)
 
 
 @lru_cache(maxsize=2)
@@ -131,18 +152,19 @@ def align(texts: list[str | None], byte_file: str, piece_file: str) -> Aligned |
     (a_coder, a_words), (b_coder, b_words) = byte_coder(byte_file), piece_coder(piece_file)
     rows = np.array([row for row, text in enumerate(texts) if text], np.int64)
     spaced = [" " + texts[row] for row in rows]
-    a_lists = [found.ids for found in a_coder.encode_batch_fast(spaced, add_special_tokens=False)]
-    b_lists = b_coder.encode([text[1:] for text in spaced], num_threads=1) if spaced else []
+    if not spaced:
+        return None
+    a_found = [a_coder(text) for text in spaced]
+    b_found = b_coder.encode([text[1:] for text in spaced], num_threads=1)
 
-    def joined(lists: list[list[int]], known: Vocabulary) -> tuple[np.ndarray, np.ndarray, list[bool]]:
-        counts = np.array([len(ids) for ids in lists], np.int64)
-        ids = np.fromiter(chain.from_iterable(lists), np.int64, counts.sum())
+    def joined(ids: np.ndarray, counts: np.ndarray, known: Vocabulary) -> tuple[np.ndarray, np.ndarray, list[bool]]:
         cuts = np.append(0, np.cumsum(known.sizes[ids]))[np.append(0, np.cumsum(counts))]
         content = memoryview(known.tokens.take(pa.array(ids)).buffers()[2] or b"").cast("B")
         return ids, counts, [content[cuts[place]:cuts[place + 1]] == text.encode() for place, text in enumerate(spaced)]
 
-    a, a_counts, a_same = joined(a_lists, a_words)
-    b, b_counts, b_same = joined(b_lists, b_words)
+    sizes = lambda found: np.array([len(ids) for ids in found], np.int64)
+    a, a_counts, a_same = joined(np.concatenate(a_found).astype(np.int64), sizes(a_found), a_words)
+    b, b_counts, b_same = joined(np.fromiter(chain.from_iterable(b_found), np.int64), sizes(b_found), b_words)
     same = np.array(a_same, bool) & np.array(b_same, bool)
     if not same.any():
         return None
