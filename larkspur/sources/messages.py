@@ -76,12 +76,14 @@ def stream_kafka(spark: SparkSession, servers: str, topics: list[str] | str,
     return reader.load()
 
 
-def stream_record_files(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Read landed record files (Parquet, record columns) as a stream, oldest file first.
+def stream_record_files(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Read landed record files (Parquet, record columns) as a stream, oldest file first; without
+    ``files_per_batch`` a batch takes all files there are.
 
     This is the replay path for archived topic data: the same streaming jobs run over it
     as over a live subscription.
     """
-    return (spark.readStream.schema(RECORD_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+    reader = spark.readStream.schema(RECORD_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from larkspur.functions.text import decode_text, tokens
 from larkspur.operators.aggregates import category_ranking, device_stats, word_count
 from larkspur.operators.parsing import order_event_fields, parse_order_csv
-from larkspur.operators.ranking import rank_rows
+from larkspur.operators.ranking import rank_rows, top_n_per_group
 from larkspur.operators.windows import window_counts
 from larkspur.sinks.jdbc import merge_jdbc
 from larkspur.sinks.text import write_batch_folders
@@ -20,7 +20,7 @@ def unique_records(records: DataFrame, name: str | None = None) -> DataFrame:
     """Records of one topic (or all), each position once, however late it arrives.
 
     All seen positions stay in the state store, about 50 bytes each. That is meant for replays of
-    landed dumps; positions of a live topic are unique already, so pass ``dedup=False`` there.
+    landed dumps; positions of a live topic are unique already, so pass ``dedup=False`` to its jobs.
     """
     if name is not None:
         records = records.where(F.col("topic") == name)
@@ -67,14 +67,14 @@ def snapshot_writer(out: str):
 
 
 def batch_word_count(records: DataFrame, out: str, checkpoint: str, batch_of=None,
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, dedup: bool = True) -> StreamingQuery:
     """Word counts within each micro-batch, no state across batches.
 
     Each non-empty batch writes ``word, count`` under ``out/batch_id=<id>/part=<micro-batch>/``,
     replacing only its own folders on retry; ``read_word_counts`` adds up the parts. ``batch_of`` maps a record to its batch id
     (for a replay whose batches follow record time); by default the micro-batch id is used.
     """
-    lines = lines_of(records, "words")
+    lines = lines_of(records, "words", dedup)
     if batch_of is not None:
         lines = lines.withColumn("batch_id", batch_of(F.col("timestamp")))
 
@@ -98,20 +98,21 @@ def read_offset_ranges(spark: SparkSession, out: str) -> DataFrame:
         F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"))
 
 
-def running_word_count(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def running_word_count(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                       dedup: bool = True) -> StreamingQuery:
     """Cumulative word counts; after every batch the full table replaces ``out``."""
-    counts = word_count(lines_of(records, "words"))
+    counts = word_count(lines_of(records, "words", dedup))
     return _start(counts, checkpoint, "complete", snapshot_writer(out), trigger)
 
 
 def running_revenue(records: DataFrame, out: str, checkpoint: str,
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, dedup: bool = True) -> StreamingQuery:
     """Running exact revenue per province of the CSV order topic; malformed lines are dropped.
 
     Restarting with the same checkpoint resumes from the stored offsets and state, so no
     record is lost or counted twice.
     """
-    orders = parse_order_csv(lines_of(records, "orders"))
+    orders = parse_order_csv(lines_of(records, "orders", dedup))
     totals = orders.groupBy("province").agg(F.sum("amount").cast("decimal(18,2)").alias("total"))
     return _start(totals, checkpoint, "complete", snapshot_writer(out), trigger or {"processingTime": "5 seconds"})
 
@@ -157,6 +158,85 @@ def window_word_count(words: DataFrame, time_col: str, size: str, slide: str | N
     return _start(counts, checkpoint, "complete", snapshot_writer(out), trigger)
 
 
+def revenue_windows(records: DataFrame, out: str, checkpoint: str, size: str = "1 hour", delay: str = "10 seconds",
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Exact revenue per province and window of record time, each window appended to ``out`` once it is closed.
+
+    A window closes when its end is at least ``delay`` before the latest well-formed order. Then both its totals and
+    the positions seen in it leave the state, so the state never outgrows the open windows. Orders that come later
+    still are dropped; ``dropped_rows`` counts them.
+    """
+    lines = records.where(F.col("topic") == "orders").select(*POSITION, "timestamp", decode_text("value").alias("value"))
+    orders = parse_order_csv(lines, keep=(*POSITION, "timestamp")).withWatermark("timestamp", delay)
+    once = orders.dropDuplicatesWithinWatermark(POSITION)
+    totals = once.groupBy(F.window("timestamp", size).alias("w"), "province").agg(F.sum("amount").cast("decimal(18,2)").alias("total"))
+    rows = totals.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "province", "total")
+    return _start(rows, checkpoint, "append", sink="parquet", path=out, trigger=trigger)
+
+
+def _leaders(counts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` most frequent words of each window, ties by word."""
+    best = top_n_per_group(counts, ["window_start", "window_end"], [F.col("count").desc(), F.col("word")], n)
+    return best.select("window_start", "window_end", "rank", "word", "count")
+
+
+def _words_by_arrival(records: DataFrame, delay: str) -> DataFrame:
+    lines = records.where(F.col("topic") == "words").withWatermark("timestamp", delay)
+    once = lines.dropDuplicatesWithinWatermark(POSITION)
+    return once.select("timestamp", F.explode(tokens(decode_text("value"))).alias("word"))
+
+
+def top_word_feed(records: DataFrame, out: str, checkpoint: str, size: str = "4 seconds", slide: str = "2 seconds", n: int = 1,
+                  delay: str = "10 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """The ``n`` most frequent words of each window of record time, published once it is closed.
+
+    All counts of a window come out in the batch that closes it, so ranking that batch ranks whole windows. Each batch
+    writes a folder of its own and replaces it when repeated: no window is lost or published twice.
+    """
+    counts = window_counts(_words_by_arrival(records, delay), "timestamp", size, slide)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        write_batch_folders(_leaders(batch, n).withColumn("batch_id", F.lit(epoch_id).cast("bigint")), out)
+    return _start(counts, checkpoint, "append", write, trigger)
+
+
+def window_leaders(words: DataFrame, time_col: str, out: str, checkpoint: str, size: str = "4 seconds", slide: str = "2 seconds",
+                   n: int = 1, trigger: dict | None = None) -> StreamingQuery:
+    """The ``n`` most frequent words so far of every window, open ones too; ``latest_leaders`` reads them.
+
+    Counts only grow. A window's new leaders are therefore among its old leaders and the words that the batch brought, and
+    only windows that changed are ranked again.
+    """
+    spark = words.sparkSession
+    counts = window_counts(words, time_col, size, slide)
+    # Creates the folder, so that the first batch finds no earlier leaders instead of no folder.
+    none = spark.createDataFrame([], f"{LEADERS}, batch_id bigint")
+    none.write.mode("append").partitionBy("batch_id").parquet(out)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()  # read by three steps
+        try:
+            before = latest_leaders(spark, out, epoch_id).drop("rank")
+            changed = before.join(batch.select("window_start").distinct(), "window_start", "left_semi")
+            known = changed.join(batch, ["window_start", "word"], "left_anti").select(*batch.columns)
+            write_batch_folders(_leaders(batch.unionByName(known), n).withColumn("batch_id", F.lit(epoch_id).cast("bigint")), out)
+        finally:
+            batch.unpersist()
+    return _start(counts, checkpoint, "update", write, trigger)
+
+
+LEADERS = "window_start timestamp, window_end timestamp, rank int, word string, count bigint"
+
+
+def latest_leaders(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The newest leaders of each window, of batches ``before`` the given one if any."""
+    rows = spark.read.schema(f"{LEADERS}, batch_id bigint").parquet(out)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    last = F.max("batch_id").over(Window.partitionBy("window_start"))
+    return rows.withColumn("_last", last).where(F.col("batch_id") == F.col("_last")).drop("_last", "batch_id")
+
+
 def late_data_count(words: DataFrame, time_col: str, size: str, delay: str, out: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Tumbling counts in update mode under a watermark: rows later than the watermark are
@@ -221,20 +301,20 @@ def stream_hobby_ranking(members: DataFrame, out: str, checkpoint: str, max_age:
     return _start(counts, checkpoint, "complete", write, trigger)
 
 
-def routed_orders(records: DataFrame) -> DataFrame:
+def routed_orders(records: DataFrame, dedup: bool = True) -> DataFrame:
     """Order events with province below 10 and price at least 50, as keyed messages."""
-    events = order_event_fields(lines_of(records, "order_events"), keep=("partition", "offset"))
+    events = order_event_fields(lines_of(records, "order_events", dedup), keep=("partition", "offset"))
     kept = events.where((F.col("province_id") < 10) & (F.col("order_price") >= 50))
     value = F.to_json(F.struct(F.col("province_id").alias("provinceId"), F.col("order_price").alias("orderPrice")))
     return kept.select("partition", "offset", F.col("order_id").alias("key"), value.alias("value"))
 
 
 def route_orders(records: DataFrame, checkpoint: str, topic: str | None = None, servers: str | None = None,
-                 path: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+                 path: str | None = None, trigger: dict | None = None, dedup: bool = True) -> StreamingQuery:
     """Publish routed orders: to a Kafka topic when ``servers`` is given, else append them to a
     Parquet folder. A restart from the checkpoint loses nothing. The folder holds each order
     once; the topic may get some orders twice, so its consumers should go by the key."""
-    routed = routed_orders(records)
+    routed = routed_orders(records, dedup)
     if servers:
         writer = (routed.select("key", "value").writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
                   .option("topic", topic).option("checkpointLocation", checkpoint)
@@ -279,10 +359,10 @@ def commit_offsets(records: DataFrame, url: str, ledger: str, group_id: str, che
 
 
 def upsert_running_counts(records: DataFrame, url: str, table: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None, dedup: bool = True) -> StreamingQuery:
     """Keep a database table equal to the running word counts: each batch's changed words are
     merged by key (insert new, replace existing), so replays leave the table unchanged."""
-    counts = word_count(lines_of(records, "words"))
+    counts = word_count(lines_of(records, "words", dedup))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         merge_jdbc(batch, url, table, ["word"])

@@ -165,3 +165,72 @@ def test_upserted_counts_survive_restart(spark, tmp_path):
     got = sorted((r.word, r["count"]) for r in read_jdbc(spark, url, "RUNNING").collect())
     # offset 1 arrives again in the second file and is still counted once
     assert got == [("x", 2), ("y", 3), ("z", 1)]
+
+
+def line(offset, text, seconds):
+    # made-up lines of words for the test
+    return (None, text.encode(), "words", 0, offset, T0 + dt.timedelta(seconds=seconds), 0)
+
+
+def consume(spark, tmp_path, batches, job):
+    """Land one file after another and restart the job for each; returns the queries."""
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    done = []
+    for number, rows in enumerate(batches):
+        land(spark, src, str(number), rows, time.time() - 100 + number)
+        done.append(job(stream_record_files(spark, src, None)))
+        done[-1].awaitTermination()
+    return done
+
+
+def test_closed_revenue_windows_appear_once(spark, tmp_path):
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    batches = [[order(0, "o1,7,10.005", 1), order(0, "o1,7,10.005", 1), order(1, "o2,7,5", 59), order(2, "bad,x,1", 190)],
+               [order(3, "o3,8,1.10", 60), order(4, "o3,7,2.00", 65)],
+               [order(5, "o4,9,1", 30), order(6, "o5,9,1", 180)]]
+    sizes = []
+
+    def job(stream):
+        if os.path.exists(out):
+            sizes.append(spark.read.parquet(out).count())
+        return jobs.revenue_windows(stream, out, ckpt)
+
+    queries = consume(spark, tmp_path, batches, job)
+    rows = {(row.window_start.hour, row.province): row.total for row in spark.read.parquet(out).collect()}
+    # The malformed line of minute 190 closes nothing, the order of minute 30 comes after its hour was closed.
+    assert rows == {(0, 7): Decimal("15.01"), (1, 7): Decimal("2.00"), (1, 8): Decimal("1.10")}
+    assert sizes == [0, 1] and spark.read.parquet(out).count() == 3
+    assert [jobs.dropped_rows(query) for query in queries][:2] == [0, 0] and jobs.dropped_rows(queries[2]) >= 1
+
+
+def test_leaders_of_closed_and_of_all_windows(spark, tmp_path):
+    batches = [[line(0, "b a b", 0), line(0, "b a b", 0), line(1, "a", 3)], [line(2, "c c", 4), line(3, "a a c", 5)],
+               [line(4, "z", 60), line(5, " ", 100)]]
+    feed, all_out = str(tmp_path / "feed"), str(tmp_path / "all")
+    published = []
+
+    def closed(stream):
+        if os.path.exists(feed):
+            published.append(spark.read.schema(jobs.LEADERS).parquet(feed).count())
+        return jobs.top_word_feed(stream, feed, str(tmp_path / "ck1"), n=2)
+
+    consume(spark, tmp_path, batches, closed)
+    seconds = lambda row: int((row.window_start.replace(tzinfo=dt.timezone.utc) - T0).total_seconds())
+    found = sorted((seconds(row), row["rank"], row.word, row["count"]) for row in spark.read.parquet(feed).collect())
+    early = [(-2, 1, "b", 2), (-2, 2, "a", 1), (0, 1, "a", 2), (0, 2, "b", 2), (2, 1, "a", 3), (2, 2, "c", 3), (4, 1, "c", 3), (4, 2, "a", 2)]
+    assert found == [*early, (58, 1, "z", 1), (60, 1, "z", 1)]
+
+    def every(stream):
+        words = jobs.lines_of(stream, "words").select("timestamp", F.explode(F.split("value", " ")).alias("word")).where("word <> ''")
+        return jobs.window_leaders(words, "timestamp", all_out, str(tmp_path / "ck2"), n=2)
+
+    (tmp_path / "again").mkdir()
+    consume(spark, tmp_path / "again", batches, every)
+    assert sorted((seconds(row), row["rank"], row.word, row["count"]) for row in jobs.latest_leaders(spark, all_out).collect()) == found
+
+
+def test_every_subscribed_partition_has_a_start(spark):
+    subscribed = spark.createDataFrame([("a", 0), ("a", 0), ("a", 1), ("b", 0)], "topic string, partition int")
+    stored = spark.createDataFrame([("a", 1, 7), ("gone", 0, 3)], "topic string, partition int, next_offset long")
+    assert sorted(map(tuple, offsets.start_positions(subscribed, stored).collect())) == [("a", 0, -1), ("a", 1, 7), ("b", 0, -1)]
