@@ -7,6 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Nothing but standard JSON: Spark's reader otherwise accepts single quotes and ``NaN``.
+STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_object(c) -> Column:
+    """True where the text is exactly one complete object in standard JSON, with or without white space around it.
+
+    Spark's readers stop after the first value and ignore what follows. The text is therefore read inside an array and inside
+    an object: whatever closes one of them too early is an error in the other.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    listed = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<struct<x: string>>", STANDARD)
+    held = F.from_json(F.concat(F.lit('{"x":'), col, F.lit("}")), "x string", STANDARD)
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, 0).isNotNull() & held["x"].isNotNull(), F.lit(False))
+
+
 def json_fields(c, fields: dict[str, str]) -> list[Column]:
     """Typed top-level fields of a JSON text column: ``{name: spark_type}``.
 
@@ -16,7 +32,7 @@ def json_fields(c, fields: dict[str, str]) -> list[Column]:
     """
     col = F.col(c) if isinstance(c, str) else c
     schema = T.StructType([T.StructField(name, T.StringType()) for name in fields])
-    parsed = F.from_json(col, schema)
+    parsed = F.when(is_json_object(col), F.from_json(col, schema))
     return [parsed[name].try_cast(t).alias(name) for name, t in fields.items()]
 
 

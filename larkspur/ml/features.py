@@ -7,10 +7,11 @@ nulls and stay inside code generation. Fitted transforms use ``pyspark.ml.featur
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import (IndexToString, MinMaxScaler, OneHotEncoder, PCA, QuantileDiscretizer,
                                 StandardScaler, StringIndexer)
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,17 +90,58 @@ def min_max_scale(df: DataFrame, features: str) -> DataFrame:
     return model.transform(df).withColumn("scaled", vector_to_array("_scaled")).drop("_scaled")
 
 
-def chi_square_scores(df: DataFrame, features: str, label: str, names: list[str], k: int = 2) -> DataFrame:
-    """Pearson chi-square test of each feature against the label (each distinct value is a
+def chi_square_tail(statistic: float, dof: float) -> float:
+    """Chance that a chi-square variable exceeds ``statistic``: the upper incomplete gamma function."""
+    a, x = dof / 2, statistic / 2
+    if x <= 0 or a <= 0:
+        return 1.0
+    scale = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if x < a + 1:
+        term = total = 1 / a
+        step = a
+        while term > total * 1e-16:
+            step += 1
+            term *= x / step
+            total += term
+        return max(0.0, 1 - scale * total)
+    # Continued fraction, evaluated from its first term on.
+    b = x + 1 - a
+    c, d = 1e300, 1 / b
+    found, step = d, 0
+    while True:
+        step += 1
+        factor, b = -step * (step - a), b + 2
+        d, c = 1 / (factor * d + b), b + factor / c
+        found *= d * c
+        if abs(d * c - 1) < 1e-15:
+            return scale * found
+
+
+def chi_square_scores(df: DataFrame, label: str, names: list[str], k: int = 2) -> DataFrame:
+    """Pearson chi-square test of each column of ``names`` against the label (each distinct value is a
     category): ``feature, statistic, dof, p_value, selected`` with the ``k`` most dependent
-    features selected (smallest p-value, then larger statistic, then column order)."""
-    tests = ChiSquareTest.test(df, features, label, flatten=True)
-    named = tests.join(F.broadcast(df.sparkSession.createDataFrame(
-        [(i, n) for i, n in enumerate(names)], "featureIndex int, feature string")), "featureIndex")
-    order = [F.col("pValue").asc(), F.col("statistic").desc(), F.col("featureIndex").asc()]
-    ranked = named.withColumn("_r", F.row_number().over(Window.orderBy(*order)))
-    return ranked.select("feature", "statistic", F.col("degreesOfFreedom").cast("bigint").alias("dof"),
-                         F.col("pValue").alias("p_value"), (F.col("_r") <= k).alias("selected"))
+    features selected (smallest p-value, then larger statistic, then column order).
+
+    The contingency tables are grouped counts, so columns may have any number of distinct values. Only one row for each
+    column reaches the driver. A column or label with a single value has no degree of freedom and a p-value of 1.
+    """
+    cells = df.select(F.col(label).alias("label"), F.inline(F.array(*[
+        F.struct(F.lit(place).alias("place"), F.col(name).cast("double").alias("value")) for place, name in enumerate(names)])))
+    counts = cells.groupBy("place", "value", "label").agg(F.count("*").cast("double").alias("seen"))
+    by_value = counts.groupBy("place", "value").agg(F.sum("seen").alias("of_value"), F.collect_list(F.struct("label", "seen")).alias("seen"))
+    labels = counts.groupBy("place", "label").agg(F.sum("seen").alias("of_label"))
+    parts = (by_value.select("place", "of_value", F.inline("seen")).join(labels, ["place", "label"])
+             .groupBy("place").agg(F.sum(F.col("seen") * F.col("seen") / F.col("of_value") / F.col("of_label")).alias("share")))
+    sizes = by_value.groupBy("place").agg(F.count("*").alias("values"), F.sum("of_value").alias("total"))
+    tests = parts.join(sizes, "place").join(labels.groupBy("place").agg(F.count("*").alias("labels")), "place")
+    rows = []
+    for row in tests.collect():
+        dof = (row["values"] - 1) * (row["labels"] - 1)
+        statistic = max(0.0, row["total"] * (row["share"] - 1)) if dof else 0.0
+        rows.append((chi_square_tail(statistic, dof), -statistic, row["place"], dof))
+    return df.sparkSession.createDataFrame(
+        [(names[place], -negative, dof, chance, rank < k) for rank, (chance, negative, place, dof) in enumerate(sorted(rows))],
+        "feature string, statistic double, dof bigint, p_value double, selected boolean")
 
 
 def pca(df: DataFrame, features: str, k: int = 2) -> DataFrame:

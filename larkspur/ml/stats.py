@@ -7,9 +7,9 @@ on the driver except the result, whose size is fixed by the number of columns.
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def complete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -61,25 +61,26 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return wide.select(F.inline(F.array(*cells)))
 
 
-def vector_column_stats(df: DataFrame, features: str, size: int) -> DataFrame:
-    """Per slot of a vector column: non-zeros, min, max, mean and sample variance.
+def sparse_column_stats(df: DataFrame, indices: str, values: str, size: int) -> DataFrame:
+    """Per slot of sparse vectors of length ``size``: non-zeros, min, max, mean and sample variance.
 
-    One ``Summarizer`` aggregate computes all slots at once; the result is turned into one
-    row per slot.
+    Only the stored entries are aggregated. The zeros between them enter by their number, so no vector is expanded. Slots
+    outside the length are left out; a slot that a vector names twice counts as two entries.
     """
-    summary = df.select(Summarizer.metrics("numNonZeros", "min", "max", "mean", "variance")
-                        .summary(F.col(features)).alias("s"))
-    from pyspark.ml.functions import vector_to_array
-    arrays = summary.select(
-        vector_to_array("s.numNonZeros").alias("nz"), vector_to_array("s.min").alias("mn"),
-        vector_to_array("s.max").alias("mx"), vector_to_array("s.mean").alias("mean"),
-        vector_to_array("s.variance").alias("var"))
-    zipped = F.arrays_zip(F.sequence(F.lit(0), F.lit(size - 1)).alias("slot"), F.col("nz").alias("nz"),
-                          F.col("mn").alias("mn"), F.col("mx").alias("mx"), F.col("mean").alias("mean"),
-                          F.col("var").alias("var"))
-    return arrays.select(F.inline(zipped)).select(
-        F.col("slot").cast("int"), F.col("nz").cast("bigint").alias("nonzeros"), F.col("mn").alias("min"),
-        F.col("mx").alias("max"), "mean", F.col("var").alias("variance"))
+    entries = df.select(F.explode(F.arrays_zip(F.col(indices).alias("slot"), F.col(values).alias("x"))).alias("e")).select("e.*")
+    stored = entries.where(F.col("x").isNotNull()).groupBy("slot").agg(
+        F.count_if(F.col("x") != 0).alias("nonzeros"), F.count("x").alias("n"), F.min("x").alias("low"), F.max("x").alias("high"),
+        F.avg("x").alias("average"), F.var_pop("x").alias("spread"))
+    slots = df.sparkSession.range(size).select(F.col("id").cast("int").alias("slot"))
+    every = slots.join(stored, "slot", "left")
+    n, rows = F.coalesce("n", F.lit(0)), F.lit(df.count())
+    mixed = lambda of, with_zero: F.when(n == 0, 0.0).when(n < rows, with_zero(F.col(of), F.lit(0.0))).otherwise(F.col(of))
+    # Squares around the mean: those among the entries, and those between the entries and the zeros.
+    squares = n * F.col("spread") + n * (rows - n) / rows * F.col("average") * F.col("average")
+    return every.where(rows > 0).select(
+        "slot", F.coalesce("nonzeros", F.lit(0)).cast("bigint").alias("nonzeros"), mixed("low", F.least).alias("min"),
+        mixed("high", F.greatest).alias("max"), F.coalesce(n * F.col("average") / rows, F.lit(0.0)).alias("mean"),
+        F.when(rows > 1, F.coalesce(squares, F.lit(0.0)) / (rows - 1)).alias("variance"))
 
 
 def dense_vector(cols: list[str]) -> Column:
@@ -95,27 +96,50 @@ def sparse_to_dense(indices: str, values: str, size: int) -> Column:
                        lambda i: F.coalesce(F.get(val, F.array_position(idx, i).cast("int") - 1), F.lit(0.0)))
 
 
+#: Copies of a row that are numbered together.
+COPIES = 4096
+
+
+def with_draws(df: DataFrame, seed: int) -> DataFrame:
+    """Every row with a value in [0, 1) in column ``_u``, drawn from a hash of the row, its number among equal rows, and the seed.
+
+    The same table therefore always has the same draws, however it is stored or spread. Equal rows are counted, not brought
+    together, before they are numbered. Columns that can't be compared, such as vectors, must follow from the others.
+    """
+    plain = [field.name for field in df.schema.fields if not isinstance(field.dataType, (T.UserDefinedType, T.MapType, T.VariantType))]
+    rest = [F.any_value(F.col(name)).alias(name) for name in df.columns if name not in plain]
+    counted = df.groupBy(*plain).agg(F.count("*").alias("_rows"), *rest)
+    blocks = counted.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_rows") - 1, F.lit(COPIES).cast("bigint"))))
+    last = F.least(F.col("_block") + COPIES, F.col("_rows")) - 1
+    numbered = blocks.withColumn("_copy", F.explode(F.sequence("_block", last)))
+    # Nulls are skipped by the hash, so their places are part of it.
+    nulls = F.concat(*[F.col(name).isNull().cast("int").cast("string") for name in plain])
+    bits = 1 << 53
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", nulls, *plain), F.lit(bits)).cast("double") / float(bits)
+    return numbered.select(*df.columns, draw.alias("_u"))
+
+
 def sample_fraction(df: DataFrame, fraction: float = 0.2, seed: int = 7, key: str | None = None) -> DataFrame:
     """Bernoulli sample without replacement: each row kept with probability ``fraction``.
 
-    With a ``key`` that identifies rows, a row is kept when its md5 draw is below ``fraction``
-    (``portable_uniform``): the sample then depends only on the keys and the seed.
+    A row is kept when its draw (``with_draws``) is below ``fraction``. With a ``key`` that identifies rows the draw comes from
+    its md5 (``portable_uniform``): the sample then depends only on the keys and the seed.
     """
     if key:
         return df.where(portable_uniform(key, seed) < fraction)
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return with_draws(df, seed).where(F.col("_u") < fraction).drop("_u")
 
 
 def sample_n(df: DataFrame, n: int = 2, seed: int = 7, key: str | None = None) -> DataFrame:
     """Exactly ``min(n, N)`` rows, uniformly without replacement.
 
-    Each row draws a seeded random value (an md5 draw of ``key`` when given, ties broken by
+    Each row draws a value (``with_draws``, or an md5 draw of ``key`` when given, ties broken by
     the key) and the ``n`` smallest win; the top-n is bounded per task, so only ``n`` rows per
     task reach the final merge.
     """
     if key:
         return df.withColumn("_u", portable_uniform(key, seed)).orderBy("_u", key).limit(n).drop("_u")
-    return df.withColumn("_u", F.rand(seed)).orderBy("_u").limit(n).drop("_u")
+    return with_draws(df, seed).orderBy("_u").limit(n).drop("_u")
 
 
 def uniform_from_key(key: str, seed: int) -> Column:
@@ -139,12 +163,10 @@ def assign_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 7, names=("train
     """Add a ``split`` column: each row independently goes to ``names[i]`` with probability
     ``weights[i]`` (normalised). Every row appears exactly once.
 
-    With a ``key`` that identifies rows, the draw is a hash of the key and the seed, so the
-    split does not depend on how the data is partitioned. Without one, a seeded ``rand`` is
-    used (repeated identical rows then still draw independently), which repeats for the same
-    input layout."""
+    The draw is a hash of the ``key``, if one identifies rows, or else of the whole row (``with_draws``; equal rows
+    draw independently). Either way the split does not depend on how the data is partitioned."""
     total = float(sum(weights))
-    u = uniform_from_key(key, seed) if key else F.rand(seed)
+    drawn = df.withColumn("_u", uniform_from_key(key, seed)) if key else with_draws(df, seed)
     bounds, acc = [], 0.0
     for w in weights[:-1]:
         acc += w / total
@@ -152,4 +174,4 @@ def assign_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 7, names=("train
     expr = F.lit(names[-1])
     for b, name in reversed(list(zip(bounds, names))):
         expr = F.when(F.col("_u") < b, F.lit(name)).otherwise(expr)
-    return df.withColumn("_u", u).withColumn("split", expr).drop("_u")
+    return drawn.withColumn("split", expr).drop("_u")

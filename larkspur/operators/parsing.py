@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larkspur.functions.json import is_json_object
 from larkspur.functions.net import ipv4_to_long
-from larkspur.functions.text import field, has_text, java_split, split_fields, strip_ws
+from larkspur.functions.text import field, has_text, java_split, split_fields, strip_ws, tokens
 
 # Number shapes accepted by the parsers.
 WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 PLAIN_INTEGER = r"^-?[0-9]+\z"
+FLOATING_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NOT_FINITE = r"^([+-]?(?i:infinity|inf)|(?i:nan))\z"
 
 RATINGS_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -46,6 +49,17 @@ def typed(text: Column, pattern: str, to: str) -> Column:
     return F.when(text.rlike(pattern), (text).try_cast(to))
 
 
+def _sort_out(parsed: DataFrame, well_formed: Column, columns: list, rejected: bool) -> DataFrame:
+    """The ``columns`` of well-formed lines, or the number and text of all others."""
+    if rejected:
+        return parsed.where(~F.coalesce(well_formed, F.lit(False))).select(parsed.columns[0], "value")
+    return parsed.where(well_formed).select(*columns)
+
+
+def _kept(number: str, rejected: bool) -> list[str]:
+    return [number, "value"] if rejected else [number]
+
+
 def drop_blank(df: DataFrame, col: str = "value") -> DataFrame:
     """Drop null lines and lines holding only whitespace."""
     return df.where(has_text(col))
@@ -72,33 +86,32 @@ def parse_delimited(df: DataFrame, sep: str, fields: dict[str, tuple[int, str]],
     return out.select(*keep, *picked)
 
 
-def parse_ratings(lines: DataFrame) -> DataFrame:
+def parse_ratings(lines: DataFrame, rejected: bool = False) -> DataFrame:
     """``user::item::rating::epoch_seconds`` lines to ``line_no, user_id, item_id, rate, time``.
 
     Lines are trimmed; only lines of exactly four fields whose rating is a decimal number and
-    whose time is a whole number are kept. Out-of-range ratings are kept as written.
+    whose time is a whole number are kept. Out-of-range ratings are kept as written. With ``rejected``
+    the other lines come back instead, as ``line_no, value``; so they do from the parsers below.
     """
-    parts = with_parts(lines, F.split(strip_ws("value"), "::"), ["line_no"])
+    keep = _kept("line_no", rejected)
+    parts = with_parts(lines, F.split(strip_ws("value"), "::"), keep)
     rate = typed(F.get("p", 2), DECIMAL_NUMBER, "double")
     time = typed(F.get("p", 3), WHOLE_NUMBER, "bigint")
-    return (parts.where(F.size("p") == 4)
-            .select("line_no", "p", rate.alias("rate"), time.alias("time"))
-            .where(F.col("rate").isNotNull() & F.col("time").isNotNull())
-            .select("line_no", F.get("p", 0).alias("user_id"), F.get("p", 1).alias("item_id"),
-                    "rate", "time"))
+    return _sort_out(parts.select(*keep, "p", rate.alias("rate"), time.alias("time")),
+                     (F.size("p") == 4) & F.col("rate").isNotNull() & F.col("time").isNotNull(),
+                     ["line_no", F.get("p", 0).alias("user_id"), F.get("p", 1).alias("item_id"), "rate", "time"], rejected)
 
 
-def parse_access_log(lines: DataFrame) -> DataFrame:
+def parse_access_log(lines: DataFrame, rejected: bool = False) -> DataFrame:
     """Combined-format web log lines to ``line_no, ip, url, referrer`` (and the time fields).
 
     A line is trimmed and split on single spaces; lines with fewer than 12 fields are dropped.
     Field 0 is the client IP, 6 the URL and 10 the referrer, kept exactly as written.
     """
-    return (with_parts(lines, java_split(strip_ws("value"), " "), ["line_no"])
-            .where(F.size("p") >= 12)
-            .select("line_no", F.get("p", 0).alias("ip"), F.get("p", 6).alias("url"),
-                    F.get("p", 10).alias("referrer"), F.get("p", 3).alias("time_text"),
-                    F.get("p", 4).alias("zone_text")))
+    parts = with_parts(lines, java_split(strip_ws("value"), " "), _kept("line_no", rejected))
+    return _sort_out(parts, F.size("p") >= 12, [
+        "line_no", F.get("p", 0).alias("ip"), F.get("p", 6).alias("url"), F.get("p", 10).alias("referrer"),
+        F.get("p", 3).alias("time_text"), F.get("p", 4).alias("zone_text")], rejected)
 
 
 def access_day() -> Column:
@@ -111,61 +124,60 @@ def access_day() -> Column:
     return F.to_date(stamp)
 
 
-def parse_visits(lines: DataFrame) -> DataFrame:
+def parse_visits(lines: DataFrame, rejected: bool = False) -> DataFrame:
     """Course-visit URLs ``scheme://subject.domain/teacher...`` to ``line_no, subject, teacher``.
 
     The trimmed line is split on '/'; the subject is the host up to its first '.', the teacher
     the first path segment up to '?' or '#'. Case is kept. Lines without a host or a teacher
     segment are dropped.
     """
-    parts = with_parts(lines, F.split(strip_ws("value"), "/"), ["line_no"])
-    return (parts.select("line_no", "p", F.get("p", 2).alias("h"), F.get("p", 3).alias("s"))
-            .where((F.size("p") >= 4) & (F.col("h") != "") & (F.col("s") != ""))
-            .select("line_no", F.substring_index("h", ".", 1).alias("subject"),
-                    F.regexp_extract("s", r"^[^?#]*", 0).alias("teacher")))
+    keep = _kept("line_no", rejected)
+    parts = with_parts(lines, F.split(strip_ws("value"), "/"), keep)
+    return _sort_out(parts.select(*keep, "p", F.get("p", 2).alias("h"), F.get("p", 3).alias("s")),
+                     (F.size("p") >= 4) & (F.col("h") != "") & (F.col("s") != ""),
+                     ["line_no", F.substring_index("h", ".", 1).alias("subject"),
+                      F.regexp_extract("s", r"^[^?#]*", 0).alias("teacher")], rejected)
 
 
-def parse_ip_ranges(ranges: DataFrame) -> DataFrame:
+def parse_ip_ranges(ranges: DataFrame, rejected: bool = False) -> DataFrame:
     """Pipe-separated geolocation ranges to ``range_no, start_ip, end_ip, longitude, latitude``.
 
     Exactly 15 fields (trailing empty ones dropped); fields 2 and 3 must be whole numbers.
     Coordinates stay text, so places are compared as written.
     """
-    parts = with_parts(ranges, java_split(F.col("value"), "|"), ["range_no"])
+    keep = _kept("range_no", rejected)
+    parts = with_parts(ranges, java_split(F.col("value"), "|"), keep)
     start, end = typed(F.get("p", 2), WHOLE_NUMBER, "bigint"), typed(F.get("p", 3), WHOLE_NUMBER, "bigint")
-    return (parts.where(F.size("p") == 15)
-            .select("range_no", "p", start.alias("start_ip"), end.alias("end_ip"))
-            .where(F.col("start_ip").isNotNull() & F.col("end_ip").isNotNull())
-            .select("range_no", "start_ip", "end_ip", F.get("p", 13).alias("longitude"),
-                    F.get("p", 14).alias("latitude")))
+    return _sort_out(parts.select(*keep, "p", start.alias("start_ip"), end.alias("end_ip")),
+                     (F.size("p") == 15) & F.col("start_ip").isNotNull() & F.col("end_ip").isNotNull(),
+                     ["range_no", "start_ip", "end_ip", F.get("p", 13).alias("longitude"), F.get("p", 14).alias("latitude")], rejected)
 
 
-def parse_hits(hits: DataFrame) -> DataFrame:
+def parse_hits(hits: DataFrame, rejected: bool = False) -> DataFrame:
     """Pipe-separated request lines to ``line_no, ip, ip_num``; fewer than 3 fields are dropped.
     ``ip_num`` is null for anything that is not a valid dotted quad."""
-    return (with_parts(hits, java_split(F.col("value"), "|"), ["line_no"])
-            .where(F.size("p") >= 3)
-            .select("line_no", F.get("p", 1).alias("ip"))
-            .withColumn("ip_num", ipv4_to_long("ip")))
+    parts = with_parts(hits, java_split(F.col("value"), "|"), _kept("line_no", rejected))
+    addresses = _sort_out(parts, F.size("p") >= 3, ["line_no", F.get("p", 1).alias("ip")], rejected)
+    return addresses if rejected else addresses.withColumn("ip_num", ipv4_to_long("ip"))
 
 
 def parse_json_lines(lines: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """JSON lines to typed columns under a declared schema.
 
-    Lines that are not one complete JSON object are dropped. A field whose JSON value does not
+    Lines that are not exactly one complete JSON object are dropped. A field whose JSON value does not
     have the declared type (a quoted or fractional number for an integer field) is null; the
     other fields of the line are kept. Extra fields are ignored.
     """
-    corrupt = "_corrupt_record"
-    full = T.StructType(list(schema.fields) + [T.StructField(corrupt, T.StringType())])
-    parsed = F.from_json(F.col("value"), full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt})
-    # json_object_keys is null for anything but a whole, valid JSON object.
-    complete = F.json_object_keys(F.col("value")).isNotNull()
-    return (lines.select(*keep, parsed.alias("_j"), complete.alias("_ok"))
-            .where("_ok")
+    parsed = F.from_json(F.col("value"), schema)
+    return (lines.where(is_json_object("value")).select(*keep, parsed.alias("_j"))
             .select(*keep, *[F.col(f"_j.{f.name}").alias(f.name) for f in schema.fields]))
 
 
+def reject_json_lines(lines: DataFrame) -> DataFrame:
+    """The lines that ``parse_json_lines`` drops: ``line_no, value``."""
+    return lines.where(~is_json_object("value")).select("line_no", "value")
+
+
 def parse_libsvm(lines: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """``label index:value ...`` lines to ``label, indices (0-based), values``.
 
@@ -211,13 +223,13 @@ def order_event_fields(values: DataFrame, col: str = "value", keep: tuple[str, .
     so a quoted number converts; a missing field, JSON null, invalid JSON or a value that does
     not convert gives null for that field only.
     """
-    parsed = F.from_json(F.col(col), ORDER_EVENT_SCHEMA)
+    parsed = F.when(is_json_object(col), F.from_json(F.col(col), ORDER_EVENT_SCHEMA))
     province_text = F.col("_j.provinceId")
     return values.select(*keep, parsed.alias("_j")).select(
         *keep,
         F.col("_j.orderId").alias("order_id"),
         typed(province_text, WHOLE_NUMBER, "int").alias("province_id"),
-        (F.col("_j.orderPrice")).try_cast("double").alias("order_price"),
+        typed(F.col("_j.orderPrice"), FLOATING_NUMBER, "double").alias("order_price"),
     )
 
 
@@ -230,19 +242,16 @@ def conform(df: DataFrame, schema: T.StructType, rename: dict[str, str] | None =
 
 
 def parse_vectors(lines: DataFrame, labelled: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Space-separated numbers (``x y z``), or ``label,x y z`` when ``labelled``, to an
-    ``array<double>`` column ``features`` (and a ``label``). Lines with a token that is not a
-    number are dropped."""
-    text = strip_ws("value")
-    if labelled:
-        label = F.substring_index(text, ",", 1).try_cast("double")
-        body = F.expr("substring(value, instr(value, ',') + 1)")
-    else:
-        label, body = None, text
-    nums = F.transform(F.filter(F.split(strip_ws(body), r"\s+"), lambda t: t != ""), lambda t: t.try_cast("double"))
-    cols = [*keep] + ([label.alias("label")] if labelled else []) + [nums.alias("features")]
-    out = lines.select(*cols)
-    ok = (F.size("features") > 0) & F.forall("features", lambda x: x.isNotNull())
-    if labelled:
-        ok = ok & F.col("label").isNotNull()
-    return out.where(ok)
+    """Numbers between white space (``x y z``), or ``label,x y z`` when ``labelled``, to an
+    ``array<double>`` column ``features`` (and a ``label``).
+
+    A line with a field that is not a number is dropped; NaN and infinity are numbers. In labelled lines single spaces
+    separate the fields, so two in a row, or one at the end, make an empty field.
+    """
+    number = lambda text: F.when(text.rlike(FLOATING_NUMBER) | text.rlike(NOT_FINITE), text.try_cast("double"))
+    body = F.expr("substring(value, instr(value, ',') + 1)") if labelled else F.col("value")
+    label = [number(F.substring_index("value", ",", 1)).alias("label")] if labelled else []
+    fields = F.split(body, " ") if labelled else tokens(body)
+    read = lines.select(*keep, *label, F.transform(fields, number).alias("features"))
+    whole = (F.size("features") > 0) & F.forall("features", lambda x: x.isNotNull())
+    return read.where(whole & F.col("label").isNotNull() if labelled else whole)

@@ -13,3 +13,20 @@ def run_sql(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
     plans exactly like the DataFrame form of the same query.
     """
     return spark.sql(text, **tables)
+
+
+def query_views(spark: SparkSession, text: str, **views: DataFrame) -> DataFrame:
+    """Run ``text`` over views that have the keywords as names, for statements written without placeholders.
+
+    The views exist only while the statement is analysed; a name that is taken already is an error.
+    """
+    taken = [name for name in views if spark.catalog.tableExists(name)]
+    if taken:
+        raise ValueError(f"tables or views of these names exist: {', '.join(taken)}")
+    try:
+        for name, frame in views.items():
+            frame.createTempView(name)
+        return spark.sql(text)
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)

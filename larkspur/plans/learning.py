@@ -21,10 +21,19 @@ from larkspur.plans.measures import MEASURES, SEED, complete_specimens, sparse_v
 from larkspur.session import cut_lineage, fresh_folder
 
 
+#: Training rows in one partition.
+PART_ROWS = 50_000
+
+
 def _split(df: DataFrame, seed: int = SEED, key: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Seeded 0.8/0.2 split, checkpointed to the shared folder: every fit and score after it
-    reads the same rows, and a lost executor recomputes from the checkpoint, not the parse."""
-    marked = cut_lineage(stats.assign_split(df, (0.8, 0.2), seed, key=key))
+    reads the same rows, and a lost executor recomputes from the checkpoint, not the parse.
+
+    Trees draw their samples partition by partition. Rows are therefore dealt and sorted by their id (the ``key`` or first
+    column), in as many parts as their number asks for, so that a model doesn't depend on files or cores."""
+    place = key or df.columns[0]
+    dealt = stats.assign_split(df, (0.8, 0.2), seed, key=key).repartition(1 + df.count() // PART_ROWS, place)
+    marked = cut_lineage(dealt.sortWithinPartitions(place))
     return marked.where(F.col("split") == "train").drop("split"), marked.where(F.col("split") == "test").drop("split")
 
 

@@ -54,7 +54,7 @@ def describe_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 def vector_column_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-slot non-zeros, min, max, mean and sample variance of the sparse vectors."""
-    return stats.vector_column_stats(sparse_vectors(spark, folder), "features", NUM_FEATURES)
+    return stats.sparse_column_stats(libsvm_load(spark, folder), "indices", "values", NUM_FEATURES)
 
 
 def pearson_pair(spark: SparkSession, folder: str, x: str = "petal_length", y: str = "petal_width") -> DataFrame:
@@ -145,9 +145,7 @@ def min_max_scale(spark: SparkSession, folder: str) -> DataFrame:
 def chi_square_select(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
     """Chi-square statistic, degrees of freedom and p-value of each measurement against the
     species, with the ``k`` most dependent measurements selected."""
-    df = complete_specimens(spark, folder)
-    indexed = fe.label_indexer("species", "label").fit(df).transform(df)
-    return fe.chi_square_scores(indexed, "features", "label", MEASURES, k)
+    return fe.chi_square_scores(stats.complete_rows(specimens(spark, folder), MEASURES), "species", MEASURES, k)
 
 
 def pca_projection(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:

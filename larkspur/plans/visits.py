@@ -6,13 +6,14 @@ per-subject rankings run over an aggregate of a few hundred rows whatever the vi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur import tables
 from larkspur.operators.aggregates import distinct_values
 from larkspur.operators.parsing import parse_visits
 from larkspur.operators.ranking import top_k, top_n_per_group
+from larkspur.operators.sql import query_views
 from larkspur.plans.sqltext import trim
 
 
@@ -25,6 +26,27 @@ def _teacher_counts(spark: SparkSession, folder: str) -> DataFrame:
     return visit_parse(spark, folder).groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("number"))
 
 
+TEACHER_SHARES = """
+SELECT subject, teacher, count(*) AS visits, count(*) / sum(count(*)) OVER (PARTITION BY subject) AS share
+FROM visits GROUP BY subject, teacher
+"""
+
+
+def teacher_visit_share(spark: SparkSession, folder: str, statement: str = TEACHER_SHARES) -> DataFrame:
+    """The result of an SQL statement over the parsed visits, which it sees as view ``visits (line_no, subject, teacher)``.
+
+    By default each teacher's share of the visits of their subject; ``teacher_shares`` gives the same without SQL.
+    """
+    return query_views(spark, statement, visits=visit_parse(spark, folder))
+
+
+def teacher_shares(visits: DataFrame) -> DataFrame:
+    """Visits of each teacher and their share of the subject's visits."""
+    counts = visits.groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("visits"))
+    whole = F.sum("visits").over(Window.partitionBy("subject"))
+    return counts.select("*", (F.col("visits") / whole).alias("share"))
+
+
 def top_teacher(spark: SparkSession, folder: str) -> DataFrame:
     """The most visited teacher over all subjects, ties by name."""
     counts = visit_parse(spark, folder).groupBy("teacher").agg(F.count(F.lit(1)).alias("number"))
@@ -74,3 +96,5 @@ FROM ({VISIT_PARSE_SQL}) v GROUP BY subject, teacher QUALIFY rank <= 1
 """
 
 DISTINCT_SUBJECTS_SQL = f"SELECT DISTINCT subject FROM ({VISIT_PARSE_SQL}) v"
+
+TEACHER_VISIT_SHARE_SQL = f"WITH visits AS ({VISIT_PARSE_SQL}) {TEACHER_SHARES}"

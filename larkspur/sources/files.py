@@ -3,6 +3,8 @@ second scan to infer them."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,27 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", header: bool = True
     return reader.csv(path)
 
 
+#: Quotes are doubled inside quoted text, backslashes are plain, and spaces at the ends of a field belong to it.
+EXACT_CSV = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_exact_csv(df: DataFrame, path: str, sep: str = ";") -> None:
+    """Write delimited text with a header in every file, from which ``read_exact_csv`` restores each value.
+
+    Null is an empty field, empty text a quoted one."""
+    df.write.options(**EXACT_CSV, sep=sep, header="true", nullValue="", emptyValue='""', quoteAll="false").csv(path)
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ";") -> DataFrame:
+    """Read delimited text with headers under a declared schema, telling null from empty text.
+
+    Quoted text may hold separators, quotes and line breaks. A field that doesn't fit its type is null."""
+    # The reader takes text equal to its null value for null. An unquoted empty field gets a value that no text has.
+    nothing = uuid.uuid4().hex
+    return spark.read.schema(schema).options(
+        **EXACT_CSV, sep=sep, header="true", multiLine="true", nullValue=nothing, emptyValue="", enforceSchema="true").csv(path)
+
+
 def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """JSON lines. Pass a schema for production reads; without one Spark infers it."""
     reader = spark.read
@@ -46,7 +69,7 @@ def number_range(spark: SparkSession, n: int, partitions: int | None = None) ->
     return spark.range(0, n, 1, partitions)
 
 
-__all__ = ["read_lines", "read_csv", "read_json", "read_libsvm", "from_rows", "number_range",
+__all__ = ["read_lines", "read_csv", "write_exact_csv", "read_exact_csv", "read_json", "read_libsvm", "from_rows", "number_range",
            "stream_lines", "stream_json", "random_normal"]
 
 

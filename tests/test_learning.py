@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from larkspur.ml import features, stats
 from larkspur.plans import learning, measures
 
 
@@ -169,7 +170,6 @@ def test_standardize_centring(spark, sf001, with_mean):
 
 def test_keyed_samples_agree_with_duckdb(spark, sf001):
     import os
-    from larkspur.ml import stats
     from tests.oracle import duck_rows
     lines = measures.libsvm_load(spark, sf001).select("line_no", "label")
     draw = "CAST(('0x' || substr(md5('7:' || CAST(line_no AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0"
@@ -180,3 +180,47 @@ def test_keyed_samples_agree_with_duckdb(spark, sf001):
     _, top = duck_rows(sf001, f"SELECT line_no FROM sparse_lines ORDER BY {draw}, line_no LIMIT 5")
     assert sorted(first) == sorted(r[0] for r in top)
     assert os.path.exists(sf001)
+
+
+def test_samples_do_not_depend_on_the_layout(spark, sf001):
+    rows = measures.specimens(spark, sf001)
+    rows = rows.union(rows.limit(1).crossJoin(spark.range(9000)).drop("id"))  # one row many times
+    layouts = [rows, rows.repartition(13), rows.orderBy("petal_width").coalesce(3)]
+    draws = [lambda df: stats.sample_fraction(df, 0.3, 5), lambda df: stats.sample_n(df, 50, 5), lambda df: stats.assign_split(df, seed=5)]
+    for draw in draws:
+        first, *others = (draw(layout).groupBy(*draw(layout).columns).count().collect() for layout in layouts)
+        assert all(sorted(map(repr, first)) == sorted(map(repr, other)) for other in others)
+    copies = stats.sample_fraction(rows, 0.3, 5).groupBy(*rows.columns).count().agg({"count": "max"}).first()[0]
+    assert abs(copies - 2700) < 5 * math.sqrt(9000 * 0.21)
+
+
+def test_chi_square_of_many_values(spark):
+    rows = spark.range(40_000).select((F.col("id") % 20_000).alias("many"), F.lit(1).alias("one"), (F.col("id") % 3).alias("label"))
+    found = {row.feature: row for row in features.chi_square_scores(rows, "label", ["many", "one"], 1).collect()}
+    data = rows.toPandas()
+    table = np.zeros((20_000, 3))
+    np.add.at(table, (data["many"], data["label"]), 1)
+    expected = table.sum(1, keepdims=True) * table.sum(0, keepdims=True) / table.sum()
+    assert found["many"].dof == 2 * 19_999 and math.isclose(found["many"].statistic, ((table - expected) ** 2 / expected).sum(), rel_tol=1e-9)
+    assert (found["one"].statistic, found["one"].dof, found["one"].p_value, found["one"].selected) == (0.0, 0, 1.0, False)
+
+
+@pytest.mark.parametrize("statistic, dof, tail", [(3.841459, 1, 0.05), (1.0, 2, math.exp(-0.5)), (40.0, 2, math.exp(-20)), (0.0, 4, 1.0),
+                                                  (18.307038, 10, 0.05), (20000, 20000, 0.49867), (5000, 2, 0.0)])
+def test_chi_square_tail(statistic, dof, tail):
+    assert features.chi_square_tail(statistic, dof) == pytest.approx(tail, rel=1e-4, abs=1e-12)
+
+
+def test_sparse_statistics_with_negative_values(spark):
+    rows = spark.createDataFrame([([0, 2], [5.0, -1.0]), ([], []), ([2], [0.0]), ([0, 1], [1.0, 3.0])], "i array<int>, v array<double>")
+    dense = np.array([[5, 0, -1, 0], [0, 0, 0, 0], [0, 0, 0, 0], [1, 3, 0, 0]], float)
+    for row in stats.sparse_column_stats(rows, "i", "v", 4).collect():
+        x = dense[:, row.slot]
+        assert tuple(row)[1:] == pytest.approx(((x != 0).sum(), x.min(), x.max(), x.mean(), x.var(ddof=1)))
+
+
+def test_forest_does_not_depend_on_the_layout(spark, sf001, tmp_path):
+    for parts in (1, 7):
+        measures.tables.load(spark, sf001, "sparse_lines").repartition(parts).write.parquet(str(tmp_path / str(parts) / "sparse_lines.parquet"))
+    first, second = (sorted(map(tuple, learning.random_forest_classifier(spark, str(tmp_path / parts)).collect())) for parts in ("1", "7"))
+    assert first == second
