@@ -124,6 +124,13 @@ def access_day() -> Column:
     return F.to_date(stamp)
 
 
+def access_time() -> Column:
+    """The instant a log line states, its zone offset applied; null where ``access_day`` is."""
+    local = F.when(access_day().isNotNull(), F.to_unix_timestamp(F.substring("time_text", 2, 64), F.lit("dd/MMM/yyyy:HH:mm:ss")))
+    minutes = F.substring("zone_text", 2, 2).try_cast("int") * 60 + F.substring("zone_text", 4, 2).try_cast("int")
+    return F.timestamp_seconds(local - F.when(F.col("zone_text").startswith("-"), -minutes).otherwise(minutes) * 60)
+
+
 def parse_visits(lines: DataFrame, rejected: bool = False) -> DataFrame:
     """Course-visit URLs ``scheme://subject.domain/teacher...`` to ``line_no, subject, teacher``.
 

@@ -93,6 +93,17 @@ def order_event_fields(spark: SparkSession, folder: str) -> DataFrame:
     return event_fields(topic_lines(spark, folder, "order_events"), keep=("partition", "offset"))
 
 
+def latest_order_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Province and price of every order by its last event, with that event's time and the number of its events.
+
+    Each task first reduces the events of an order to the last one, so an order with very many events is no burden."""
+    lines = topic_lines(spark, folder, "order_events", ("timestamp",))
+    events = event_fields(lines, keep=("partition", "offset", "timestamp")).where(F.col("order_id").isNotNull())
+    last = F.max(F.struct("timestamp", "partition", "offset", "province_id", "order_price")).alias("last")
+    return events.groupBy("order_id").agg(last, F.count(F.lit(1)).alias("events")).select(
+        "order_id", "last.province_id", "last.order_price", F.col("last.timestamp").alias("updated_at"), "events")
+
+
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed lines of the CSV order topic, each record once, with exact amounts."""
     return parse_order_csv(topic_lines(spark, folder, "orders"), keep=("partition", "offset"))
@@ -157,6 +168,13 @@ SELECT "partition", "offset", v->>'$.orderId' AS order_id,
 FROM j
 """
 
+LATEST_ORDER_STATE_SQL = f"""
+WITH t AS (SELECT DISTINCT "partition", "offset", "timestamp" FROM topic_records WHERE topic = 'order_events')
+SELECT order_id, province_id, order_price, "timestamp" AS updated_at, count(*) OVER (PARTITION BY order_id) AS events
+FROM ({ORDER_EVENT_FIELDS_SQL}) o JOIN t USING ("partition", "offset") WHERE order_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
 _ORDER_LINES = """
 WITH r AS (SELECT DISTINCT "partition", "offset", decode(value) AS v FROM topic_records WHERE topic = 'orders'),
 p AS (SELECT string_split(v, ',') AS p FROM r)

@@ -7,14 +7,15 @@ fold repeated IPs inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur import tables
 from larkspur.functions.text import has_text
 from larkspur.operators.aggregates import page_views, unique_visitors
-from larkspur.operators.parsing import access_day, parse_access_log
+from larkspur.operators.parsing import access_day, access_time, parse_access_log
 from larkspur.operators.ranking import top_k
+from larkspur.operators.windows import peaks, sessions
 from larkspur.plans.sqltext import NOT_WS, jsplit, trim
 
 
@@ -48,6 +49,35 @@ def daily_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
                  F.count_distinct("ip").alias("uv")))
 
 
+def timed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests with a valid time: ``ip, at, requests`` (1) and ``page_views`` (1 for a non-blank URL)."""
+    log = parsed_log(spark, folder).select("ip", access_time().alias("at"), has_text("url").cast("bigint").alias("page_views"))
+    return log.where(F.col("at").isNotNull()).select("ip", "at", F.lit(1).cast("bigint").alias("requests"), "page_views")
+
+
+def visitor_sessions(spark: SparkSession, folder: str, gap: str = "30 minutes") -> DataFrame:
+    """Visits: each client's requests with at most ``gap`` between one and the next."""
+    return sessions(timed_requests(spark, folder), "ip", "at", gap, "requests", "page_views")
+
+
+def request_bursts(spark: SparkSession, folder: str, span: int = 60) -> DataFrame:
+    """The heaviest ``span`` seconds of each client, which tell scrapers and runaway clients from readers."""
+    return peaks(timed_requests(spark, folder), "ip", "at", span)
+
+
+def referrer_host(referrer: str) -> Column:
+    """The host of a referrer as logged: without quotes, scheme, path and port, A to Z in lower case; ``-`` stays."""
+    bare = F.regexp_replace(F.regexp_replace(referrer, r'^"|"\z', ""), r"^[A-Za-z0-9+.-]+://", "")
+    host = F.regexp_replace(F.regexp_extract(bare, r"^[^/?#]*", 0), r":[0-9]+\z", "")
+    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def referrer_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views per referring host."""
+    views = parsed_log(spark, folder).where(has_text("url"))
+    return views.groupBy(referrer_host("referrer").alias("host")).agg(F.count(F.lit(1)).alias("page_views"))
+
+
 ACCESS_LOG_PARSE_SQL = f"""
 WITH t AS (SELECT line_no, {trim('value')} AS v FROM access_lines),
 p AS (SELECT line_no, {jsplit('v', ' ')} AS p FROM t)
@@ -73,3 +103,34 @@ d AS (SELECT p[1] AS ip, p[7] AS url,
 SELECT day, count(*) FILTER (WHERE regexp_matches(url, '{NOT_WS}')) AS pv, count(DISTINCT ip) AS uv
 FROM d WHERE day IS NOT NULL GROUP BY day
 """
+
+_TIMED = f"""
+WITH t AS (SELECT line_no, {trim('value')} AS v FROM access_lines),
+p AS (SELECT line_no, {jsplit('v', ' ')} AS p FROM t),
+d AS (SELECT p[1] AS ip, p[7] AS url, p[5] AS z, try_strptime(substr(p[4], 2), '%d/%b/%Y:%H:%M:%S') AS lt
+      FROM p WHERE len(p) >= 12 AND starts_with(p[4], '[') AND regexp_matches(p[5], '^[+-][0-9]{{4}}\]$')),
+r AS (SELECT ip, url, timezone('UTC', lt) - to_minutes(CAST((CASE WHEN z[1] = '-' THEN -1 ELSE 1 END)
+             * (CAST(substr(z, 2, 2) AS INTEGER) * 60 + CAST(substr(z, 4, 2) AS INTEGER)) AS INTEGER)) AS moment FROM d WHERE lt IS NOT NULL)
+"""
+
+VISITOR_SESSIONS_SQL = f"""
+{_TIMED},
+g AS (SELECT *, CASE WHEN moment - lag(moment) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS fresh FROM r WINDOW w AS (PARTITION BY ip ORDER BY moment)),
+s AS (SELECT *, sum(fresh) OVER (PARTITION BY ip ORDER BY moment ROWS UNBOUNDED PRECEDING) AS n FROM g)
+SELECT ip, min(moment) AS session_start, max(moment) AS session_end, count(*) AS requests,
+       count(*) FILTER (WHERE regexp_matches(url, '{NOT_WS}')) AS page_views
+FROM s GROUP BY ip, n
+"""
+
+REQUEST_BURSTS_SQL = f"""
+{_TIMED},
+c AS (SELECT ip, moment, count(*) OVER (PARTITION BY ip ORDER BY moment RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECOND FOLLOWING) AS n FROM r)
+SELECT ip, count(*) AS requests, max(n) AS peak, arg_max(moment, struct_pack(n := n, t := -epoch(moment))) AS peak_start FROM c GROUP BY ip
+"""
+
+REFERRER_HOSTS_SQL = f"""
+WITH u AS (SELECT regexp_replace(regexp_replace(referrer, '^"', ''), '"$', '') AS r FROM ({ACCESS_LOG_PARSE_SQL}) l
+           WHERE regexp_matches(url, '{NOT_WS}')),
+h AS (SELECT regexp_replace(regexp_extract(regexp_replace(r, '^[A-Za-z0-9+.-]+://', ''), '^[^/?#]*'), ':[0-9]+$', '') AS h FROM u)
+SELECT translate(h, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, count(*) AS page_views FROM h GROUP BY host
+"""

@@ -339,7 +339,7 @@ def batch_offset_ranges(records: DataFrame, out: str, checkpoint: str, batch_of=
 
 
 def commit_offsets(records: DataFrame, url: str, ledger: str, group_id: str, checkpoint: str,
-                   output=None, trigger: dict | None = None) -> StreamingQuery:
+                   output=None, trigger: dict | None = None, properties: dict | None = None) -> StreamingQuery:
     """After each non-empty batch's output is written, upsert the ledger row of every
     (topic, partition, group) in the batch with the next offset to read. Output first, then
     the commit: a crash in between replays the batch (at least once), and replaying a batch
@@ -352,20 +352,20 @@ def commit_offsets(records: DataFrame, url: str, ledger: str, group_id: str, che
             ranges = offset_ranges(batch).select("topic", "partition", F.lit(group_id).alias("group_id"),
                                                  F.col("until_offset").alias("next_offset"))
             if ranges.take(1):
-                merge_jdbc(ranges, url, ledger, ["topic", "partition", "group_id"])
+                merge_jdbc(ranges, url, ledger, ["topic", "partition", "group_id"], properties)
         finally:
             batch.unpersist()
     return _start(records, checkpoint, "append", write, trigger)
 
 
 def upsert_running_counts(records: DataFrame, url: str, table: str, checkpoint: str,
-                          trigger: dict | None = None, dedup: bool = True) -> StreamingQuery:
+                          trigger: dict | None = None, dedup: bool = True, properties: dict | None = None) -> StreamingQuery:
     """Keep a database table equal to the running word counts: each batch's changed words are
     merged by key (insert new, replace existing), so replays leave the table unchanged."""
     counts = word_count(lines_of(records, "words", dedup))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        merge_jdbc(batch, url, table, ["word"])
+        merge_jdbc(batch, url, table, ["word"], properties)
     return _start(counts, checkpoint, "update", write, trigger)
 
 
