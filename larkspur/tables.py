@@ -5,24 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def load(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read table ``name`` (one Parquet file or folder) from ``folder``.
-
-    ``spread`` is for raw-text tables whose parsing is CPU-bound. A Parquet file is split only
-    at row-group boundaries, so a file written as one large row group arrives as a single
-    task. When the scan yields fewer partitions than the session has cores, the rows are
-    hashed on the table's first column (its line or row number) over that many partitions
-    before parsing. Large inputs already have more splits than cores, and then nothing
-    changes.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except Exception:
-            # Sessions without RDD access (Spark Connect) keep the scan's own splits.
-            return df
-        if splits < cores:
-            df = df.repartition(cores, df.columns[0])
-    return df
+def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` (one Parquet file or folder) from ``folder``; rows are parsed where they are read."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -127,3 +127,14 @@ def test_runs_that_share_a_database_return_only_their_own_rows(spark, tmp_path,
     finally:
         spark.conf.unset("larkspur.jdbc.url")
     assert words and len(words) == len(set(words))
+
+
+def test_merged_tables_refuse_a_second_row_for_a_key(spark, tmp_path):
+    from larkspur.sinks.jdbc import execute, merge_jdbc
+    url, login = f"jdbc:derby:{tmp_path}/keyed;create=true", {"user": "someone", "password": "made up for the test"}
+    rows = spark.createDataFrame([("a", 1)], "word string, n int")
+    merge_jdbc(rows, url, "KEYED", ["word"], login)
+    merge_jdbc(rows.withColumn("n", F.lit(2)), url, "KEYED", ["word"], login)
+    assert [tuple(row) for row in read_jdbc(spark, url, "KEYED", properties=login).collect()] == [("a", 2)]
+    with pytest.raises(Exception, match="duplicate key"):
+        execute(spark, url, ["INSERT INTO KEYED VALUES ('a', 3)"], login)

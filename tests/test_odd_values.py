@@ -9,8 +9,9 @@ from larkspur.functions.json import is_json_object
 from larkspur.functions.net import ipv4_to_long
 from larkspur.operators.aggregates import rating_summary
 from larkspur.operators.joins import range_join, range_lookup
-from larkspur.operators.parsing import (order_event_fields, parse_access_log, parse_hits, parse_ip_ranges, parse_ratings, parse_vectors,
-                                        parse_visits, reject_json_lines)
+from larkspur.operators.parsing import (access_time, order_event_fields, parse_access_log, parse_hits, parse_ip_ranges, parse_ratings,
+                                        parse_vectors, parse_visits, reject_json_lines)
+from larkspur.operators.windows import peaks, sessions
 from larkspur.plans import visits
 from larkspur.sources.files import read_exact_csv, write_exact_csv
 
@@ -106,3 +107,30 @@ def test_statement_over_a_view_equals_the_plain_report(spark, sf001):
     assert sorted(map(tuple, visits.teacher_visit_share(spark, sf001).collect())) == sorted(map(tuple, plain.collect()))
     assert visits.teacher_visit_share(spark, sf001, "SELECT count(line_no) AS n FROM visits").first().n == visits.visit_parse(spark, sf001).count()
     assert not spark.catalog.tableExists("visits")
+
+
+def test_sessions_end_after_a_longer_pause(spark):
+    times = [0, 0, 1800, 3601, 90_000]
+    events = spark.createDataFrame([("a", at, 1) for at in times] + [("b", 5, 1), (None, 5, 1), (None, 9, 1)], "ip string, at long, n long").withColumn(
+        "at", F.timestamp_seconds("at"))
+    found = sessions(events, "ip", "at", "30 minutes", "n").select("ip", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "n")
+    assert {tuple(row) for row in found.collect()} == {("a", 0, 1800, 3), ("a", 3601, 3601, 1), ("a", 90_000, 90_000, 1), ("b", 5, 5, 1), (None, 5, 9, 2)}
+
+
+@pytest.mark.parametrize("span", [1, 60, 5000])
+def test_peaks_equal_counting_from_every_event(spark, span):
+    draw = random.Random(span)
+    events = [(draw.choice("ab"), draw.choice([draw.randrange(20_000), 3590 + draw.randrange(20)])) for _ in range(400)]
+    frame = spark.createDataFrame(events, "ip string, at long").withColumn("at", F.timestamp_seconds("at"))
+    found = {row.ip: (row.requests, row.peak, row.s) for row in peaks(frame, "ip", "at", span).withColumn("s", F.unix_seconds("peak_start")).collect()}
+    for ip in "ab":
+        times = [at for who, at in events if who == ip]
+        counts = {at: sum(at <= other < at + span for other in times) for at in times}
+        top = max(counts.values())
+        assert found[ip] == (len(times), top, min(at for at in counts if counts[at] == top))
+
+
+def test_written_zone_offsets_are_applied(spark):
+    rows = spark.createDataFrame([("[01/Mar/2026:08:00:00", "+0800]"), ("[28/Feb/2026:20:30:00", "-0330]"), ("[31/Feb/2026:20:30:00", "+0000]"),
+                                  ("[01/Mar/2026:00:00:00", "UTC]")], "time_text string, zone_text string")
+    assert [row[0] for row in rows.select(F.unix_seconds(access_time())).collect()] == [1772323200, 1772323200, None, None]

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from larkspur.plans import devices, eventtime, geo, learning, measures, messages, ratings, staff, textfeatures, visits, weblog
+from larkspur.plans import devices, eventtime, geo, learning, measures, messages, quarantine, ratings, staff, textfeatures, visits, weblog
 from tests.conftest import data_dir
 from tests.oracle import compare
 
@@ -17,6 +17,12 @@ CASES = [
     (weblog.page_view_stats, weblog.PAGE_VIEW_STATS_SQL),
     (weblog.top_referrers, weblog.TOP_REFERRERS_SQL),
     (weblog.daily_unique_visitors, weblog.DAILY_UNIQUE_VISITORS_SQL),
+    (weblog.visitor_sessions, weblog.VISITOR_SESSIONS_SQL),
+    (weblog.request_bursts, weblog.REQUEST_BURSTS_SQL),
+    (weblog.referrer_hosts, weblog.REFERRER_HOSTS_SQL),
+    (messages.latest_order_state, messages.LATEST_ORDER_STATE_SQL),
+    (quarantine.rejected_lines, quarantine.REJECTED_LINES_SQL),
+    (visits.teacher_visit_share, visits.TEACHER_VISIT_SHARE_SQL),
     (visits.visit_parse, visits.VISIT_PARSE_SQL),
     (visits.top_teacher, visits.TOP_TEACHER_SQL),
     (visits.top_teacher_per_subject, visits.TOP_TEACHER_PER_SUBJECT_SQL),
