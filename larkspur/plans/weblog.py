@@ -108,7 +108,7 @@ _TIMED = f"""
 WITH t AS (SELECT line_no, {trim('value')} AS v FROM access_lines),
 p AS (SELECT line_no, {jsplit('v', ' ')} AS p FROM t),
 d AS (SELECT p[1] AS ip, p[7] AS url, p[5] AS z, try_strptime(substr(p[4], 2), '%d/%b/%Y:%H:%M:%S') AS lt
-      FROM p WHERE len(p) >= 12 AND starts_with(p[4], '[') AND regexp_matches(p[5], '^[+-][0-9]{{4}}\]$')),
+      FROM p WHERE len(p) >= 12 AND starts_with(p[4], '[') AND regexp_matches(p[5], '^[+-][0-9]{{4}}\\]$')),
 r AS (SELECT ip, url, timezone('UTC', lt) - to_minutes(CAST((CASE WHEN z[1] = '-' THEN -1 ELSE 1 END)
              * (CAST(substr(z, 2, 2) AS INTEGER) * 60 + CAST(substr(z, 4, 2) AS INTEGER)) AS INTEGER)) AS moment FROM d WHERE lt IS NOT NULL)
 """

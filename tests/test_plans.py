@@ -47,8 +47,8 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 
 def test_scans_read_only_the_columns_they_use(spark, sf001):
     from larkspur.plans import devices, visits
-    for df, schema in ((weblog.daily_unique_visitors(spark, sf001), "ReadSchema: struct<line_no:bigint,value:string>"),
-                       (visits.distinct_subjects(spark, sf001), "ReadSchema: struct<line_no:bigint,value:string>"),
-                       (devices.device_stats(spark, sf001), "ReadSchema: struct<line_no:bigint,value:string>"),
+    for df, schema in ((weblog.daily_unique_visitors(spark, sf001), "ReadSchema: struct<value:string>"),
+                       (visits.distinct_subjects(spark, sf001), "ReadSchema: struct<value:string>"),
+                       (devices.device_stats(spark, sf001), "ReadSchema: struct<value:string>"),
                        (messages.offset_summary(spark, sf001), "ReadSchema: struct<topic:string,partition:int,offset:bigint>")):
         assert schema in plan(df)
