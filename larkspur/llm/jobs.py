@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -57,8 +58,11 @@ def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace personal data in every document; ``larkspur.surrogate.key`` holds the secret key."""
-    key = spark.conf.get("larkspur.surrogate.key", "larkspur")
+    """Replace personal data in every document.
+
+    ``larkspur.surrogate.key`` holds the secret key. Without it each run draws one of its own, and its surrogates differ from all others.
+    """
+    key = spark.conf.get("larkspur.surrogate.key", None) or secrets.token_hex(32)
     return surrogates.replace_personal_data(load(spark, folder, "documents"), key)
 
 
