@@ -1,9 +1,10 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 A term is a word or the start of a word, so that inflected insults share a feature. Terms that
-tell toxic from clean labelled texts are selected by a chi-square test. The machine then learns
-a weight for each term and a short vector for each term whose products score pairs of terms,
-such as an insult next to the mention of a group, that no sum of single weights can express.
+tell toxic from clean labelled texts are selected by a chi-square test, and so are pairs of common
+words that do so only together. The machine then learns a weight for each term and a short vector
+for each term whose products score pairs of terms, such as an insult next to the mention of a
+group, that no sum of single weights can express.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from larkspur.llm import words
+from larkspur.session import cut_lineage
 
 STEMS = (4, 5)
 
@@ -45,7 +47,7 @@ def _raw(bias, weights, vectors, items, rows, count):
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Term hashes of all words with their rows: the word itself and its first four and five bytes."""
+    """Term hashes of all words with their rows: the words themselves, then their first four and their first five bytes."""
     found = words.read(texts)
     kinds = [found.hashes] + [found.heads(size) + np.uint64(size) for size in STEMS]
     return np.concatenate(kinds), np.tile(found.rows, len(kinds))
@@ -59,10 +61,11 @@ def _pairs(items: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray,
 
 def _count_terms(piece: pa.RecordBatch) -> pa.RecordBatch:
     terms, rows = _terms(piece["text"])
+    whole = terms[:len(terms) // (1 + len(STEMS))]
     terms, place = np.unique(terms, return_inverse=True)
     items, rows = _pairs(place, rows, len(terms))
     toxic = piece["toxic"].to_numpy(zero_copy_only=False)[rows]
-    return pa.record_batch({"term": terms.view(np.int64), "texts": np.bincount(items, minlength=len(terms)),
+    return pa.record_batch({"term": terms.view(np.int64), "word": np.isin(terms, whole), "texts": np.bincount(items, minlength=len(terms)),
                             "hits": np.bincount(items, toxic, len(terms)).astype(np.int64)})
 
 
@@ -77,10 +80,51 @@ def _known(terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _pairs(place[hit], rows[maybe][hit], len(terms))
 
 
+def _hashes(counts: DataFrame) -> np.ndarray:
+    return np.sort(np.array([row.term for row in counts.select("term").collect()], np.int64).view(np.uint64))
+
+
+def interacting(labelled: DataFrame, common: np.ndarray, min_chi_square: float, max_pairs: int = 256, min_expected: float = 5.0) -> np.ndarray:
+    """Those of the ``common`` words that tell toxic texts only together with another one.
+
+    The toxic shares of texts with both, one or none of two words are compared: a pair counts where
+    they do not add up. Each text is sent as one bit for each word, so that the sample stays small.
+    """
+    if not len(common):
+        return common
+
+    def present(piece: pa.RecordBatch) -> pa.RecordBatch:
+        table = np.zeros((piece.num_rows, len(common)), bool)
+        items, rows = _known(common, piece["text"])
+        table[rows, items] = True
+        return pa.record_batch({"toxic": piece["toxic"], "bits": pa.array([row.tobytes() for row in np.packbits(table, axis=1)], pa.binary())})
+
+    sample = labelled.mapInArrow(words.per_slice("text", present), "toxic int, bits binary").toArrow()
+    toxic, both, hits = sample["toxic"].to_numpy(), 0, 0
+    for start in range(0, len(toxic), 4096):
+        bits = np.frombuffer(b"".join(sample["bits"].slice(start, 4096).to_pylist()), np.uint8)
+        table = np.unpackbits(bits.reshape(-1, -(-len(common) // 8)), axis=1, count=len(common)).astype(np.float32)
+        bad = table[toxic[start:start + 4096] == 1]
+        both, hits = both + table.T @ table, hits + bad.T @ bad
+    share, pairs = toxic.mean(), []
+    for one in range(len(common) - 1):
+        texts, bad = both[one, one + 1:], hits[one, one + 1:]
+        seen, seen_bad = both.diagonal()[one + 1:], hits.diagonal()[one + 1:]
+        cells = np.stack([texts, both[one, one] - texts, seen - texts, len(toxic) - both[one, one] - seen + texts])
+        counts = np.stack([bad, hits[one, one] - bad, seen_bad - bad, toxic.sum() - hits[one, one] - seen_bad + bad])
+        enough = np.flatnonzero(cells.min(0) * min(share, 1 - share) >= min_expected)
+        shares = counts[:, enough] / cells[:, enough]
+        chi = (shares[0] - shares[1] - shares[2] + shares[3]) ** 2 / (share * (1 - share) * (1 / cells[:, enough]).sum(0))
+        pairs += [(-value, one, one + 1 + other) for value, other in zip(chi.tolist(), enough.tolist()) if value >= min_chi_square]
+    return common[np.unique([place for _, *pair in sorted(pairs)[:max_pairs] for place in pair]).astype(int)]
+
+
 def fit(labelled: DataFrame, max_terms: int = 4096, min_texts: int = 5, min_chi_square: float = 30.0,
-        factors: int = 8, steps: int = 400) -> Machine:
+        factors: int = 8, steps: int = 400, max_common: int = 2048) -> Machine:
     """Fit on a bounded frame of ``text`` and ``toxic`` (0 or 1); see ``labelled_sample``.
 
+    Terms that tell toxic texts alone are taken first; of the ``max_common`` words whose presence
+    varies most, those that do so in pairs are added.
     Rows with a null label must be gone; without any row, or with one class only, the machine
     has no terms and scores every text alike.
     """
@@ -90,14 +134,15 @@ def fit(labelled: DataFrame, max_terms: int = 4096, min_texts: int = 5, min_chi_
     nothing = Machine(np.zeros(0, np.uint64), float(np.log((positive + 1) / (n - positive + 1))), np.zeros(0), np.zeros((0, factors)))
     if not 0 < positive < n:
         return nothing
-    counts = (labelled.mapInArrow(words.per_slice("text", _count_terms), "term long, texts long, hits long")
-              .groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("hits").alias("hits")))
+    counts = (labelled.mapInArrow(words.per_slice("text", _count_terms), "term long, word boolean, texts long, hits long")
+              .groupBy("term").agg(F.max("word").alias("word"), F.sum("texts").alias("texts"), F.sum("hits").alias("hits")))
     seen, hits = F.col("texts").cast("double"), F.col("hits").cast("double")
     excess = hits - seen * (positive / n)
-    chosen = (counts.where(seen >= min_texts).where(seen < n)
-              .withColumn("chi", excess * excess / (seen * (positive / n) * (1 - positive / n) * (1 - seen / n)))
+    counts = cut_lineage(counts.where(seen >= min_texts).where(seen < n))
+    chosen = (counts.withColumn("chi", excess * excess / (seen * (positive / n) * (1 - positive / n) * (1 - seen / n)))
               .where(F.col("chi") >= min_chi_square).orderBy(F.desc("chi"), "term").limit(max_terms))
-    terms = np.sort(np.array([row.term for row in chosen.select("term").collect()], np.int64).view(np.uint64))
+    common = counts.where("word").orderBy(F.desc(F.least(seen, n - seen)), "term").limit(max_common)
+    terms = np.union1d(_hashes(chosen), interacting(labelled, _hashes(common), min_chi_square))
     if not len(terms):
         return nothing
 

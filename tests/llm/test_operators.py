@@ -250,3 +250,14 @@ def test_lines_connect_as_by_brute_force():
         if near:
             expected[row] = min(expected.get(other, other) for other in near)
     assert expected and {pair["id"]: pair["root"] for pair in found} == expected
+
+
+@pytest.mark.parametrize("toxic", [lambda one, other: one != other, lambda one, other: one and other])
+def test_toxicity_that_only_two_words_together_show(spark, words, toxic):
+    """Made-up texts; in the first case each of the two words is as frequent in toxic texts as in others."""
+    draw = random.Random(10)
+    holds = [(draw.random() < 0.5, draw.random() < 0.5) for _ in range(4000)]
+    texts = [" ".join(draw.choices(words, k=20) + ["harbour"] * one + ["lantern"] * other) for one, other in holds]
+    labels = spark.createDataFrame([(n, int(toxic(*pair))) for n, pair in enumerate(holds)], "doc_id long, toxic int")
+    held = toxicity.toxicity_scores(documents(spark, texts), labels).where("held_out").collect()
+    assert sum(row.predicted == toxic(*holds[row.doc_id]) for row in held) >= 0.95 * len(held)
