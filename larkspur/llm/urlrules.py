@@ -43,11 +43,12 @@ def matches(places: DataFrame, rules: DataFrame) -> DataFrame:
 
     A rule fits its host and all hosts below it if the path starts with the rule's path. The
     longest rule wins; of equally long ones the one with the longer host, then the blocking one.
+    Hosts and paths are only cut to the lengths that rules have, so that the longest address costs
+    no more than others.
     """
     sizes = [row.size for row in rules.select(F.length("rule_path").alias("size")).distinct().collect()]
-    labels = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda start: F.array_join(F.slice(labels, start, F.size(labels)), "."))
+    depths = [row.depth for row in rules.select(F.size(F.split("rule_host", r"\.")).alias("depth")).distinct().collect()]
+    hosts = F.array_distinct(F.array(*[F.substring_index("host", ".", -depth) for depth in depths or [1]]))
     starts = F.array_distinct(F.transform(F.filter(F.array(*map(F.lit, sizes)), lambda size: size <= F.length("path")),
                                           lambda size: F.substring(F.col("path"), F.lit(1), size)))
     expressions = (places.select("host", "path").distinct()
@@ -66,7 +67,8 @@ def matches(places: DataFrame, rules: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: DataFrame | None = None, default: str = "allow") -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every page.
 
-    Without a fitting rule, ``rule`` is null and the verdict is ``default``. Repeated rows stay.
+    Without a fitting rule, ``rule`` is null and the verdict is ``default``. Repeated rows stay; an
+    empty table gives an empty result.
     """
     if rules is None:
         rules = rule_table(pages.sparkSession, RULES)
