@@ -1,8 +1,7 @@
 """Exact duplicates by progressive refinement: length, then a hash of the start, then the full hash.
 
-Each step drops the texts that the step before proved unique, so whole texts are hashed only where
-a copy is still possible. Repeated lengths and starts are kept as flags of a fixed number of slots;
-two different values in one slot merely let a text reach the next step.
+Each step drops the texts that the step before proved unique, so that full hashes are compared only
+where a copy is still possible.
 """
 
 from __future__ import annotations
@@ -11,39 +10,35 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from larkspur.session import cut_lineage
 
-LENGTH_SLOTS = 1 << 16
-START_SLOTS = 1 << 18
-
 
 def without_space(text: Column) -> Column:
     """The text without its ASCII white space; null counts as empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", "")
 
 
-def _repeated(rows: DataFrame, slot: str) -> DataFrame:
-    """The slots that more than one row falls into; their number is bounded by the number of slots."""
-    return F.broadcast(rows.groupBy(slot).count().where("count > 1").select(slot))
+def fingerprints(documents: DataFrame, start: int = 64) -> DataFrame:
+    """Length, hash of the first ``start`` characters and SHA-256 of each text without its white space.
 
+    ``rank`` orders the rows of a group: the longest original text first, then the smallest id; null
+    ids come last. ``place`` tells repeated rows apart. Each text is read once.
+    """
+    plain = documents.select("doc_id", _rank(), F.monotonically_increasing_id().alias("place"), without_space(F.col("text")).alias("plain"))
+    return cut_lineage(plain.select("doc_id", "rank", "place", F.length("plain").alias("length"),
+                                    F.xxhash64(F.substring("plain", 1, start)).alias("start"), F.sha2("plain", 256).alias("digest")))
 
-def possible_copies(documents: DataFrame, start: int = 64) -> DataFrame:
-    """Rows whose length and first ``start`` characters occur elsewhere, with ``plain`` text."""
-    rows = (documents.select("doc_id", "text", without_space(F.col("text")).alias("plain"))
-            .withColumn("length_slot", F.length("plain") % LENGTH_SLOTS))
-    rows = rows.join(_repeated(rows, "length_slot"), "length_slot")
-    rows = rows.withColumn("start_slot", F.pmod(F.xxhash64(F.length("plain"), F.substring("plain", 1, start)), F.lit(START_SLOTS)))
-    return rows.join(_repeated(rows, "start_slot"), "start_slot").select("doc_id", "text", "plain")
 
+def possible_copies(prints: DataFrame) -> DataFrame:
+    """The fingerprints whose length, and then whose length and start, occur more than once."""
+    for keys in (["length"], ["length", "start"]):
+        repeated = prints.groupBy(*keys).agg(F.count("*").alias("rows")).where("rows > 1").select(*keys)
+        prints = prints.join(repeated, keys, "left_semi")
+    return prints
 
-def copy_groups(documents: DataFrame) -> DataFrame:
-    """Groups of two or more rows with equal text but for white space.
 
-    Returns ``digest`` (SHA-256 of the text without white space), ``group_size`` and ``keep``: the
-    code points (negated) and id of the row that stays, the longest original text and then the
-    smallest id; null ids come last.
-    """
-    return (possible_copies(documents)
-            .select(F.sha2("plain", 256).alias("digest"), _rank())
-            .groupBy("digest").agg(F.count("*").alias("group_size"), F.min("rank").alias("keep"))
+def copy_groups(prints: DataFrame) -> DataFrame:
+    """``digest``, ``group_size`` and ``first`` (rank and place of the row that stays) of each group of copies."""
+    return (possible_copies(prints).groupBy("digest")
+            .agg(F.count("*").alias("group_size"), F.min(F.struct("rank", "place")).alias("first"))
             .where("group_size > 1"))
 
 
@@ -57,16 +52,11 @@ def mark_copies(documents: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``. Rows that repeat
     with the same id and text are told apart by their place, so that exactly one of a group stays.
-    Null texts count as empty, and all empty texts are copies of each other.
+    Null texts count as empty, and all empty texts are copies of each other. An empty table gives an
+    empty result.
     """
-    rows = cut_lineage(documents.select(
-        "doc_id", F.sha2(without_space(F.col("text")), 256).alias("digest"), _rank(),
-        F.monotonically_increasing_id().alias("place")))
-    groups = copy_groups(documents)
-    first = (rows.join(groups, (rows.digest == groups.digest) & rows["rank"].eqNullSafe(groups.keep), "left_semi")
-             .groupBy("digest").agg(F.min("place").alias("first")))
-    found = groups.join(first, "digest").withColumnRenamed("digest", "text_sha256")
-    return rows.withColumnRenamed("digest", "text_sha256").join(found, "text_sha256", "left").select(
-        "doc_id", F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
+    prints = fingerprints(documents)
+    return prints.join(copy_groups(prints), "digest", "left").select(
+        "doc_id", F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.rank.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("place") == F.col("first"), F.lit(True)).alias("kept"), "text_sha256")
+        F.coalesce(F.col("place") == F.col("first.place"), F.lit(True)).alias("kept"), F.col("digest").alias("text_sha256"))
