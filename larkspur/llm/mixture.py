@@ -36,6 +36,11 @@ def labelled_domains(documents: DataFrame, labels: DataFrame, domains: list[str]
             .select(_text(), (place - 1).cast("double").alias("domain")).where("domain >= 0"))
 
 
+def _draw() -> Column:
+    """Identity of a row, from which its rounding is drawn; null texts count as empty."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("draw")
+
+
 def _text() -> Column:
     return F.coalesce("text", F.lit("")).alias("text")
 
@@ -56,7 +61,7 @@ def posteriors(documents: DataFrame, model: PipelineModel, domains: list[str]) -
     shares = F.array(*[F.coalesce(F.get(found, F.lit(place)), F.lit(0.0)) for place in range(len(domains))])
     return (model.transform(documents.select("doc_id", _text()))
             .select("doc_id", F.size("words").cast("long").alias("tokens"), shares.alias("shares"),
-                    F.xxhash64("doc_id", "text").alias("draw")))
+                    _draw()))
 
 
 def _product(step: list[float]) -> Column:
@@ -105,7 +110,7 @@ def mixing_rates(documents: DataFrame, labels: DataFrame, targets: dict[str, flo
     if labelled.select("domain").distinct().count() < 2:
         rows, steps = documents.select("doc_id", F.size(F.split(F.trim(_text()), r"\s+")).cast("long").alias("tokens"),
                                        F.array(*[F.lit(0.0)] * len(targets)).alias("shares"),
-                                       F.xxhash64("doc_id", "text").alias("draw")), []
+                                       _draw()), []
     else:
         rows = cut_lineage(posteriors(documents, fit_domains(labelled), list(targets)))
         steps = fit_rates(rows, list(targets.values()))
@@ -117,7 +122,5 @@ def mixing_rates(documents: DataFrame, labels: DataFrame, targets: dict[str, flo
 def mix(documents: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
     """The documents repeated or left out by their rates, with unchanged columns."""
     chosen = mixing_rates(documents, labels, targets).where("copies > 0").groupBy("draw").agg(F.max("copies").alias("copies"))
-    key, copies = "_draw", "_copies"
-    return (documents.withColumn(key, F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
-            .join(chosen.withColumnsRenamed({"draw": key, "copies": copies}), key)
-            .withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*documents.columns))
+    rows = documents.select(F.struct("*").alias("row"), _draw())
+    return rows.join(chosen, "draw").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
