@@ -19,11 +19,14 @@ from larkspur.session import cut_lineage
 #: Kinds of personal data and their patterns, the more specific first. A secret goes before what it may
 #: contain and reaches to its end; masks without letters and digits are none.
 PATTERNS = {
-    "secret": r"(?<=password=)(?=[^\s]*[\p{L}\p{N}])[^\s]{4,}|(?<=token = \")(?=[^\"\s]*[\p{L}\p{N}])[^\"\s]{8,}",
+    "secret": r"(?<=password=)(?=[^\s]*[\p{L}\p{N}])[^\s]{4,}|(?<=token = \")(?=[^\"\s]*[\p{L}\p{N}])[^\"\s]{8,}"
+              r"|(?<=[=:\"' ])(?=[^\s\"',;]{0,99}\d)(?<=(?i:(?:api|secret|access|auth|private)[_-]?(?:key|token)|passwd|pwd)[\"']? ?[=:] ?[\"']?)"
+              r"[^\s\"',;]{8,}"
+              r"|(?<![\p{L}\p{N}])(?:gh[opsu]_\w{36,}|sk-[\w-]{20,}|xox[abprs]-[\w-]{10,}|eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]+)",
     "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]{1,190}\.[A-Za-z]{2,24}",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
-    "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "card": r"(?<!\d)\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,4}(?!\d)",
+    "address": r"(?=\d)(?<![\d.vV])(?<!(?i:version|release) )(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
+    "card": r"(?<!\d)[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,4}(?!\d)",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "key": r"(?<![A-Z0-9])AKIA[A-Z0-9]{16}(?![A-Z0-9])",
     "name": r"(?<=\b(?:Mr|Mrs|Ms|Herr|Frau|Mme|Sra|Sr)\.? )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
@@ -55,6 +58,15 @@ def kind(value: Column) -> Column:
     return F.coalesce(*tests, F.when(value.rlike(r"^\p{Lu}\p{Ll}+$"), F.lit("name")), F.lit("secret"))
 
 
+def checked(value: Column) -> Column:
+    """Whether a found value is what its pattern stands for: the digits of a card end in a check digit."""
+    digits = F.reverse(F.split(F.regexp_replace(value, "[ -]", ""), ""))
+    parts = F.transform(digits, lambda digit, place: F.when(place % 2 == 0, digit.cast("int")).otherwise(
+        digit.cast("int") * 2 - F.when(digit > "4", 9).otherwise(0)))
+    total = F.aggregate(parts, F.lit(0), lambda total, part: total + part)
+    return F.when(value.rlike(f"^(?:{PATTERNS['card']})$"), total % 10 == 0).otherwise(True)
+
+
 def _turned(letter: Column, place: Column, seed: Column) -> Column:
     """Another letter of the same alphabet, chosen by the seed and the place."""
     draw = F.xxhash64(seed, place)
@@ -114,18 +126,19 @@ def surrogate_table(values: DataFrame, key: str, max_attempts: int = 20) -> Data
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """The documents with surrogates in ``text``; other columns and clean texts stay as they are.
 
-    Equal texts are worked on once. Null texts stay null.
+    Equal texts are worked on once. Null texts stay null; an empty table gives an empty result.
     """
     found = cut_lineage(documents.select("text").where(F.col("text").rlike(ANY)).select(
-        F.sha2("text", 256).alias("_digest"),
+        F.sha2("text", 256).alias("digest"),
         F.regexp_extract_all("text", F.concat(F.lit("("), personal(F.col("text")), F.lit(")")), F.lit(1)).alias("values"))
-        .dropDuplicates(["_digest"]))
-    mentions = found.select("_digest", F.posexplode("values").alias("place", "value"))
-    table = surrogate_table(mentions, key)
-    replaced = (mentions.join(table, "value").groupBy("_digest")
-                .agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("_found")))
-    between = F.split("text", personal(F.col("text")), -1)
+        .dropDuplicates(["digest"]))
+    mentions = found.select("digest", F.posexplode("values").alias("place", "value"))
+    table = surrogate_table(mentions.where(checked(F.col("value"))), key)
+    replaced = (mentions.join(table, "value", "left").groupBy("digest")
+                .agg(F.array_sort(F.collect_list(F.struct("place", F.coalesce("surrogate", "value").alias("surrogate")))).alias("found")))
+    between = F.split("row.text", personal(F.col("row.text")), -1)
     text = F.array_join(F.transform(between, lambda part, place: F.concat(
-        part, F.coalesce(F.get(F.col("_found.surrogate"), place), F.lit("")))), "")
-    joined = documents.withColumn("_digest", F.sha2("text", 256)).join(replaced, "_digest", "left")
-    return joined.withColumn("text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(text)).select(*documents.columns)
+        part, F.coalesce(F.get(F.col("found.surrogate"), place), F.lit("")))), "")
+    joined = documents.select(F.struct("*").alias("row"), F.sha2("text", 256).alias("digest")).join(replaced, "digest", "left")
+    return joined.select(*[F.when(F.col("found").isNull(), F.col("row.text")).otherwise(text).alias(name) if name == "text"
+                           else F.col("row").getField(name).alias(name) for name in documents.columns])
