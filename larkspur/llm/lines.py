@@ -158,11 +158,14 @@ def mark_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Every line that is not blank, and whether it stays.
 
     Returns ``doc_id``, ``line_no`` (from 0), ``group`` and ``kept``. Of equal and similar lines the
-    one in the smallest id, then earliest, stays; null ids come last. Null and empty texts have none.
+    one in the smallest id, then earliest, stays, also where whole rows repeat; null ids come last.
+    Null and empty texts and an empty table have none.
     """
-    lines = (documents.select("doc_id", F.xxhash64("doc_id", "text").alias("record"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .where("trim(line) <> ''").select("doc_id", "record", "line_no", _line_id().alias("id")))
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "record", "line_no")
+    lines = cut_lineage(
+        documents.select("doc_id", F.xxhash64("doc_id", "text").alias("record"), F.monotonically_increasing_id().alias("row"),
+                         F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where("trim(line) <> ''").select("doc_id", "record", "row", "line_no", _line_id().alias("id")))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "record", "row", "line_no")
     groups = line_groups(documents, threshold).withColumnsRenamed({"node": "id", "component": "group"})
     firsts = cut_lineage(lines.groupBy("id").agg(F.min(place).alias("first")).join(groups, "id", "left")
                          .withColumn("group", F.coalesce("group", "id")))

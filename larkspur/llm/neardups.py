@@ -81,7 +81,7 @@ def _sketch(piece: pa.RecordBatch) -> pa.RecordBatch:
     cuts = np.searchsorted(rows, np.arange(piece.num_rows + 1)) * 4
     has = np.bincount(filled, minlength=piece.num_rows)
     return pa.record_batch({
-        "doc_id": piece["doc_id"], "record": piece["record"],
+        "doc_id": piece["doc_id"], "record": piece["record"], "place": piece["place"],
         "key": pa.array([f"{high:016x}{low:016x}" for high, low in keys.tolist()]),
         "node": keys[:, 0].view(np.int64),
         "shingles": pa.array([data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary()),
@@ -195,12 +195,13 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``class_id`` (smallest id of the group), ``links`` (other texts similar to
     this one), ``copies`` (rows with the same n-gram set, this one included), ``kept`` (one row of
-    each group) and ``record``. Texts without any word, null ones too, count as copies of each other.
+    each group, also of repeated rows) and ``record``. Texts without any word, null ones too, count as
+    copies of each other. An empty table gives an empty result.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    rows = _stored(documents.select("doc_id", "text", record_hash().alias("record")).mapInArrow(
+    rows = _stored(documents.select("doc_id", "text", record_hash().alias("record"), F.monotonically_increasing_id().alias("place")).mapInArrow(
         words.per_slice("text", _sketch),
-        f"doc_id {kind}, record long, key string, node long, shingles binary, bands array<long>"), "sketches")
+        f"doc_id {kind}, record long, place long, key string, node long, shingles binary, bands array<long>"), "sketches")
     banded = rows.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     groups = connected_components(banded.join(shared, "band").where("node > least").select("node", "least"))
@@ -214,22 +215,22 @@ def near_copies(documents: DataFrame) -> DataFrame:
     found = _stored(meeting.groupBy("component", "one", "other").applyInArrow(_compare, "key string, links long, root string"), "links")
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
     classes = connected_components(found.select("key", "root")).withColumnsRenamed({"node": "key", "component": "root"})
-    return _with_classes(rows.select("doc_id", "record", "key"), links.join(classes, "key"))
+    return _with_classes(rows.select("doc_id", "record", "place", "key"), links.join(classes, "key"))
 
 
 def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "record")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "record", "place")
     texts = (rows.groupBy("key").agg(F.count("*").alias("copies"), F.min(rank).alias("first"))
              .join(classes, "key", "left").withColumn("root", F.coalesce("root", "key")))
     kept = texts.groupBy("root").agg(F.min("first").alias("kept"))
     texts = texts.join(kept, "root").select("key", "copies", F.coalesce("links", F.lit(0)).alias("links"), "kept")
     return rows.join(texts, "key").select(
         "doc_id", F.col("kept.doc_id").alias("class_id"), "links", "copies",
-        (F.col("record") == F.col("kept.record")).alias("kept"), "record")
+        (F.col("place") == F.col("kept.place")).alias("kept"), "record")
 
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
     """The documents with one row of each group, the one with the smallest id; columns stay the same."""
-    kept = near_copies(documents).where("kept").select(F.col("record").alias("_record")).distinct()
-    return (documents.withColumn("_record", record_hash()).join(kept, "_record", "left_semi")
-            .dropDuplicates(["_record"]).drop("_record"))
+    kept = near_copies(documents).where("kept").select("record").distinct()
+    rows = documents.select(F.struct("*").alias("row"), record_hash().alias("record"))
+    return rows.join(kept, "record", "left_semi").dropDuplicates(["record"]).select("row.*")

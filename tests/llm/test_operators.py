@@ -261,3 +261,51 @@ def test_toxicity_that_only_two_words_together_show(spark, words, toxic):
     labels = spark.createDataFrame([(n, int(toxic(*pair))) for n, pair in enumerate(holds)], "doc_id long, toxic int")
     held = toxicity.toxicity_scores(documents(spark, texts), labels).where("held_out").collect()
     assert sum(row.predicted == toxic(*holds[row.doc_id]) for row in held) >= 0.95 * len(held)
+
+
+def test_numbers_that_are_no_personal_data_stay(spark):
+    """Made-up numbers: a time, versions, a serial number without a check digit, and a card number with one."""
+    plain = "at 1700000000000 version 1.2.3.4 or v2.0.0.1 part 4111111111111112"
+    texts = replaced(spark, [plain, "card 4111 1111 1111 1111 end"])
+    assert texts[0] == plain and "1111 1111" not in texts[1] and texts[1].endswith(" end")
+
+
+def test_secrets_of_common_formats_are_replaced(spark):
+    """Made-up credentials in the formats of settings files and well-known tokens."""
+    body = "q7Rw" * 10
+    forms = [f"api_key={body}", f'"secret-key": "{body}"', f"ACCESS_TOKEN: {body}", f"pwd='{body}'", f"ghp_{body}", f"sk-{body}", f"eyJ{body}.{body}.{body}"]
+    texts = replaced(spark, [f"set {form} end" for form in forms] + ["the api key: ask for it"])
+    assert not [text for text in texts if "q7Rw" in text] and texts[-1] == "the api key: ask for it"
+
+
+def test_repeated_rows_and_clashing_names(spark, words):
+    """One row of each group stays, and columns named like the operators' own come back unchanged."""
+    text = " ".join(words[:60])
+    names = ["_record", "record", "_digest", "digest", "_draw", "draw", "_copies", "copies", "row", "place", "found"]
+    rows = spark.createDataFrame([(1, text), (1, text), (2, text + " more"), (3, None), (4, "ann.lee@mail.example")], "doc_id long, text string")
+    rows = rows.select("*", F.lit("en").alias("lang"), F.lit("made-up").alias("source"), *[F.lit(name).alias(name) for name in names])
+    assert sorted(row.doc_id for row in neardups.near_copies(rows).where("kept").collect()) == [1, 3, 4]
+    assert sorted(row.doc_id for row in lines.mark_lines(rows).where("kept").collect()) == [1, 4]
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    for result in (neardups.drop_near_copies(rows), surrogates.replace_personal_data(rows, "k"), mixture.mix(rows, labels)):
+        assert result.columns == rows.columns
+        found = result.collect()
+        assert {row.doc_id for row in found} >= {1, 3, 4} and {row[4:] for row in found} == {tuple(names)}
+
+
+def test_addresses_with_very_many_parts(spark):
+    host = "a." * 30_000 + "example.org"
+    rows = urlrules.judge_urls(spark.createDataFrame([(1, f"http://{host}/es/x"), (2, f"http://{host}")], "page_id long, url string")).collect()
+    assert {row.page_id: row.verdict for row in rows} == {1: "block", 2: "allow"}
+
+
+def test_exact_copies_equal_brute_force(spark):
+    """Short made-up texts, so that many differ only in white space or share length and start."""
+    draw = random.Random(12)
+    texts = ["".join(draw.choices("ab \n", k=draw.randint(0, 6))) + draw.choice(["", "x" * 70, "x" * 69 + "y"]) for _ in range(500)]
+    groups = {}
+    for n, text in enumerate(texts):
+        groups.setdefault("".join(text.split()), []).append((-len(text), n))
+    rows = copies.mark_copies(documents(spark, texts)).collect()
+    expected = {n: (min(group)[1], len(group), n == min(group)[1]) for group in groups.values() for _, n in group}
+    assert {row.doc_id: (row.keep_id, row.group_size, row.kept) for row in rows} == expected
