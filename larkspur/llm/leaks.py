@@ -89,22 +89,21 @@ def passages(rows: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> tuple[
     return sums[keep], rows[cuts[keep]], cuts[keep]
 
 
-def latent_space(documents: DataFrame, size: int = 64, rounds: int = 2) -> Space:
+def latent_space(documents: DataFrame, size: int = 64, spare: int = 16) -> Space:
     """Randomised decomposition of the TF-IDF passages of all documents, around their mean.
 
-    Each round multiplies the passages with a thin basis where they lie and turns the basis towards
-    their strongest directions. What all passages have in common would make any two of them look close.
+    The passages are multiplied once, where they lie, with a thin random basis of ``spare`` more columns
+    than directions are kept; the Nyström formula then gives the strongest directions without a second
+    reading. What all passages have in common would make any two of them look close.
     """
     rarity, _ = term_rarity(documents)
-    product = np.random.default_rng(5).normal(size=(TERMS, size + 8))
-    for _ in range(rounds):
-        basis = np.linalg.qr(product)[0].astype(np.float32)
-        product, mean = _multiply(documents, basis, rarity)
+    basis = np.linalg.qr(np.random.default_rng(5).normal(size=(TERMS, size + spare)))[0].astype(np.float32)
+    product, mean = _multiply(documents, basis, rarity)
     inner = basis.T @ product
     strength, turn = np.linalg.eigh((inner + inner.T) / 2)
-    best = np.argsort(-strength)[:size]
-    spread = np.sqrt(np.maximum(strength[best], 1e-6 * max(strength.max(), 1e-9)))
-    vectors = basis @ turn[:, best] / spread
+    sound = strength > 1e-6 * max(strength.max(), 1e-9)
+    directions, spread, _ = np.linalg.svd(product @ (turn[:, sound] / np.sqrt(strength[sound])), full_matrices=False)
+    vectors = directions[:, :size] / np.maximum(spread[:size], 1e-3 * spread.max(initial=1e-6))
     return Space((vectors * rarity[:, None]).astype(np.float32), rarity, (mean @ vectors).astype(np.float32))
 
 
@@ -159,9 +158,9 @@ def _scatter(total: np.ndarray, terms: np.ndarray, rows: np.ndarray, firsts: np.
     second = np.minimum(place + 1, len(cuts) - 1)
     follows = (second > place) & (rows[cuts[second]] == rows[firsts])
     halves[second[follows]] += sums[follows]
-    owners = np.repeat(np.arange(len(cuts)), np.diff(np.append(cuts, len(rows))))
-    for column, values in enumerate(np.ascontiguousarray(halves.T)):
-        total[:, column] += np.bincount(terms, values[owners], TERMS)
+    sizes = np.diff(np.append(cuts, len(rows)))
+    for column, values in enumerate(np.ascontiguousarray(halves.T, np.float64)):
+        total[:, column] += np.bincount(terms, np.repeat(values, sizes), TERMS)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
