@@ -54,8 +54,11 @@ def term_rarity(documents: DataFrame) -> tuple[np.ndarray, int]:
         for batch in batches:
             for piece in words.slices(batch, "text"):
                 found = words.read(piece["text"])
-                pairs = np.unique(found.rows * TERMS + _terms(found.hashes))
-                seen[:TERMS] += np.bincount(pairs % TERMS, minlength=TERMS)
+                terms = _terms(found.hashes)
+                order = np.argsort(terms.astype(np.uint16), kind="stable")
+                terms, rows = terms[order], found.rows[order]
+                first = np.append(True, (terms[1:] != terms[:-1]) | (rows[1:] != rows[:-1]))[:len(terms)]
+                seen[:TERMS] += np.bincount(terms[first], minlength=TERMS)
                 seen[TERMS] += piece.num_rows
         yield pa.record_batch({"term": np.arange(TERMS + 1), "texts": seen})
 
@@ -207,7 +210,8 @@ def _answered(found: words.Words, items: Items, count: int) -> tuple[np.ndarray,
     answers, owners = np.concatenate(items.answers), np.repeat(np.arange(len(sizes)), sizes)
     order = np.argsort(answers, kind="stable")
     answers, owners = answers[order], owners[order]
-    places = np.flatnonzero(np.isin(found.hashes, answers))
+    places = np.flatnonzero(np.isin(found.hashes >> np.uint64(44), answers >> np.uint64(44), kind="table"))
+    places = places[np.isin(found.hashes[places], answers)]
     begin = np.searchsorted(answers, found.hashes[places])
     repeats = np.searchsorted(answers, found.hashes[places], side="right") - begin
     entries = np.repeat(begin - np.cumsum(repeats) + repeats, repeats) + np.arange(repeats.sum())

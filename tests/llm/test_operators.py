@@ -96,6 +96,16 @@ def test_words_of_one_subject_are_close_in_the_latent_space(spark, words):
     assert close.diagonal().min() > 0.7 and np.abs(close - np.diag(close.diagonal())).max() < 0.5
 
 
+def test_term_rarity_equals_brute_force(spark, words):
+    draw = random.Random(13)
+    texts = [" ".join(draw.choices(words, k=draw.randint(0, 50))) for _ in range(80)]
+    rarity, count = leaks.term_rarity(documents(spark, texts))
+    seen = np.zeros(leaks.TERMS)
+    for text in texts:
+        seen[np.unique(leaks._terms(leaks.words.read(pa.array([text])).hashes))] += 1
+    assert count == 80 and np.allclose(rarity, np.log(81 / (seen + 1)))
+
+
 def test_reworded_items_of_every_length_are_found(spark, words):
     """Made-up items of 8 to 60 words, a quarter of them replaced by others, each inside a longer text."""
     draw = random.Random(9)
