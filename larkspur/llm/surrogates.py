@@ -22,7 +22,7 @@ PATTERNS = {
     "secret": r"(?<=password=)(?=[^\s]*[\p{L}\p{N}])[^\s]{4,}|(?<=token = \")(?=[^\"\s]*[\p{L}\p{N}])[^\"\s]{8,}"
               r"|(?<=[=:\"' ])(?=[^\s\"',;]{0,99}\d)(?<=(?i:(?:api|secret|access|auth|private)[_-]?(?:key|token)|passwd|pwd)[\"']? ?[=:] ?[\"']?)"
               r"[^\s\"',;]{8,}"
-              r"|(?<![\p{L}\p{N}])(?:gh[opsu]_\w{36,}|sk-[\w-]{20,}|xox[abprs]-[\w-]{10,}|eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]+)",
+              r"|(?=[egsx])(?<![\p{L}\p{N}])(?:gh[opsu]_\w{36,}|sk-[\w-]{20,}|xox[abprs]-[\w-]{10,}|eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]+)",
     "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]{1,190}\.[A-Za-z]{2,24}",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
     "address": r"(?=\d)(?<![\d.vV])(?<!(?i:version|release) )(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
