@@ -262,6 +262,15 @@ def test_lines_connect_as_by_brute_force():
     assert expected and {pair["id"]: pair["root"] for pair in found} == expected
 
 
+def test_one_call_compares_many_groups_of_lines_apart():
+    """Two small groups, and two blocks that meet; equal lines of different groups stay apart."""
+    text = "a line that only differs by what it ends with, "
+    rows = [(1, text + "so", 7, 7, 7), (2, text + "on", 7, 7, 7), (3, text + "so", 8, 8, 8), (4, "something else", 8, 8, 8),
+            (5, text + "so", 1, 1, 2), (6, text + "as", 2, 1, 2), (7, text + "to", 2, 1, 2)]
+    table = pa.table(dict(zip(("id", "line", "block", "one", "other"), map(list, zip(*rows)))))
+    assert {pair["id"]: pair["root"] for pair in lines._compare(0.8)(table).to_pylist()} == {2: 1, 6: 5, 7: 5}
+
+
 @pytest.mark.parametrize("toxic", [lambda one, other: one != other, lambda one, other: one and other])
 def test_toxicity_that_only_two_words_together_show(spark, words, toxic):
     """Made-up texts; in the first case each of the two words is as frequent in toxic texts as in others."""
