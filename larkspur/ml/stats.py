@@ -91,9 +91,12 @@ def dense_vector(cols: list[str]) -> Column:
 def sparse_to_dense(indices: str, values: str, size: int) -> Column:
     """A dense ``array<double>`` of length ``size`` from parallel index/value arrays
     (absent slots are 0)."""
-    idx, val = F.col(indices), F.col(values)
-    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                       lambda i: F.coalesce(F.get(val, F.array_position(idx, i).cast("int") - 1), F.lit(0.0)))
+    def fill(row: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(
+            F.get(row["values"], F.array_position(row["indices"], i).cast("int") - 1), F.lit(0.0)))
+    # As the one element of an array the row is read once. Otherwise Spark may parse its text again for each slot.
+    pair = F.struct(F.col(indices).alias("indices"), F.col(values).alias("values"))
+    return F.get(F.transform(F.array(pair), fill), 0)
 
 
 #: Copies of a row that are numbered together.

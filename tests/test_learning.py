@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larkspur.ml import features, stats
+from larkspur.operators.parsing import parse_libsvm
 from larkspur.plans import learning, measures
 
 
@@ -224,3 +225,13 @@ def test_forest_does_not_depend_on_the_layout(spark, sf001, tmp_path):
         measures.tables.load(spark, sf001, "sparse_lines").repartition(parts).write.parquet(str(tmp_path / str(parts) / "sparse_lines.parquet"))
     first, second = (sorted(map(tuple, learning.random_forest_classifier(spark, str(tmp_path / parts)).collect())) for parts in ("1", "7"))
     assert first == second
+
+
+def test_sparse_rows_are_parsed_once_for_all_slots(spark, capsys):
+    lines = spark.range(1).selectExpr("id AS line_no", "concat(id, ' 2:5 4:7 2:9') AS value")
+    dense = parse_libsvm(lines).select(stats.sparse_to_dense("indices", "values", 5).alias("v"))
+    assert dense.first().v == [0.0, 5.0, 0.0, 7.0, 0.0]
+    capsys.readouterr()
+    dense.explain()
+    lookups = capsys.readouterr().out.split("array_position(")[1:]
+    assert lookups and not any("split(" in lookup.split(")")[0] for lookup in lookups)
