@@ -85,6 +85,17 @@ def test_batch_word_count_per_batch_folders(spark, tmp_path):
     assert got == [(0, "a", 2), (0, "b", 1), (1, "B", 1), (1, "a", 1)]
 
 
+def test_a_small_batch_folder_gets_one_file(spark, tmp_path):
+    src, out = str(tmp_path / "src"), tmp_path / "out"
+    os.makedirs(src)
+    text = " ".join(f"word{number}" for number in range(50)).encode()
+    land(spark, src, "a", [(None, text, "words", 0, hour, T0 + dt.timedelta(hours=hour), 0) for hour in range(3)], time.time() - 100)
+    hour = lambda ts: F.floor((F.unix_seconds(ts) - int(T0.timestamp())) / 3600).cast("bigint")
+    jobs.batch_word_count(stream_record_files(spark, src), str(out), str(tmp_path / "ck"), hour).awaitTermination()
+    assert [len(list(out.glob(f"batch_id={number}/part=0/*.parquet"))) for number in range(3)] == [1, 1, 1]
+    assert jobs.read_word_counts(spark, str(out)).count() == 150
+
+
 def test_late_partition_and_split_hour_keep_every_word(spark, tmp_path):
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     os.makedirs(src)
