@@ -90,13 +90,25 @@ def dense_vector(cols: list[str]) -> Column:
 
 def sparse_to_dense(indices: str, values: str, size: int) -> Column:
     """A dense ``array<double>`` of length ``size`` from parallel index/value arrays
-    (absent slots are 0)."""
-    def fill(row: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(
-            F.get(row["values"], F.array_position(row["indices"], i).cast("int") - 1), F.lit(0.0)))
-    # As the one element of an array the row is read once. Otherwise Spark may parse its text again for each slot.
-    pair = F.struct(F.col(indices).alias("indices"), F.col(values).alias("values"))
-    return F.get(F.transform(F.array(pair), fill), 0)
+    (absent slots are 0; of repeated ones the first counts)."""
+    # As the one element of an array a value is computed once. Otherwise Spark may parse the row's text again at each use.
+    once = lambda value, use: F.get(F.transform(F.array(value), use), 0)
+
+    def entries(row: Column) -> Column:
+        pairs = F.transform(row["indices"], lambda slot, place: F.struct(
+            slot.alias("slot"), F.coalesce(F.get(row["values"], place), F.lit(0.0)).alias("value")))
+        return F.sort_array(F.filter(pairs, lambda pair, place: pair["slot"].between(0, size - 1)
+                                     & (F.array_position(row["indices"], pair["slot"]) == place + 1)))
+
+    def fill(held: Column) -> Column:
+        # The work follows the number of entries: the zeros between two of them are made in one step.
+        before = lambda place: F.coalesce(F.get(held, place - 1)["slot"], F.lit(-1))
+        zeros = lambda start, end: F.array_repeat(F.lit(0.0), end - start - 1)
+        filled = F.transform(held, lambda pair, place: F.concat(zeros(before(place), pair["slot"]), F.array(pair["value"])))
+        return F.concat(F.flatten(filled), zeros(before(F.size(held)), F.lit(size)))
+
+    row = F.struct(F.coalesce(indices, F.array().cast("array<int>")).alias("indices"), F.col(values).alias("values"))
+    return once(once(row, entries), fill)
 
 
 #: Copies of a row that are numbered together.

@@ -22,18 +22,19 @@ from larkspur.session import cut_lineage, fresh_folder
 
 
 #: Training rows in one partition.
-PART_ROWS = 50_000
+PART_ROWS = 20_000
 
 
-def _split(df: DataFrame, seed: int = SEED, key: str | None = None) -> tuple[DataFrame, DataFrame]:
+def _split(df: DataFrame, seed: int = SEED, key: str | None = None, prepare=None) -> tuple[DataFrame, DataFrame]:
     """Seeded 0.8/0.2 split, checkpointed to the shared folder: every fit and score after it
     reads the same rows, and a lost executor recomputes from the checkpoint, not the parse.
 
     Trees draw their samples partition by partition. Rows are therefore dealt and sorted by their id (the ``key`` or first
-    column), in as many parts as their number asks for, so that a model doesn't depend on files or cores."""
+    column), in as many parts as their number asks for, so that a model doesn't depend on files or cores. ``prepare``
+    works on the dealt rows: costly steps there are spread evenly even if all rows come from one file."""
     place = key or df.columns[0]
     dealt = stats.assign_split(df, (0.8, 0.2), seed, key=key).repartition(1 + df.count() // PART_ROWS, place)
-    marked = cut_lineage(dealt.sortWithinPartitions(place))
+    marked = cut_lineage((prepare(dealt) if prepare else dealt).sortWithinPartitions(place))
     return marked.where(F.col("split") == "train").drop("split"), marked.where(F.col("split") == "test").drop("split")
 
 
@@ -69,8 +70,8 @@ def accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- sparse-vector classifiers
 
 def _binary_scores(spark: SparkSession, folder: str, estimator, seed: int = SEED):
-    data = sparse_vectors(spark, folder).where(F.col("label").isNotNull())
-    train, test = _split(data, seed, key="line_no")
+    lines = tables.load(spark, folder, "sparse_lines").select("line_no", "value")
+    train, test = _split(lines, seed, key="line_no", prepare=lambda rows: sparse_vectors(rows, ("line_no", "split")))
     model = estimator.fit(train)
 
     def score(rows: DataFrame) -> DataFrame:

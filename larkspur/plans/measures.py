@@ -34,11 +34,12 @@ def libsvm_load(spark: SparkSession, folder: str) -> DataFrame:
     return parse_libsvm(tables.load(spark, folder, "sparse_lines"))
 
 
-def sparse_vectors(spark: SparkSession, folder: str, size: int = NUM_FEATURES) -> DataFrame:
-    """``line_no, label, features`` with the vectors expanded to ``size`` slots."""
+def sparse_vectors(lines: DataFrame, keep: tuple[str, ...] = ("line_no",), size: int = NUM_FEATURES) -> DataFrame:
+    """``label`` and ``features`` of LibSVM lines that have a label, as vectors of ``size`` slots."""
     from pyspark.ml.functions import array_to_vector
-    return libsvm_load(spark, folder).select(
-        "line_no", "label", array_to_vector(stats.sparse_to_dense("indices", "values", size)).alias("features"))
+    rows = parse_libsvm(lines, keep).where(F.col("label").isNotNull())
+    dense = array_to_vector(stats.sparse_to_dense("indices", "values", size))
+    return fe.compressed(rows.select(*keep, "label", dense.alias("slots")), "slots", "features", size)
 
 
 def row_matrix(spark: SparkSession, folder: str) -> DataFrame:

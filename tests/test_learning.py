@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector, Vectors
 from pyspark.sql import functions as F
 
 from larkspur.ml import features, stats
+from larkspur.ml import models as mdl
 from larkspur.operators.parsing import parse_libsvm
 from larkspur.plans import learning, measures
 
@@ -235,3 +237,17 @@ def test_sparse_rows_are_parsed_once_for_all_slots(spark, capsys):
     dense.explain()
     lookups = capsys.readouterr().out.split("array_position(")[1:]
     assert lookups and not any("split(" in lookup.split(")")[0] for lookup in lookups)
+
+
+def test_vectors_of_one_file_are_made_in_many_tasks_and_keep_only_non_zeros(spark, tmp_path, monkeypatch):
+    """Made-up lines: an unsorted one with a repeated and a far index, and one without a label."""
+    lines = spark.range(0, 100, 1, 1).selectExpr("id AS line_no", "concat(id % 2, ' 4:7 2:5 2:9 301:1') AS value")
+    lines.union(spark.createDataFrame([(100, "x 1:1")], lines.schema)).coalesce(1).write.parquet(str(tmp_path / "sparse_lines.parquet"))
+    monkeypatch.setattr(learning, "PART_ROWS", 20)
+    made, make = [], learning.sparse_vectors
+    monkeypatch.setattr(learning, "sparse_vectors", lambda *given: made.append(given[0]) or make(*given))
+    train, test, _ = learning._binary_scores(spark, str(tmp_path), mdl.decision_tree())
+    assert made[0].select(F.spark_partition_id()).distinct().count() > 1
+    rows = train.union(test).collect()
+    assert sorted(row.line_no for row in rows) == list(range(100))
+    assert {row.features for row in rows} == {Vectors.sparse(300, {1: 5.0, 3: 7.0})} and isinstance(rows[0].features, SparseVector)
