@@ -88,18 +88,27 @@ def dense_vector(cols: list[str]) -> Column:
     return array_to_vector(F.array(*[F.col(c).cast("double") for c in cols]))
 
 
-def sparse_to_dense(indices: str, values: str, size: int) -> Column:
-    """A dense ``array<double>`` of length ``size`` from parallel index/value arrays
-    (absent slots are 0; of repeated ones the first counts)."""
-    # As the one element of an array a value is computed once. Otherwise Spark may parse the row's text again at each use.
-    once = lambda value, use: F.get(F.transform(F.array(value), use), 0)
+def _once(value: Column, use) -> Column:
+    """``use`` of a value that is computed once a row, as the one element of an array; otherwise each use may parse the row's text again."""
+    return F.get(F.transform(F.array(value), use), 0)
 
+
+def sparse_entries(indices: str, values: str, size: int) -> Column:
+    """The filled slots below ``size``, in order, as ``array<struct<slot int, value double>>`` from parallel
+    index/value arrays (of repeated indices the first counts)."""
     def entries(row: Column) -> Column:
         pairs = F.transform(row["indices"], lambda slot, place: F.struct(
             slot.alias("slot"), F.coalesce(F.get(row["values"], place), F.lit(0.0)).alias("value")))
         return F.sort_array(F.filter(pairs, lambda pair, place: pair["slot"].between(0, size - 1)
                                      & (F.array_position(row["indices"], pair["slot"]) == place + 1)))
 
+    row = F.struct(F.coalesce(indices, F.array().cast("array<int>")).alias("indices"), F.col(values).alias("values"))
+    return _once(row, entries)
+
+
+def sparse_to_dense(indices: str, values: str, size: int) -> Column:
+    """A dense ``array<double>`` of length ``size`` from parallel index/value arrays
+    (absent slots are 0; of repeated ones the first counts)."""
     def fill(held: Column) -> Column:
         # The work follows the number of entries: the zeros between two of them are made in one step.
         before = lambda place: F.coalesce(F.get(held, place - 1)["slot"], F.lit(-1))
@@ -107,8 +116,7 @@ def sparse_to_dense(indices: str, values: str, size: int) -> Column:
         filled = F.transform(held, lambda pair, place: F.concat(zeros(before(place), pair["slot"]), F.array(pair["value"])))
         return F.concat(F.flatten(filled), zeros(before(F.size(held)), F.lit(size)))
 
-    row = F.struct(F.coalesce(indices, F.array().cast("array<int>")).alias("indices"), F.col(values).alias("values"))
-    return once(once(row, entries), fill)
+    return _once(sparse_entries(indices, values, size), fill)
 
 
 #: Copies of a row that are numbered together.

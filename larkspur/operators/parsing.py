@@ -191,11 +191,11 @@ def parse_libsvm(lines: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> Data
     File indices start at 1; vector indices at 0. Both arrays keep file order and are empty
     for a label-only line.
     """
-    parts = F.split(strip_ws("value"), " ")
-    pairs = F.filter(F.slice(parts, 2, 1 << 30), lambda p: p != "")
-    return lines.select(
+    split = with_parts(lines, F.split(strip_ws("value"), " "), keep, "_fields")
+    pairs = F.filter(F.slice("_fields", 2, 1 << 30), lambda p: p != "")
+    return split.select(
         *keep,
-        (F.get(parts, 0)).try_cast("double").alias("label"),
+        (F.get("_fields", 0)).try_cast("double").alias("label"),
         F.transform(pairs, lambda p: ((F.substring_index(p, ":", 1)).try_cast("int") - 1)).alias("indices"),
         F.transform(pairs, lambda p: (F.substring_index(p, ":", -1)).try_cast("double")).alias("values"),
     )

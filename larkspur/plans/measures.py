@@ -36,10 +36,11 @@ def libsvm_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def sparse_vectors(lines: DataFrame, keep: tuple[str, ...] = ("line_no",), size: int = NUM_FEATURES) -> DataFrame:
     """``label`` and ``features`` of LibSVM lines that have a label, as vectors of ``size`` slots."""
-    from pyspark.ml.functions import array_to_vector
     rows = parse_libsvm(lines, keep).where(F.col("label").isNotNull())
-    dense = array_to_vector(stats.sparse_to_dense("indices", "values", size))
-    return fe.compressed(rows.select(*keep, "label", dense.alias("slots")), "slots", "features", size)
+    # Zeros need no entry. The entries are made before the vector, which uses them twice.
+    held = rows.select(*keep, "label", F.inline(F.array(F.struct(
+        F.filter(stats.sparse_entries("indices", "values", size), lambda entry: entry["value"] != 0).alias("entries")))))
+    return held.select(*keep, "label", fe.sparse_vector(F.col("entries"), size).alias("features"))
 
 
 def row_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -251,3 +251,13 @@ def test_vectors_of_one_file_are_made_in_many_tasks_and_keep_only_non_zeros(spar
     rows = train.union(test).collect()
     assert sorted(row.line_no for row in rows) == list(range(100))
     assert {row.features for row in rows} == {Vectors.sparse(300, {1: 5.0, 3: 7.0})} and isinstance(rows[0].features, SparseVector)
+
+
+def test_the_work_for_a_vector_follows_its_entries_and_not_its_slots(spark):
+    """Made-up lines; no array could hold a value for each slot of these vectors."""
+    size = (1 << 31) - 1
+    lines = spark.createDataFrame([(0, "1 2000000000:7 2:5.25 3:0 4:NaN"), (1, "0"), (2, "x 1:1"), (3, None)], "line_no long, value string")
+    first, second = measures.sparse_vectors(lines, size=size).orderBy("line_no").collect()
+    assert (first.label, first.features.size, first.features.indices.tolist()) == (1.0, size, [1, 3, 1999999999])
+    assert first.features.values[[0, 2]].tolist() == [5.25, 7.0] and first.features.values[1] != first.features.values[1]
+    assert second.features == Vectors.sparse(size, {})
