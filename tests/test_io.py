@@ -1,11 +1,16 @@
 """Sinks and sources: text folders, database tables, JSON and LibSVM readers."""
 
+import glob
+import os
+import tempfile
+import time
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from larkspur.plans import geo, messages, ratings
+from larkspur.session import cut_lineage
 from larkspur.sinks.jdbc import merge_jdbc, read_jdbc, write_jdbc
 from larkspur.sinks.text import pair_line, partition_sizes, rebalance, write_text
 from larkspur.sources.files import read_libsvm
@@ -138,3 +143,24 @@ def test_merged_tables_refuse_a_second_row_for_a_key(spark, tmp_path):
     assert [tuple(row) for row in read_jdbc(spark, url, "KEYED", properties=login).collect()] == [("a", 2)]
     with pytest.raises(Exception, match="duplicate key"):
         execute(spark, url, ["INSERT INTO KEYED VALUES ('a', 3)"], login)
+
+
+def test_cut_lineage_leaves_no_shuffle_files(spark):
+    root = spark.sparkContext.getConf().get("spark.local.dir", os.environ.get("SPARK_LOCAL_DIRS", tempfile.gettempdir()))
+
+    def files():
+        return set(glob.glob(os.path.join(root, "blockmgr-*", "*", "shuffle_*.data")))
+
+    def counts():
+        return spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count()
+
+    before = files()
+    kept = counts().checkpoint()
+    plain = files()
+    assert plain - before
+    cut = cut_lineage(counts())
+    deadline = time.time() + 20
+    while files() - plain and time.time() < deadline:
+        time.sleep(0.1)
+    assert not files() - plain
+    assert sorted(cut.collect()) == sorted(kept.collect())
