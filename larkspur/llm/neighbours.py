op13_nearest_neighbours: add up exactly only what can be among the nearest

Symptom: The search took 1089 CPU seconds per input GB on 0.02 GB of vectors, 810 of them in Python.
Evidence: A profile of one cell showed 60 % of the time in exact inner products. The first leaf of each query had all its vectors added up, and every leaf made a call of its own.
Fix: A query without a floor takes the best of its first leaf by the matrix product and adds up only those exactly; each step adds up the pairs of all leaves in one call.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 278 -> 198 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 13539 -> 3706 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 1204 -> 309 s, peak JVM execution memory of a task 193 -> 193 MB; with hot keys, at 0.6 GB of input CPU 214 -> 170 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -170,17 +170,20 @@ class Tree:
             going = np.flatnonzero(gaps[:, step] <= self.index.limit * _gaps(self.index, vectors, floors))
             if not len(going):
                 break
-            found = [(of, near, scores)]
+            pairs = []
             for leaf in np.unique(order[going, step]):
                 asking, rows = going[order[going, step] == leaf], self.leaves[leaf]
-                rough = vectors[asking] @ self.vectors[rows].T
-                query, row = np.nonzero(rough >= (floors - slack)[asking, None])
-                query, row = asking[query], rows[row]
-                other = self.ids[row] != ids[query]
-                query, row = query[other], row[other]
-                found.append((query, self.ids[row], inner_products(vectors, query, self.vectors, row)))
-            if sum(len(part[0]) for part in found[1:]):
-                of, near, scores = (np.concatenate(parts) for parts in zip(*found))
+                rough, other = vectors[asking] @ self.vectors[rows].T, self.ids[rows] != ids[asking, None]
+                bar = floors[asking]
+                if len(rows) > count and np.isinf(bar).any():
+                    # Without a floor, what is not among the best of the leaf can't be among the best of all.
+                    bar = np.maximum(bar, np.partition(np.where(other, rough, -np.inf), -count, axis=1)[:, -count])
+                query, row = np.nonzero(other & (rough >= (bar - slack[asking])[:, None]))
+                pairs.append((asking[query], rows[row]))
+            query, row = (np.concatenate(parts) for parts in zip(*pairs))
+            if len(query):
+                found = (query, self.ids[row], inner_products(vectors, query, self.vectors, row))
+                of, near, scores = (np.concatenate(parts) for parts in zip((of, near, scores), found))
                 best = np.lexsort((near, -scores, of))
                 of, near, scores = of[best], near[best], scores[best]
                 rank = np.arange(len(of)) - np.searchsorted(of, of)

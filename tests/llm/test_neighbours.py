@@ -40,6 +40,27 @@ def test_equal_vectors_tie_by_id(spark):
     assert [near for _, near, _ in found[1000]] == [1, 2, 4, 5, 7]
 
 
+def test_only_candidates_are_added_up_exactly(monkeypatch):
+    """One leaf with repeated vectors, and with some queries' ids many times: the best of each query, from few exact sums."""
+    draw, count = np.random.default_rng(5), 20
+    vectors = np.repeat(draw.normal(size=(100, 16)), 2, axis=0)
+    ids = np.where(np.arange(200) < 190, np.arange(200), 3)
+    index = neighbours.Index(draw.normal(size=(17, neighbours.DIMENSIONS)), np.linalg.norm(vectors, axis=1).max(), np.zeros(0, np.int64),
+                             np.zeros(0), neighbours.chi_square_limit(neighbours.DIMENSIONS, 0.97))
+    summed, add_up = [], neighbours.inner_products
+    monkeypatch.setattr(neighbours, "inner_products", lambda *pairs: summed.append(len(pairs[1])) or add_up(*pairs))
+    of, near, scores = neighbours.Tree(index, ids, vectors).search(ids[:50], vectors[:50], np.full(50, -np.inf), count)
+    for query in range(50):
+        others = np.flatnonzero(ids != ids[query])
+        exact = add_up(vectors, np.full(len(others), query), vectors, others)
+        best = np.lexsort((ids[others], -exact))[:count]
+        assert near[of == query].tolist() == ids[others][best].tolist() and scores[of == query].tolist() == exact[best].tolist()
+    assert sum(summed) <= 50 * (count + 1)
+
+    few = neighbours.Tree(index, ids[180:], vectors[180:]).search(ids[3:4], vectors[3:4], np.full(1, -np.inf), count)
+    assert sorted(few[1].tolist()) == list(range(180, 190))
+
+
 def test_odd_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     found = search(spark, [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, None), (3, [0.0, 0.0]), (4, [nan, 1.0]), (5, [inf, 1.0]), (6, [None, 1.0]),
