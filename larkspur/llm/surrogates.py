op10_pii: look for personal data only in texts that can hold some

Symptom: Telling texts with personal data from clean ones took most of the query: 334 of about 390 task seconds on 0.51 GB.
Evidence: The pattern of all kinds looks back and ahead at every character. On 51,282 documents it took more than ten times as long as looking for an at sign, a title or a run of digits first; 3,619 of them hold anything.
Fix: Each kind's pattern is tried only where a short part that it can't do without occurs. The same texts are found.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1195 -> 501 s, shuffle 0.73 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 78 -> 13 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 8875 -> 2578 s, shuffle 7.38 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 18.14 GB, longest task 185 -> 37 s, peak JVM execution memory of a task 135 -> 102 MB; with hot keys, at 0.6 GB of input CPU 512 -> 295 s, shuffle 0.23 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.54 GB, longest task 31 -> 8 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -31,17 +31,29 @@ PATTERNS = {
     "key": r"(?<![A-Z0-9])AKIA[A-Z0-9]{16}(?![A-Z0-9])",
     "name": r"(?<=\b(?:Mr|Mrs|Ms|Herr|Frau|Mme|Sra|Sr)\.? )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
-ANY = "|".join(PATTERNS.values())
 UNTITLED = "|".join(pattern for name, pattern in PATTERNS.items() if name != "name")
 #: Letters that stand in for each other; an upper and a lower set of one alphabet keep the same order.
 ALPHABETS = ["0123456789", "aeiou", "AEIOU", "bcdfghjklmnpqrstvwxyz", "BCDFGHJKLMNPQRSTVWXYZ", "äëïöü", "ÄËÏÖÜ",
              "áéíóú", "ÁÉÍÓÚ", "аеиоуя", "АЕИОУЯ", "бвгджзклмнпрстфхцчш", "БВГДЖЗКЛМНПРСТФХЦЧШ",
              "αεηιου", "ΑΕΗΙΟΥ", "βγδζθκλμνξπρστφχψ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ"]
 LETTERS = "".join(ALPHABETS)
+#: What stands before a secret, what numbers of any kind hold, and titles: without them the patterns can't match. They begin
+#: with characters that most texts have few of, so they are found much faster.
+BEFORE_SECRET = r"[=:_J-](?<=(?i:key|token|passwd|pwd|password)[\"']? ?[=:]|gh[opsu]_|sk-|xox[abprs]-|eyJ)"
+NUMBER = r"\d(?:\d{3}[ -]?\d{4}|\d\d-\d\d-\d|\d?\d?\.\d{1,3}\.\d)"
+TITLE = r"[MHFS](?:rs?|s|me|err|rau|ra)\.? \p{Lu}\p{Ll}"
 #: Draws of a value's own shape before longer ones.
 SHORT_DRAWS = 5
 
 
+def holds_any(text: Column) -> Column:
+    """Whether a text holds personal data of any kind; each pattern is tried only where a part that it can't do without occurs."""
+    found = lambda *names: text.rlike("|".join(PATTERNS[name] for name in names))
+    return ((text.contains("@") & found("email")) | (text.contains("+") & found("phone")) | (text.contains("AKIA") & found("key"))
+            | (text.rlike(NUMBER) & found("address", "card", "identity")) | (text.rlike(TITLE) & found("name"))
+            | (text.rlike(BEFORE_SECRET) & found("secret")))
+
+
 def personal(text: Column) -> Column:
     """The pattern of all personal data in a text, with the parts of the names that follow a title in it."""
     names = F.regexp_extract_all(text, F.lit(f"({PATTERNS['name']})"), F.lit(1))
@@ -128,7 +140,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 
     Equal texts are worked on once. Null texts stay null; an empty table gives an empty result.
     """
-    found = cut_lineage(documents.select("text").where(F.col("text").rlike(ANY)).select(
+    found = cut_lineage(documents.select("text").where(holds_any(F.col("text"))).select(
         F.sha2("text", 256).alias("digest"),
         F.regexp_extract_all("text", F.concat(F.lit("("), personal(F.col("text")), F.lit(")")), F.lit(1)).alias("values"))
         .dropDuplicates(["digest"]))

@@ -194,6 +194,24 @@ def test_long_secrets_are_replaced_to_their_end(spark):
     assert len(texts[0]) == len(f"password={secret} end")
 
 
+def test_texts_with_personal_data_are_found(spark):
+    """Made-up data of every kind, also with single characters left out or changed: the quick test agrees with the patterns themselves."""
+    draw, body = random.Random(15), "q7Rw" * 10
+    held = ["ann.lee@mail.example", "+1 (212) 555-0100", "10.1.2.3", "4111 1111 1111 1111", "123-45-6789", "AKIA" + "Q7RW" * 4, f"password={body}",
+            f'token = "{body}"', f"api_key={body}", f'"Secret-Key" : "{body}"', f"PASSWD: {body}", f"ghp_{body}", f"sk-{body}", f"xoxb-{body}",
+            f"eyJ{body}.{body}.{body}", *(f"{title}{dot} Ábel" for title in ("Mr", "Mrs", "Ms", "Herr", "Frau", "Mme", "Sra", "Sr") for dot in ("", "."))]
+    texts = [f"so {value} end" for value in held]
+    for text in texts[:]:
+        for _ in range(30):
+            place = draw.randrange(len(text))
+            texts.append(text[:place] + draw.choice(["", " ", "x", "7", "-"]) + text[place + 1:])
+    text = F.col("text")
+    rows = documents(spark, [*texts, "", None]).select("text", surrogates.holds_any(text).alias("quick"), text.rlike("|".join(surrogates.PATTERNS.values())).alias("full"))
+    found = rows.collect()
+    assert not [row for row in found if row.quick != row.full]
+    assert all(row.full for row in found[:len(held)]) and sum(row.full is False for row in found) > 100
+
+
 def test_masks_stay_and_crowded_shapes_get_longer_surrogates(spark):
     """Made-up names of one consonant and a vowel, more than their shape has room for, and secrets in other scripts."""
     names = [letter + "i" for letter in "BCDFGHJKLMNPQRSTVWXYZ"]
