op10_pii: join only documents that hold personal data

Symptom: The query shuffled 601 MB for 0.51 GB of documents, more than it read.
Evidence: 589 MB of it were all documents on their way to the join with the surrogates. Only about 7 % of them hold personal data; the others came back as they were.
Fix: Documents are split by the cheap test: those with personal data are joined, the others go straight to the result. Nothing more is broadcast.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1195 -> 501 s, shuffle 0.73 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 78 -> 13 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 8875 -> 2578 s, shuffle 7.38 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 18.14 GB, longest task 185 -> 37 s, peak JVM execution memory of a task 135 -> 102 MB; with hot keys, at 0.6 GB of input CPU 512 -> 295 s, shuffle 0.23 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.54 GB, longest task 31 -> 8 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -138,9 +138,11 @@ def surrogate_table(values: DataFrame, key: str, max_attempts: int = 20) -> Data
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """The documents with surrogates in ``text``; other columns and clean texts stay as they are.
 
-    Equal texts are worked on once. Null texts stay null; an empty table gives an empty result.
+    Equal texts are worked on once, and texts without personal data pass by the join. Null texts stay null; an empty table gives
+    an empty result.
     """
-    found = cut_lineage(documents.select("text").where(holds_any(F.col("text"))).select(
+    concerned = F.coalesce(holds_any(F.col("text")), F.lit(False))
+    found = cut_lineage(documents.select("text").where(concerned).select(
         F.sha2("text", 256).alias("digest"),
         F.regexp_extract_all("text", F.concat(F.lit("("), personal(F.col("text")), F.lit(")")), F.lit(1)).alias("values"))
         .dropDuplicates(["digest"]))
@@ -151,6 +153,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     between = F.split("row.text", personal(F.col("row.text")), -1)
     text = F.array_join(F.transform(between, lambda part, place: F.concat(
         part, F.coalesce(F.get(F.col("found.surrogate"), place), F.lit("")))), "")
-    joined = documents.select(F.struct("*").alias("row"), F.sha2("text", 256).alias("digest")).join(replaced, "digest", "left")
-    return joined.select(*[F.when(F.col("found").isNull(), F.col("row.text")).otherwise(text).alias(name) if name == "text"
-                           else F.col("row").getField(name).alias(name) for name in documents.columns])
+    joined = documents.where(concerned).select(F.struct("*").alias("row"), F.sha2("text", 256).alias("digest")).join(replaced, "digest", "left")
+    changed = joined.select(*[F.when(F.col("found").isNull(), F.col("row.text")).otherwise(text).alias(name) if name == "text"
+                              else F.col("row").getField(name).alias(name) for name in documents.columns])
+    return changed.union(documents.where(~concerned))

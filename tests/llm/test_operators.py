@@ -212,6 +212,13 @@ def test_texts_with_personal_data_are_found(spark):
     assert all(row.full for row in found[:len(held)]) and sum(row.full is False for row in found) > 100
 
 
+def test_clean_texts_pass_by_the_join(spark):
+    rows = surrogates.replace_personal_data(documents(spark, ["ann.lee@mail.example", "clean", "clean", "", None]), "k")
+    changed, clean = (rows._jdf.queryExecution().optimizedPlan().children().apply(n).toString() for n in (0, 1))
+    assert "Join" in changed and "Join" not in clean
+    assert [row.text for row in rows.where("doc_id > 0").orderBy("doc_id").collect()] == ["clean", "clean", "", None]
+
+
 def test_masks_stay_and_crowded_shapes_get_longer_surrogates(spark):
     """Made-up names of one consonant and a vowel, more than their shape has room for, and secrets in other scripts."""
     names = [letter + "i" for letter in "BCDFGHJKLMNPQRSTVWXYZ"]
